@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.config import DEFAULT_FIRST_N, DISTANCE, RAW_COLUMNS
+from skytally.config import DEFAULT_FIRST_N, DISTANCE, RAW_COLUMNS, RETENTION_DAYS
 from skytally.functions import to_distance
+from skytally.plans import audit, retention, views
 from skytally.plans import extract as ex
+from skytally.plans import feed_reports as fr
+from skytally.plans import network as net
 from skytally.plans import raw_zone
-from skytally.plans.indicators import longest_flight
+from skytally.plans import zone_reports as zr
+from skytally.plans.indicators import INDICATORS, longest_flight
+from skytally.plans.indicators import aircraft_manufacturer_with_most_active_flights as manufacturer_plan
+from skytally.plans.indicators import average_flight_length_by_continent as average_flight_length_by_continent_plan
 from skytally.plans.pipeline import (
     IndicatorStore,
     backfill,
@@ -23,7 +29,7 @@ from skytally.plans.pipeline import (
     newest_stored,
     readback,
 )
-from skytally.schemas import INDICATOR_SCHEMAS, RAW_FLIGHT_DATA
+from skytally.schemas import INDICATOR_SCHEMAS, RAW_FLIGHT_DATA, TYPED_FLIGHT_DATA
 from skytally.sources import SnapshotTable, new_workspace, read_table
 
 
@@ -195,3 +201,211 @@ def etl_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     if keys:
         materialize_snapshot(spark, zone.read(spark), store, keys[-1])
     return readback(spark, store)
+
+
+# ---------------------------------------------------------------- history
+
+
+_BY_SNAPSHOT = ("date", "hour")
+
+
+def longest_flight_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest-flight indicator for every stored raw snapshot."""
+    return longest_flight(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+
+
+def regional_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-continent regional airline indicator for every raw snapshot,
+    stored under each snapshot's date and hour and read back."""
+    name = "airline_with_most_active_regional_flights_by_continent"
+    result = INDICATORS[name](raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+    table = SnapshotTable(f"{new_workspace(spark, 'regional-leader-history')}/{name}", INDICATOR_SCHEMAS[name])
+    table.write(result, one_file_per_snapshot=True)
+    return table.read(spark).select("date", "hour", *table.columns)
+
+
+def regional_length_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The average regional flight length per continent for every raw snapshot."""
+    return average_flight_length_by_continent_plan(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+
+
+def manufacturer_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading aircraft manufacturer for every raw snapshot."""
+    return manufacturer_plan(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+
+
+# ---------------------------------------------------------------- raw-zone reports
+
+
+def _zone_report(fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(_raw(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+airline_name_variants = _zone_report(zr.airline_name_variants)
+airlines_sharing_routes = _zone_report(zr.airlines_sharing_routes)
+busiest_routes = _zone_report(zr.busiest_routes)
+busiest_airports = _zone_report(zr.busiest_airports)
+continent_pair_matrix = _zone_report(zr.continent_pair_matrix)
+daily_distinct_flights_by_airline = _zone_report(zr.daily_distinct_flights_by_airline)
+distance_band_histogram = _zone_report(zr.distance_band_histogram)
+flight_snapshot_presence = _zone_report(zr.flight_snapshot_presence)
+manufacturer_share_by_continent = _zone_report(zr.manufacturer_share_by_continent)
+new_routes_by_day = _zone_report(zr.new_routes_by_day)
+hub_share_by_airline = _zone_report(zr.hub_share_by_airline)
+top_airlines_per_continent = _zone_report(zr.top_airlines_per_continent)
+top3_airlines_per_snapshot = _zone_report(zr.top3_airlines_per_snapshot)
+airline_flight_counts_by_snapshot = _zone_report(zr.airline_flight_counts_by_snapshot)
+airline_rank_movement = _zone_report(zr.airline_rank_movement)
+rolling_24h_airline_activity = _zone_report(zr.rolling_24h_airline_activity)
+snapshot_flight_turnover = _zone_report(zr.snapshot_flight_turnover)
+snapshot_quality_report = _zone_report(zr.snapshot_quality_report)
+approx_distance_quantiles_by_continent = _zone_report(zr.approx_distance_quantiles_by_continent)
+route_network_components = _zone_report(net.route_network_components)
+airport_pagerank = _zone_report(net.airport_pagerank)
+hub_hop_distance = _zone_report(net.hub_hop_distance)
+
+
+def stored_distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route in the raw zone: recomputed distance, rows, rows that disagree."""
+    return audit.stored_distance_audit(_raw(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+# ---------------------------------------------------------------- feed and details reports
+
+
+def _feed(spark, tables_dir):
+    return read_table(spark, tables_dir, "flight_feed")
+
+
+def _details(spark, tables_dir):
+    return read_table(spark, tables_dir, "flight_details")
+
+
+def _airports(spark, tables_dir):
+    return read_table(spark, tables_dir, "airports")
+
+
+def feed_poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed snapshot: rows, deliveries, flights, airlines and timing."""
+    return fr.feed_poll_summary(_feed(spark, tables_dir))
+
+
+def feed_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows delivered more than once."""
+    return fr.feed_duplicate_report(_feed(spark, tables_dir))
+
+
+def feed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed snapshot: late and very late deliveries, worst delay."""
+    return fr.feed_late_arrivals(_feed(spark, tables_dir))
+
+
+def flight_track_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flight: length of the track through its polled positions."""
+    return fr.flight_track_distance(_feed(spark, tables_dir))
+
+
+def approx_distinct_flights_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct flights per airline code over the whole feed."""
+    return fr.approx_distinct_flights_by_airline(_feed(spark, tables_dir))
+
+
+def approx_distinct_flights_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct flights per feed snapshot."""
+    return fr.approx_distinct_flights_per_snapshot(_feed(spark, tables_dir))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most delivered directed routes in the feed."""
+    return fr.approx_top_routes(_feed(spark, tables_dir))
+
+
+def unknown_airport_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport codes in the feed that the airport lookup lacks."""
+    return fr.unknown_airport_codes(_feed(spark, tables_dir), _airports(spark, tables_dir))
+
+
+def airports_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports without usable coordinates and the feed rows they affect."""
+    return fr.airports_missing_coordinates(_airports(spark, tables_dir), _feed(spark, tables_dir))
+
+
+def route_distance_km(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle distance of every airport pair the feed flies between."""
+    return fr.route_distance_km(_feed(spark, tables_dir), _airports(spark, tables_dir))
+
+
+def continent_from_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continent label of every time-zone name in the details."""
+    return fr.continent_from_timezone_report(_details(spark, tables_dir))
+
+
+def manufacturer_from_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manufacturer of every aircraft model text in the details."""
+    return fr.manufacturer_from_model_report(_details(spark, tables_dir))
+
+
+def details_refetch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights fetched more than once and whether their details changed."""
+    return fr.details_refetch_changes(_details(spark, tables_dir))
+
+
+def feed_details_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery with the details known at its poll time."""
+    return fr.feed_details_asof(_feed(spark, tables_dir), _details(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- storage
+
+
+def raw_zone_to_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the raw zone as a typed Parquet table by snapshot and reads it back."""
+    table = SnapshotTable.create(
+        spark, f"{new_workspace(spark, 'typed')}/flight", TYPED_FLIGHT_DATA, fmt="parquet"
+    )
+    table.write(raw_zone.typed(_raw(spark, tables_dir)))
+    return table.read(spark)
+
+
+def csv_lossless_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the raw zone as lossless pipe-separated CSV by snapshot and reads it back."""
+    zone = SnapshotTable.create(spark, f"{new_workspace(spark, 'csv')}/flight", RAW_FLIGHT_DATA)
+    zone.write(_raw(spark, tables_dir))
+    return zone.read(spark)
+
+
+def raw_retention_purge(
+    spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = True
+) -> DataFrame:
+    """Lists every snapshot of the raw zone with its rows and retention verdict,
+    then (with `delete`) removes the expired snapshots from a zone this run
+    stored, together with the matching indicator snapshots."""
+    raw = _raw(spark, tables_dir)
+    report = retention.inventory(raw, days=days)
+    root = new_workspace(spark, "retention")
+    zone = SnapshotTable.create(spark, f"{root}/raw/flight", RAW_FLIGHT_DATA)
+    zone.write(raw)
+    store = IndicatorStore.create(spark, f"{root}/transformed")
+    key = raw_zone.newest_key(raw)
+    if key is not None:
+        materialize_snapshot(spark, raw, store, key)
+    tables = [zone] + [store.table(n) for n in store.names]
+    retention.purge(spark, tables, days=days, delete=delete)
+    return report
+
+
+def sql_over_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registers the raw zone (sentinels as NULL) and the newest indicators as SQL
+    views, and reports per-snapshot volume through SQL."""
+    raw = _raw(spark, tables_dir)
+    store = IndicatorStore(new_workspace(spark, "sql-views"))
+    key = raw_zone.newest_key(raw)
+    if key is not None:
+        materialize_snapshot(spark, raw, store, key)
+    views.register(spark, raw, store)
+    return spark.sql(zr.snapshot_volume_sql(views.RAW_VIEW))

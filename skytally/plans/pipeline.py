@@ -37,13 +37,25 @@ class IndicatorStore:
     """The indicator tables under `root`, one folder per indicator name."""
 
     def __init__(self, root: str, names: Sequence[str] = INDICATOR_NAMES,
-                 dialect: CsvDialect = LOSSLESS_CSV):
+                 dialect: CsvDialect = LOSSLESS_CSV, owned: bool = False):
         self.root = root.rstrip("/")
         self.names = tuple(names)
         self.dialect = dialect
+        self.owned = owned
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, names: Sequence[str] = INDICATOR_NAMES) -> "IndicatorStore":
+        """A store in a folder that must not exist yet, owned by this run."""
+        from skytally.sources import fs
+
+        if fs.exists(spark, root):
+            raise FileExistsError(f"{root} already exists; pick a new folder for a new store")
+        return cls(root, names, owned=True)
 
     def table(self, name: str) -> SnapshotTable:
-        return SnapshotTable(f"{self.root}/{name}", INDICATOR_SCHEMAS[name], "csv", self.dialect)
+        return SnapshotTable(
+            f"{self.root}/{name}", INDICATOR_SCHEMAS[name], "csv", self.dialect, owned=self.owned
+        )
 
 
 def materialize_snapshot(

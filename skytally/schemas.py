@@ -66,6 +66,11 @@ RAW_FLIGHT_DATA = _struct(*[(c, _S) for c in RAW_COLUMNS])
 # The raw zone as read back: date and hour come from the folder names.
 RAW_FLIGHT = _struct(*[(c, _S) for c in RAW_COLUMNS], *SNAPSHOT_FIELDS)
 
+# Data columns of the typed raw zone: sentinels as NULL, distance as a number.
+TYPED_FLIGHT_DATA = _struct(
+    *[(c, _D if c == "distance_origine_destination_airports_km" else _S) for c in RAW_COLUMNS]
+)
+
 # The raw zone with sentinels as NULL and the distance as a number.
 TYPED_FLIGHT = _struct(
     *[(c, _D if c == "distance_origine_destination_airports_km" else _S) for c in RAW_COLUMNS],

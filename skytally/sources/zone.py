@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytally.sources import fs
+
 _PARTITION_RE = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/hour=(\d{1,2})(?:/|$)")
 
 
@@ -80,6 +82,19 @@ class SnapshotTable:
     fmt: str = "csv"
     dialect: CsvDialect = LOSSLESS_CSV
     written: set = field(default_factory=set)
+    owned: bool = False
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv",
+               dialect: CsvDialect = LOSSLESS_CSV) -> "SnapshotTable":
+        """A new table at a path that must not exist yet.
+
+        The table is marked as owned by this run, which is what allows
+        `drop_snapshots` to delete its folders later in the same run.
+        """
+        if fs.exists(spark, path):
+            raise FileExistsError(f"{path} already exists; pick a new folder for a new table")
+        return cls(path, schema, fmt, dialect, owned=True)
 
     @property
     def columns(self) -> list[str]:
@@ -133,11 +148,36 @@ class SnapshotTable:
         """Replaces one snapshot with the rows of `df` in a single file.
 
         `df` holds the data columns; its date and hour, if any, are ignored in
-        favour of `key`. An empty `df` leaves the snapshot present but empty.
+        favour of `key`. Meant for small results such as indicators: `df` is
+        cached, and when it has rows they replace the snapshot atomically at
+        job commit (dynamic overwrite), so a failed run leaves the old rows in
+        place. An empty `df` clears the snapshot's folder instead, leaving the
+        snapshot present but empty rather than stale.
+        """
+        d, h = key
+        data = df.select(*self._stored_columns(df)).persist()
+        try:
+            if data.isEmpty():
+                self._writer(data.coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
+            else:
+                keyed = data.select(*self.columns, F.lit(d).alias("date"), F.lit(int(h)).alias("hour"))
+                self.write(keyed, one_file_per_snapshot=True)
+        finally:
+            data.unpersist()
+        self.written.add((d, int(h)))
+
+    def drop_snapshots(self, spark: SparkSession, keys) -> list[tuple[Date, int]]:
+        """Deletes the folders of `keys`; only for a table this run created.
+
+        Returns the keys whose folders were removed.
         """
-        out = df.select(*self._stored_columns(df)).coalesce(1)
-        self._writer(out).mode("overwrite").save(self.snapshot_path(key))
-        self.written.add((key[0], int(key[1])))
+        if not self.owned:
+            raise PermissionError(f"{self.path} was not created by this run; refusing to delete")
+        removed = []
+        for key in keys:
+            if fs.delete_tree(spark, self.snapshot_path(key)):
+                removed.append((key[0], int(key[1])))
+        return removed
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored snapshots, with an explicit schema; date and hour from folders."""
