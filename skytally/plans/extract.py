@@ -153,3 +153,89 @@ def first_n(accepted: DataFrame, n: int | None) -> DataFrame:
     if n is None or n <= 0:
         return accepted
     return top_rows(accepted, [asc("feed_seq"), *[asc(c) for c in accepted.columns if c != "feed_seq"]], k=n)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# `CLASSIFIED_SQL` gives every feed row its details, airports and `reason`.
+CLASSIFIED_SQL = """
+WITH d AS (
+  SELECT * FROM flight_details
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC,
+          aircraft_model ASC NULLS LAST, airline_name ASC NULLS LAST,
+          origin_airport_name ASC NULLS LAST, destination_airport_name ASC NULLS LAST,
+          origin_airport_timezone_name ASC NULLS LAST,
+          destination_airport_timezone_name ASC NULLS LAST) = 1
+), j AS (
+  SELECT f.feed_seq, f.id, f.polled_at, f.airline_icao, f.origin_airport_iata,
+         f.destination_airport_iata, d.id IS NOT NULL AS has_details,
+         d.aircraft_model, d.airline_name, d.origin_airport_name, d.destination_airport_name,
+         d.origin_airport_timezone_name AS otz, d.destination_airport_timezone_name AS dtz,
+         o.iata AS oi, o.latitude AS olat, o.longitude AS olon,
+         x.iata AS di, x.latitude AS dlat, x.longitude AS dlon
+  FROM flight_feed f
+  LEFT JOIN d ON d.id = f.id
+  LEFT JOIN airports o ON o.iata = f.origin_airport_iata
+  LEFT JOIN airports x ON x.iata = f.destination_airport_iata
+), c AS (
+  SELECT *,
+    CASE WHEN NOT has_details THEN 'no_details'
+         WHEN coalesce(id = 'N/A', false) OR coalesce(aircraft_model = 'N/A', false)
+              OR coalesce(airline_icao = 'N/A', false) OR coalesce(airline_name = 'N/A', false)
+              OR coalesce(origin_airport_iata = 'N/A', false)
+              OR coalesce(destination_airport_iata = 'N/A', false)
+              OR coalesce(origin_airport_name = 'N/A', false)
+              OR coalesce(destination_airport_name = 'N/A', false) THEN 'sentinel'
+         WHEN oi IS NULL OR di IS NULL THEN 'unknown_airport'
+         WHEN olat IS NULL OR olon IS NULL OR dlat IS NULL OR dlon IS NULL THEN 'missing_coordinates'
+         WHEN otz IS NULL OR dtz IS NULL THEN 'missing_timezone'
+    END AS reason,
+    DATE '1970-01-01' + CAST(epoch_us(polled_at) // 86400000000 AS INTEGER) AS date,
+    CAST((epoch_us(polled_at) // 3600000000) % 24 AS INTEGER) AS hour
+  FROM j
+), accepted AS (
+  SELECT feed_seq, id, aircraft_model, airline_icao, airline_name,
+         origin_airport_iata, origin_airport_name, destination_airport_iata, destination_airport_name,
+         split_part(otz, '/', 1) AS origin_airport_continent,
+         split_part(dtz, '/', 1) AS destination_airport_continent,
+         round(2 * 6371.0 * asin(sqrt(least(1.0,
+               pow(sin(radians(dlat - olat) / 2), 2)
+               + cos(radians(olat)) * cos(radians(dlat)) * pow(sin(radians(dlon - olon) / 2), 2)))), 2)
+           AS distance_origine_destination_airports_km,
+         date, hour
+  FROM c WHERE reason IS NULL
+)
+"""
+
+EXTRACT_FLIGHT_SNAPSHOT_SQL = CLASSIFIED_SQL + """
+SELECT * EXCLUDE (feed_seq) FROM accepted
+"""
+
+REJECTED_RECORDS_SQL = CLASSIFIED_SQL + """
+SELECT feed_seq, id, reason FROM c WHERE reason IS NOT NULL
+"""
+
+REJECTION_SUMMARY_BY_SNAPSHOT_SQL = CLASSIFIED_SQL + """
+SELECT date, hour, coalesce(reason, 'accepted') AS status, count(*)::BIGINT AS rows
+FROM c GROUP BY 1, 2, 3
+"""
+
+FIRST_N_ACCEPTED_SQL = CLASSIFIED_SQL + """
+SELECT * FROM accepted ORDER BY feed_seq LIMIT 100
+"""
+
+ETL_END_TO_END_SQL = CLASSIFIED_SQL + """
+, nk AS (
+  SELECT date, hour FROM accepted ORDER BY date DESC, hour DESC LIMIT 1
+), reg AS (
+  SELECT count(DISTINCT origin_airport_continent) AS n
+  FROM accepted JOIN nk USING (date, hour)
+  WHERE origin_airport_continent = destination_airport_continent
+)
+SELECT i.indicator, nk.date, nk.hour, i.rows::BIGINT AS rows
+FROM nk, reg, (VALUES ('airline_with_most_flights', 1, false),
+                      ('airline_with_most_active_regional_flights_by_continent', 0, true),
+                      ('longest_flight', 1, false),
+                      ('average_flight_length_by_continent', 0, true),
+                      ('aircraft_manufacturer_with_most_active_flights', 1, false)) AS v(indicator, one, per_continent),
+     LATERAL (SELECT v.indicator, CASE WHEN v.per_continent THEN reg.n ELSE v.one END AS rows) AS i
+"""

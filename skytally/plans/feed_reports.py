@@ -326,3 +326,152 @@ def feed_details_asof(feed: DataFrame, details: DataFrame) -> DataFrame:
 
 def fetch_type() -> str:
     return "struct<fetched_at:timestamp,aircraft_model:string,airline_name:string>"
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+_FEED_KEY_SQL = """
+  DATE '1970-01-01' + CAST(epoch_us(polled_at) // 86400000000 AS INTEGER) AS date,
+  CAST((epoch_us(polled_at) // 3600000000) % 24 AS INTEGER) AS hour
+"""
+
+FEED_POLL_SUMMARY_SQL = """
+SELECT date, hour, count(*)::BIGINT AS rows, count(DISTINCT feed_seq)::BIGINT AS feed_rows,
+       count(DISTINCT id)::BIGINT AS flights,
+       count(DISTINCT CASE WHEN airline_icao NOT IN ('', 'N/A') THEN airline_icao END)::BIGINT AS airlines,
+       min(polled_at) AS first_polled_at, max(received_at) AS last_received_at
+FROM (SELECT *, """ + _FEED_KEY_SQL + """ FROM flight_feed)
+GROUP BY 1, 2
+"""
+
+FEED_DUPLICATE_REPORT_SQL = """
+SELECT feed_seq, min(id) AS id, count(*)::BIGINT AS copies,
+       count(DISTINCT received_at)::BIGINT AS deliveries,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM flight_feed GROUP BY feed_seq HAVING count(*) > 1
+"""
+
+FEED_LATE_ARRIVALS_SQL = """
+WITH s AS (
+  SELECT feed_seq, min(polled_at) AS polled_at,
+         epoch_us(min(received_at)) - epoch_us(min(polled_at)) AS delay
+  FROM flight_feed GROUP BY feed_seq
+)
+SELECT date, hour, count(*)::BIGINT AS feed_rows,
+       count(*) FILTER (WHERE delay > 2 * 3600000000)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE delay > 48 * 3600000000)::BIGINT AS very_late_rows,
+       (max(delay) // 1000000)::BIGINT AS max_delay_seconds
+FROM (SELECT *, """ + _FEED_KEY_SQL + """ FROM s)
+GROUP BY 1, 2
+"""
+
+FLIGHT_TRACK_DISTANCE_SQL = """
+WITH s AS (
+  SELECT feed_seq, any_value(id) AS id, min(polled_at) AS polled_at,
+         arg_min(latitude, received_at) AS lat, arg_min(longitude, received_at) AS lon
+  FROM flight_feed GROUP BY feed_seq
+), steps AS (
+  SELECT id, polled_at, lat, lon,
+         lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+  FROM s WINDOW w AS (PARTITION BY id ORDER BY polled_at, feed_seq)
+)
+SELECT id, count(*)::BIGINT AS points,
+       coalesce(sum(CASE WHEN lat IS NOT NULL AND lon IS NOT NULL
+                              AND plat IS NOT NULL AND plon IS NOT NULL
+                         THEN 2 * 6371.0 * asin(sqrt(least(1.0,
+           pow(sin(radians(lat - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) END), 0.0)
+         AS track_km,
+       min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at
+FROM steps GROUP BY id
+"""
+
+UNKNOWN_AIRPORT_CODES_SQL = """
+WITH c AS (
+  SELECT id, unnest(list_distinct([origin_airport_iata, destination_airport_iata])) AS code
+  FROM flight_feed
+)
+SELECT code, count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS flights
+FROM c
+WHERE code IS NOT NULL AND code NOT IN ('', 'N/A')
+  AND code NOT IN (SELECT iata FROM airports WHERE iata IS NOT NULL)
+GROUP BY code
+"""
+
+AIRPORTS_MISSING_COORDINATES_SQL = """
+WITH bad AS (
+  SELECT iata, name,
+         CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+              WHEN latitude = 0 AND longitude = 0 THEN 'zero' END AS problem
+  FROM airports
+), c AS (
+  SELECT unnest(list_distinct([origin_airport_iata, destination_airport_iata])) AS code
+  FROM flight_feed
+)
+SELECT iata, name, problem,
+       (SELECT count(*) FROM c WHERE c.code = bad.iata)::BIGINT AS feed_rows
+FROM bad WHERE problem IS NOT NULL
+"""
+
+ROUTE_DISTANCE_KM_SQL = """
+WITH p AS (
+  SELECT DISTINCT origin_airport_iata, destination_airport_iata FROM flight_feed
+)
+SELECT p.origin_airport_iata, p.destination_airport_iata,
+       round(2 * 6371.0 * asin(sqrt(least(1.0,
+             pow(sin(radians(d.latitude - o.latitude) / 2), 2)
+             + cos(radians(o.latitude)) * cos(radians(d.latitude))
+               * pow(sin(radians(d.longitude - o.longitude) / 2), 2)))), 2) AS distance_km
+FROM p
+JOIN airports o ON o.iata = p.origin_airport_iata
+JOIN airports d ON d.iata = p.destination_airport_iata
+WHERE o.latitude IS NOT NULL AND o.longitude IS NOT NULL
+  AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL
+"""
+
+CONTINENT_FROM_TIMEZONE_SQL = """
+WITH t AS (
+  SELECT unnest(list_distinct([origin_airport_timezone_name, destination_airport_timezone_name])) AS tz
+  FROM flight_details
+)
+SELECT tz AS timezone_name, split_part(tz, '/', 1) AS continent, count(*)::BIGINT AS rows
+FROM t WHERE tz IS NOT NULL GROUP BY tz
+"""
+
+MANUFACTURER_FROM_MODEL_SQL = """
+SELECT aircraft_model, split_part(aircraft_model, ' ', 1) AS aircraft_manufacturer,
+       count(DISTINCT id)::BIGINT AS flights
+FROM flight_details WHERE aircraft_model IS NOT NULL GROUP BY aircraft_model
+"""
+
+DETAILS_REFETCH_CHANGES_SQL = """
+SELECT id, count(*)::BIGINT AS fetches,
+       count(DISTINCT nullif(aircraft_model, 'N/A'))::BIGINT AS models,
+       count(DISTINCT nullif(airline_name, 'N/A'))::BIGINT AS names,
+       count(DISTINCT nullif(aircraft_model, 'N/A')) > 1 AS model_changed,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM flight_details GROUP BY id HAVING count(*) >= 2
+"""
+
+FEED_DETAILS_ASOF_SQL = """
+WITH s AS (
+  SELECT feed_seq, min(id) AS id, min(polled_at) AS polled_at FROM flight_feed GROUP BY feed_seq
+), m AS (
+  SELECT s.feed_seq, s.id, s.polled_at, d.fetched_at, d.aircraft_model, d.airline_name,
+         row_number() OVER (PARTITION BY s.feed_seq ORDER BY d.fetched_at DESC NULLS LAST,
+           d.aircraft_model ASC NULLS LAST, d.airline_name ASC NULLS LAST,
+           d.origin_airport_name ASC NULLS LAST, d.destination_airport_name ASC NULLS LAST,
+           d.origin_airport_timezone_name ASC NULLS LAST,
+           d.destination_airport_timezone_name ASC NULLS LAST) AS rn
+  FROM s LEFT JOIN flight_details d ON d.id = s.id AND d.fetched_at <= s.polled_at
+)
+SELECT feed_seq, id, polled_at, fetched_at, aircraft_model, airline_name FROM m WHERE rn = 1
+"""
+
+APPROX_TOP_ROUTES_SQL = """
+SELECT origin_airport_iata, destination_airport_iata, count(DISTINCT feed_seq)::BIGINT AS approx_rows
+FROM flight_feed
+WHERE origin_airport_iata NOT IN ('', 'N/A') AND destination_airport_iata NOT IN ('', 'N/A')
+GROUP BY 1, 2
+ORDER BY approx_rows DESC, origin_airport_iata, destination_airport_iata
+LIMIT 10
+"""

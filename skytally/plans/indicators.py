@@ -139,12 +139,7 @@ INDICATORS: dict[str, Indicator] = {
 
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 # `NEWEST_RAW_SQL` is the newest raw snapshot with sentinels as NULL.
-NEWEST_RAW_SQL = """
-WITH k AS (
-  SELECT max(date) AS d FROM raw_flight
-), kh AS (
-  SELECT max(hour) AS h FROM raw_flight, k WHERE date = k.d
-), snap AS (
+NULLED_COLUMNS_SQL = """
   SELECT nullif(id, 'N/A') AS id,
          nullif(aircraft_model, 'N/A') AS aircraft_model,
          nullif(airline_icao, 'N/A') AS airline_icao,
@@ -158,7 +153,14 @@ WITH k AS (
          nullif(distance_origine_destination_airports_km, 'N/A')
            AS distance_origine_destination_airports_km,
          date, hour
-  FROM raw_flight, k, kh
+"""
+
+NEWEST_RAW_SQL = """
+WITH k AS (
+  SELECT max(date) AS d FROM raw_flight
+), kh AS (
+  SELECT max(hour) AS h FROM raw_flight, k WHERE date = k.d
+), snap AS (""" + NULLED_COLUMNS_SQL + """  FROM raw_flight, k, kh
   WHERE date = k.d AND hour = kh.h
 )
 """
@@ -229,3 +231,71 @@ GROUP BY 1
 ORDER BY flights_number DESC, aircraft_manufacturer ASC NULLS LAST
 LIMIT 1
 """
+
+# Per-snapshot versions over the whole raw zone, sentinels as NULL (`rf`).
+ALL_RAW_SQL = "WITH rf AS (" + NULLED_COLUMNS_SQL + "  FROM raw_flight\n)\n"
+
+LONGEST_FLIGHT_HISTORY_SQL = ALL_RAW_SQL + """
+SELECT date, hour, id, aircraft_model, airline_name, origin_airport_name, destination_airport_name,
+       TRY_CAST(distance_origine_destination_airports_km AS DOUBLE)
+         AS distance_origine_destination_airports_km
+FROM rf
+QUALIFY row_number() OVER (PARTITION BY date, hour ORDER BY
+        TRY_CAST(distance_origine_destination_airports_km AS DOUBLE) DESC NULLS LAST,
+        id ASC NULLS LAST, aircraft_model ASC NULLS LAST, airline_name ASC NULLS LAST,
+        origin_airport_name ASC NULLS LAST, destination_airport_name ASC NULLS LAST) = 1
+"""
+
+REGIONAL_LEADER_HISTORY_SQL = ALL_RAW_SQL + """
+, c AS (
+  SELECT date, hour, origin_airport_continent AS continent, airline_icao, airline_name,
+         count(DISTINCT id)::BIGINT AS flights_number
+  FROM rf
+  WHERE origin_airport_continent = destination_airport_continent
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT date, hour, continent, airline_icao, airline_name, flights_number
+FROM c
+QUALIFY row_number() OVER (PARTITION BY date, hour, continent ORDER BY flights_number DESC,
+        airline_icao ASC NULLS LAST, airline_name ASC NULLS LAST) = 1
+"""
+
+REGIONAL_LENGTH_HISTORY_SQL = ALL_RAW_SQL + """
+, r AS (
+  SELECT date, hour, origin_airport_continent AS continent,
+         round(TRY_CAST(distance_origine_destination_airports_km AS DOUBLE) * 100)::BIGINT AS h
+  FROM rf
+  WHERE origin_airport_continent = destination_airport_continent
+)
+SELECT date, hour, continent,
+       CASE WHEN count(h) > 0
+            THEN floor((2 * sum(h) + count(h)) / (2 * count(h))) / 100.0 END::DOUBLE
+         AS average_flight_length_km
+FROM r
+GROUP BY 1, 2, 3
+"""
+
+MANUFACTURER_LEADER_HISTORY_SQL = ALL_RAW_SQL + """
+, c AS (
+  SELECT date, hour, split_part(aircraft_model, ' ', 1) AS aircraft_manufacturer,
+         count(DISTINCT id)::BIGINT AS flights_number
+  FROM rf GROUP BY 1, 2, 3
+)
+SELECT date, hour, aircraft_manufacturer, flights_number FROM c
+QUALIFY row_number() OVER (PARTITION BY date, hour ORDER BY flights_number DESC,
+        aircraft_manufacturer ASC NULLS LAST) = 1
+"""
+
+LATEST_SNAPSHOT_SQL = NEWEST_RAW_SQL + """
+SELECT * FROM snap
+"""
+
+FLIGHTS_WITH_AIRLINE_SQL = NEWEST_RAW_SQL + """
+SELECT id, aircraft_model, airline_icao, airline_name, origin_airport_iata, origin_airport_name,
+       destination_airport_iata, destination_airport_name, origin_airport_continent,
+       destination_airport_continent,
+       TRY_CAST(distance_origine_destination_airports_km AS DOUBLE)
+         AS distance_origine_destination_airports_km,
+       date, hour
+FROM snap WHERE airline_icao IS NOT NULL
+"""

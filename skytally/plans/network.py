@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.config import BROADCAST_MAX_ROWS
 from skytally.operators import asc, desc, fits_broadcast, top_rows
 from skytally.plans import raw_zone
 
@@ -23,6 +24,11 @@ def _hint(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def _node_hint(n_nodes: int):
+    """Broadcast hint for per-node state, decided once from the node count."""
+    return F.broadcast if n_nodes <= BROADCAST_MAX_ROWS else (lambda d: d)
+
+
 def route_edges(raw: DataFrame, drop_loops: bool = False) -> DataFrame:
     """Distinct directed (src, dst) routes with both codes non-NULL."""
     p = raw_zone.prepare(raw).where(F.col(_ORIGIN).isNotNull() & F.col(_DEST).isNotNull())
@@ -43,26 +49,30 @@ def route_nodes(raw: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000, rounds_per_check: int = 4
+) -> DataFrame:
     """(node, component) with the component named by its smallest node.
 
     Min-label propagation over undirected edges: each round every node takes
     the smallest label among itself and its neighbours, until no label moves.
     Rounds grow with the network's diameter, which is small for route maps.
+    A batch of rounds is planned lazily and run as one job; the labels are
+    then checkpointed and compared with the batch's start.
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        new = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
+    done = 0
+    while done < max_rounds:
+        new = labels
+        for _ in range(rounds_per_check):
+            offered = und.join(new.withColumnRenamed("node", "src"), "src").select(
+                F.col("dst").alias("node"), "label"
+            )
+            new = new.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        new = new.checkpoint()
+        done += rounds_per_check
         moved = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
         labels = new
         if moved.isEmpty():
@@ -83,9 +93,9 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_rounds: int = 1000,
-    check_every: int = 10,
+    tol: float = 1e-5,
+    max_rounds: int = 2000,
+    rounds_per_check: int = 15,
 ) -> DataFrame:
     """Stationary PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -93,40 +103,65 @@ def pagerank(
     point of x = 1/N + d * M x, where M moves each node's score along its
     out-edges; dangling nodes simply pass nothing on. So the loop needs no
     per-round global sum, and the result is x scaled to sum to 1. The error
-    shrinks by a factor `damping` per round; convergence is checked every
-    `check_every` rounds.
+    shrinks by a factor `damping` per round.
+
+    Only the inflow of each node is carried between rounds (a node without
+    in-edges keeps the base score). The edge table is hash-partitioned by
+    source once; each round's inflow comes out of an aggregation partitioned
+    by node, so the next join is co-partitioned and a round costs one shuffle.
+    A batch of rounds is planned lazily and runs as one job; the inflow is then
+    checkpointed (cutting the lineage) and the loop stops once the largest
+    change over the batch, relative to the score, is below `tol`.
     """
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("pagerank"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    moves = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
+    spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = F.lit(1.0 / n_nodes)
-    x = nodes.select("node", base.alias("x")).checkpoint()
-    for i in range(1, max_rounds + 1):
-        spread = (
-            moves.join(_hint(x.withColumnRenamed("node", "src")), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("x")).alias("inflow"))
-        )
-        new = nodes.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    moves = (
+        edges.join(out_deg, "src")
+        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+        .repartition(parts, "src")
+        .checkpoint()
+    )
+
+    def next_inflow(inflow: DataFrame | None) -> DataFrame:
+        if inflow is None:
+            x_src = base
+            joined = moves
+        else:
+            joined = moves.join(inflow.withColumnRenamed("node", "src"), "src", "left")
+            x_src = base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+        return (
+            joined.groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("w") * x_src).alias("inflow"))
+            .repartition(parts, "node")
         )
-        if i % check_every == 0:
-            new = new.checkpoint()
-            change = (
-                new.alias("a").join(x.alias("b"), "node")
-                .select(F.max(F.abs(F.col("a.x") - F.col("b.x")) / F.col("a.x")).alias("d"))
-                .first()["d"]
+
+    inflow = next_inflow(None).checkpoint()
+    done = 1
+    while done < max_rounds:
+        y = inflow
+        for _ in range(rounds_per_check):
+            y = next_inflow(y)
+        done += rounds_per_check
+        step = y.join(inflow.withColumnRenamed("inflow", "prev"), "node", "full").checkpoint()
+        change = step.select(
+            F.max(
+                F.abs(F.coalesce(F.col("inflow"), F.lit(0.0)) - F.coalesce(F.col("prev"), F.lit(0.0)))
+                * F.lit(damping * n_nodes)
             )
-            x = new
-            if change is not None and change < tol:
-                break
-        else:
-            x = new
-    x = x.checkpoint()
-    total = x.agg(F.sum("x").alias("s")).first()["s"]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
+        ).first()[0]
+        inflow = step.select("node", "inflow")
+        if change is not None and change < tol:
+            break
+    scores = nodes.select("node").join(inflow, "node", "left").select(
+        "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+    ).checkpoint()
+    total = scores.agg(F.sum("x")).first()[0]
+    return scores.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
 def airport_pagerank(raw: DataFrame) -> DataFrame:
@@ -153,9 +188,10 @@ def hop_distance(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Dat
     reached = spark.createDataFrame([(source, 0)], "node string, hops int").checkpoint()
     frontier = reached
     e = edges.select("src", "dst").checkpoint()
+    hint = _node_hint(e.select("src").unionByName(e.select(F.col("dst").alias("src"))).distinct().count())
     for depth in range(1, max_rounds + 1):
         step = (
-            e.join(_hint(frontier.select(F.col("node").alias("src"))), "src")
+            e.join(hint(frontier.select(F.col("node").alias("src"))), "src")
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(reached, "node", "left_anti")
@@ -177,3 +213,47 @@ def hub_hop_distance(raw: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "airport_iata string, hops int")
     hops = hop_distance(route_edges(raw), hub)
     return hops.select(F.col("node").alias("airport_iata"), F.col("hops").cast("int").alias("hops"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+ROUTE_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE rf AS (
+  SELECT nullif(origin_airport_iata, 'N/A') AS o, nullif(destination_airport_iata, 'N/A') AS d
+  FROM raw_flight
+), nodes AS (
+  SELECT o AS node FROM rf WHERE o IS NOT NULL
+  UNION SELECT d FROM rf WHERE d IS NOT NULL
+), und AS (
+  SELECT o AS src, d AS dst FROM rf WHERE o IS NOT NULL AND d IS NOT NULL
+  UNION SELECT d, o FROM rf WHERE o IS NOT NULL AND d IS NOT NULL
+), reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT reach.node, und.dst FROM reach JOIN und ON und.src = reach.other
+), comp AS (
+  SELECT node, min(other) AS component FROM reach GROUP BY node
+)
+SELECT node AS airport_iata, component,
+       count(*) OVER (PARTITION BY component)::BIGINT AS component_size
+FROM comp
+"""
+
+HUB_HOP_DISTANCE_SQL = """
+WITH RECURSIVE rf AS (
+  SELECT nullif(origin_airport_iata, 'N/A') AS o, nullif(destination_airport_iata, 'N/A') AS d, id
+  FROM raw_flight
+), edges AS (
+  SELECT DISTINCT o AS src, d AS dst FROM rf WHERE o IS NOT NULL AND d IS NOT NULL
+), hub AS (
+  SELECT o AS node FROM rf WHERE o IS NOT NULL GROUP BY o
+  ORDER BY count(DISTINCT id) DESC, o LIMIT 1
+), n AS (
+  SELECT count(*) AS k FROM (SELECT src FROM edges UNION SELECT dst FROM edges)
+), bfs(node, hops) AS (
+  SELECT node, 0 FROM hub
+  UNION
+  SELECT edges.dst, bfs.hops + 1 FROM bfs JOIN edges ON edges.src = bfs.node, n
+  WHERE bfs.hops < n.k
+)
+SELECT node AS airport_iata, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY node
+"""

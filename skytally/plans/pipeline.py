@@ -152,3 +152,49 @@ def newest_stored(spark: SparkSession, store: IndicatorStore, name: str) -> Data
     if key is None:
         return spark.createDataFrame([], INDICATOR_SCHEMAS[name])
     return table.read_snapshot(spark, key).select(*table.columns)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names:
+# rows each indicator holds per snapshot of the whole raw zone (`rf`).
+_INDICATOR_ROWS_SQL = """
+WITH rf AS (
+  SELECT nullif(origin_airport_continent, 'N/A') AS oc,
+         nullif(destination_airport_continent, 'N/A') AS dc, date, hour
+  FROM raw_flight
+), keys AS (
+  SELECT DISTINCT date, hour FROM rf
+), regional AS (
+  SELECT date, hour, count(DISTINCT oc) AS n FROM rf WHERE oc = dc GROUP BY 1, 2
+), counts AS (
+  SELECT 'airline_with_most_flights' AS indicator, date, hour, 1 AS rows FROM keys
+  UNION ALL
+  SELECT 'airline_with_most_active_regional_flights_by_continent', k.date, k.hour, coalesce(r.n, 0)
+  FROM keys k LEFT JOIN regional r USING (date, hour)
+  UNION ALL
+  SELECT 'longest_flight', date, hour, 1 FROM keys
+  UNION ALL
+  SELECT 'average_flight_length_by_continent', k.date, k.hour, coalesce(r.n, 0)
+  FROM keys k LEFT JOIN regional r USING (date, hour)
+  UNION ALL
+  SELECT 'aircraft_manufacturer_with_most_active_flights', date, hour, 1 FROM keys
+)
+"""
+
+INDICATOR_BACKFILL_SQL = _INDICATOR_ROWS_SQL + """
+SELECT indicator, date, hour, rows::BIGINT AS rows FROM counts
+"""
+
+MATERIALIZE_INDICATORS_SQL = _INDICATOR_ROWS_SQL + """
+, newest AS (
+  SELECT date, hour FROM keys ORDER BY date DESC, hour DESC LIMIT 1
+)
+SELECT indicator, date, hour, rows::BIGINT AS rows FROM counts JOIN newest USING (date, hour)
+"""
+
+INDICATOR_READBACK_SQL = MATERIALIZE_INDICATORS_SQL
+
+RAW_RETENTION_PURGE_SQL = """
+SELECT date, hour, count(*)::BIGINT AS rows,
+       date <= (SELECT max(date) FROM raw_flight) - INTERVAL 3 DAY AS expired
+FROM raw_flight GROUP BY date, hour
+"""

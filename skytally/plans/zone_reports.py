@@ -381,3 +381,300 @@ def snapshot_volume_sql(view: str) -> str:
 def snapshot_time_of(df: DataFrame) -> DataFrame:
     """Adds `snapshot_time`: the snapshot's instant (date at hour, UTC)."""
     return df.withColumn("snapshot_time", snapshot_time(F.col("date"), F.col("hour")))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# `RAW_NULLED_SQL` is the whole raw zone with sentinels as NULL, named `rf`.
+RAW_NULLED_SQL = """
+WITH rf AS (
+  SELECT nullif(id, 'N/A') AS id,
+         nullif(aircraft_model, 'N/A') AS aircraft_model,
+         nullif(airline_icao, 'N/A') AS airline_icao,
+         nullif(airline_name, 'N/A') AS airline_name,
+         nullif(origin_airport_iata, 'N/A') AS origin_airport_iata,
+         nullif(origin_airport_name, 'N/A') AS origin_airport_name,
+         nullif(destination_airport_iata, 'N/A') AS destination_airport_iata,
+         nullif(destination_airport_name, 'N/A') AS destination_airport_name,
+         nullif(origin_airport_continent, 'N/A') AS origin_airport_continent,
+         nullif(destination_airport_continent, 'N/A') AS destination_airport_continent,
+         nullif(distance_origine_destination_airports_km, 'N/A')
+           AS distance_origine_destination_airports_km,
+         CASE WHEN regexp_full_match(distance_origine_destination_airports_km,
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN CAST(distance_origine_destination_airports_km AS DOUBLE) END AS dist,
+         date, hour
+  FROM raw_flight
+)
+"""
+
+AIRLINE_NAME_VARIANTS_SQL = RAW_NULLED_SQL + """
+SELECT airline_icao, count(*)::BIGINT AS name_count, list_sort(list(airline_name)) AS names
+FROM (SELECT DISTINCT airline_icao, airline_name FROM rf
+      WHERE airline_icao IS NOT NULL AND airline_name IS NOT NULL)
+GROUP BY airline_icao
+HAVING count(*) >= 2
+"""
+
+AIRLINES_SHARING_ROUTES_SQL = RAW_NULLED_SQL + """
+, f AS (
+  SELECT DISTINCT origin_airport_iata AS o, destination_airport_iata AS d, airline_icao AS a
+  FROM rf WHERE airline_icao IS NOT NULL AND origin_airport_iata IS NOT NULL
+            AND destination_airport_iata IS NOT NULL
+)
+SELECT x.a AS airline_a, y.a AS airline_b, count(*)::BIGINT AS shared_routes
+FROM f x JOIN f y ON x.o = y.o AND x.d = y.d AND x.a < y.a
+GROUP BY 1, 2
+"""
+
+BUSIEST_ROUTES_SQL = RAW_NULLED_SQL + """
+, r AS (
+  SELECT origin_airport_iata, destination_airport_iata,
+         count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS rows
+  FROM rf WHERE origin_airport_iata IS NOT NULL AND destination_airport_iata IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, origin_airport_iata, destination_airport_iata) AS INTEGER) AS rank,
+       origin_airport_iata, destination_airport_iata, flights, rows
+FROM r
+QUALIFY rank <= 20
+"""
+
+BUSIEST_AIRPORTS_SQL = RAW_NULLED_SQL + """
+, s AS (
+  SELECT origin_airport_iata AS c, id, 1 AS dep, 0 AS arr FROM rf
+  UNION ALL
+  SELECT destination_airport_iata AS c, id, 0 AS dep, 1 AS arr FROM rf
+)
+SELECT c AS airport_iata,
+       count(DISTINCT CASE WHEN dep = 1 THEN id END)::BIGINT AS departures,
+       count(DISTINCT CASE WHEN arr = 1 THEN id END)::BIGINT AS arrivals,
+       count(DISTINCT id)::BIGINT AS flights
+FROM s WHERE c IS NOT NULL
+GROUP BY c
+"""
+
+CONTINENT_PAIR_MATRIX_SQL = RAW_NULLED_SQL + """
+SELECT origin_airport_continent AS origin_continent,
+       destination_airport_continent AS destination_continent,
+       count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS rows,
+       avg(dist) AS average_km
+FROM rf
+WHERE origin_airport_continent IS NOT NULL AND destination_airport_continent IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAILY_DISTINCT_FLIGHTS_BY_AIRLINE_SQL = RAW_NULLED_SQL + """
+SELECT date, airline_icao, count(DISTINCT id)::BIGINT AS flights,
+       count(DISTINCT hour)::BIGINT AS snapshots
+FROM rf WHERE airline_icao IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DISTANCE_BAND_HISTOGRAM_SQL = RAW_NULLED_SQL + """
+SELECT (floor(dist / 1000) * 1000)::BIGINT AS band_start_km,
+       count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS flights
+FROM rf WHERE dist IS NOT NULL
+GROUP BY 1
+"""
+
+FLIGHT_SNAPSHOT_PRESENCE_SQL = """
+SELECT id, count(DISTINCT (date, hour))::BIGINT AS snapshots, count(*)::BIGINT AS rows,
+       min(CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR)::TIMESTAMPTZ AS first_seen,
+       max(CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR)::TIMESTAMPTZ AS last_seen
+FROM raw_flight
+GROUP BY id
+"""
+
+MANUFACTURER_SHARE_BY_CONTINENT_SQL = RAW_NULLED_SQL + """
+, m AS (
+  SELECT origin_airport_continent AS continent,
+         CASE WHEN aircraft_model IS NULL THEN NULL ELSE split_part(aircraft_model, ' ', 1) END
+           AS aircraft_manufacturer,
+         id
+  FROM rf WHERE origin_airport_continent IS NOT NULL
+), t AS (
+  SELECT continent, count(DISTINCT id) AS total FROM m GROUP BY 1
+)
+SELECT m.continent, aircraft_manufacturer, count(DISTINCT id)::BIGINT AS flights,
+       count(DISTINCT id) / any_value(t.total) AS share
+FROM m JOIN t USING (continent)
+GROUP BY 1, 2
+"""
+
+NEW_ROUTES_BY_DAY_SQL = RAW_NULLED_SQL + """
+, d AS (
+  SELECT DISTINCT date, origin_airport_iata AS o, destination_airport_iata AS x
+  FROM rf WHERE origin_airport_iata IS NOT NULL AND destination_airport_iata IS NOT NULL
+), first AS (
+  SELECT o, x, min(date) AS date FROM d GROUP BY 1, 2
+)
+SELECT dates.date,
+       (SELECT count(*) FROM d WHERE d.date = dates.date)::BIGINT AS routes,
+       (SELECT count(*) FROM first WHERE first.date = dates.date)::BIGINT AS new_routes
+FROM (SELECT DISTINCT date FROM rf) dates
+"""
+
+HUB_SHARE_BY_AIRLINE_SQL = RAW_NULLED_SQL + """
+, a AS (
+  SELECT airline_icao, count(DISTINCT id)::BIGINT AS flights FROM rf
+  WHERE airline_icao IS NOT NULL GROUP BY 1
+), h AS (
+  SELECT airline_icao, origin_airport_iata, count(DISTINCT id)::BIGINT AS n FROM rf
+  WHERE airline_icao IS NOT NULL AND origin_airport_iata IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY airline_icao ORDER BY n DESC, origin_airport_iata) = 1
+)
+SELECT a.airline_icao, a.flights, h.origin_airport_iata AS hub_airport,
+       coalesce(h.n, 0)::BIGINT AS hub_flights,
+       CASE WHEN a.flights > 0 THEN coalesce(h.n, 0) / a.flights END AS hub_share
+FROM a LEFT JOIN h USING (airline_icao)
+"""
+
+TOP_AIRLINES_PER_CONTINENT_SQL = RAW_NULLED_SQL + """
+, c AS (
+  SELECT origin_airport_continent AS continent, airline_icao, count(DISTINCT id)::BIGINT AS flights
+  FROM rf
+  WHERE origin_airport_continent = destination_airport_continent AND airline_icao IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT continent,
+       CAST(row_number() OVER (PARTITION BY continent ORDER BY flights DESC, airline_icao) AS INTEGER) AS rank,
+       airline_icao, flights
+FROM c
+QUALIFY rank <= 5
+"""
+
+TOP3_AIRLINES_PER_SNAPSHOT_SQL = RAW_NULLED_SQL + """
+, c AS (
+  SELECT date, hour, airline_icao, count(DISTINCT id)::BIGINT AS flights
+  FROM rf WHERE airline_icao IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT date, hour,
+       CAST(row_number() OVER (PARTITION BY date, hour ORDER BY flights DESC, airline_icao) AS INTEGER) AS rank,
+       airline_icao, flights
+FROM c
+QUALIFY rank <= 3
+"""
+
+AIRLINE_FLIGHT_COUNTS_BY_SNAPSHOT_SQL = RAW_NULLED_SQL + """
+SELECT date, hour, airline_icao, airline_name,
+       count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS rows
+FROM rf GROUP BY 1, 2, 3, 4
+"""
+
+AIRLINE_RANK_MOVEMENT_SQL = RAW_NULLED_SQL + """
+, c AS (
+  SELECT date, hour, airline_icao, count(DISTINCT id)::BIGINT AS flights
+  FROM rf WHERE airline_icao IS NOT NULL GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY date, hour ORDER BY flights DESC) AS INTEGER) AS rank FROM c
+), k AS (
+  SELECT date, hour, lag(date) OVER (ORDER BY date, hour) AS pd, lag(hour) OVER (ORDER BY date, hour) AS ph
+  FROM (SELECT DISTINCT date, hour FROM r)
+)
+SELECT r.date, r.hour, r.airline_icao, r.flights, r.rank, p.rank AS previous_rank
+FROM r JOIN k USING (date, hour)
+LEFT JOIN r p ON p.date = k.pd AND p.hour = k.ph AND p.airline_icao = r.airline_icao
+"""
+
+ROLLING_24H_AIRLINE_ACTIVITY_SQL = RAW_NULLED_SQL + """
+, s AS (
+  SELECT DISTINCT CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS t, date, hour, airline_icao, id
+  FROM rf WHERE airline_icao IS NOT NULL
+), p AS (
+  SELECT DISTINCT t, date, hour, airline_icao FROM s
+)
+SELECT p.date, p.hour, p.airline_icao,
+       count(DISTINCT s.id)::BIGINT AS flights_24h,
+       count(DISTINCT s.t)::BIGINT AS snapshots_24h
+FROM p JOIN s ON s.airline_icao = p.airline_icao
+             AND s.t > p.t - INTERVAL 24 HOUR AND s.t <= p.t
+GROUP BY 1, 2, 3
+"""
+
+SNAPSHOT_FLIGHT_TURNOVER_SQL = """
+WITH ids AS (
+  SELECT DISTINCT date, hour, id FROM raw_flight WHERE id IS NOT NULL
+), k AS (
+  SELECT date, hour, lag(date) OVER (ORDER BY date, hour) AS pd, lag(hour) OVER (ORDER BY date, hour) AS ph
+  FROM (SELECT DISTINCT date, hour FROM raw_flight)
+)
+SELECT k.date, k.hour,
+  (SELECT count(*) FROM ids WHERE ids.date = k.date AND ids.hour = k.hour)::BIGINT AS flights,
+  (SELECT count(*) FROM ids WHERE ids.date = k.date AND ids.hour = k.hour AND NOT EXISTS (
+     SELECT 1 FROM ids p WHERE p.date = k.pd AND p.hour = k.ph AND p.id = ids.id))::BIGINT AS new_flights,
+  (SELECT count(*) FROM ids WHERE ids.date = k.date AND ids.hour = k.hour AND EXISTS (
+     SELECT 1 FROM ids p WHERE p.date = k.pd AND p.hour = k.ph AND p.id = ids.id))::BIGINT AS continuing_flights,
+  (SELECT count(*) FROM ids p WHERE p.date = k.pd AND p.hour = k.ph AND NOT EXISTS (
+     SELECT 1 FROM ids c WHERE c.date = k.date AND c.hour = k.hour AND c.id = p.id))::BIGINT AS ended_flights
+FROM k
+"""
+
+SNAPSHOT_QUALITY_REPORT_SQL = """
+WITH r AS (
+  SELECT *,
+    (coalesce(id = 'N/A', false) OR coalesce(aircraft_model = 'N/A', false)
+     OR coalesce(airline_icao = 'N/A', false) OR coalesce(airline_name = 'N/A', false)
+     OR coalesce(origin_airport_iata = 'N/A', false) OR coalesce(origin_airport_name = 'N/A', false)
+     OR coalesce(destination_airport_iata = 'N/A', false)
+     OR coalesce(destination_airport_name = 'N/A', false)
+     OR coalesce(origin_airport_continent = 'N/A', false)
+     OR coalesce(destination_airport_continent = 'N/A', false)
+     OR coalesce(distance_origine_destination_airports_km = 'N/A', false)) AS has_sentinel
+  FROM raw_flight
+), d AS (
+  SELECT date, hour, count(*) AS n FROM (SELECT DISTINCT * FROM raw_flight) GROUP BY 1, 2
+)
+SELECT r.date, r.hour, count(*)::BIGINT AS rows,
+       (count(*) - any_value(d.n))::BIGINT AS repeated_rows,
+       count(*) FILTER (WHERE has_sentinel)::BIGINT AS sentinel_rows,
+       count(*) FILTER (WHERE airline_icao IS NULL OR airline_icao = 'N/A')::BIGINT AS no_airline_rows,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(distance_origine_destination_airports_km,
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'), false))::BIGINT AS bad_distance_rows,
+       count(DISTINCT id)::BIGINT AS flights
+FROM r JOIN d USING (date, hour)
+GROUP BY 1, 2
+"""
+
+SQL_OVER_SNAPSHOTS_SQL = RAW_NULLED_SQL + """
+SELECT date, hour, count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS flights,
+       count(DISTINCT airline_icao)::BIGINT AS airlines
+FROM rf GROUP BY 1, 2
+"""
+
+STORED_DISTANCE_AUDIT_SQL = """
+WITH r AS (
+  SELECT nullif(origin_airport_iata, 'N/A') AS origin_airport_iata,
+         nullif(destination_airport_iata, 'N/A') AS destination_airport_iata,
+         CASE WHEN regexp_full_match(distance_origine_destination_airports_km,
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN CAST(distance_origine_destination_airports_km AS DECIMAL(38, 10)) END AS stored
+  FROM raw_flight
+), c AS (
+  SELECT r.*,
+         CASE WHEN o.latitude IS NOT NULL AND o.longitude IS NOT NULL
+                   AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL
+              THEN round(2 * 6371.0 * asin(sqrt(least(1.0,
+                   pow(sin(radians(d.latitude - o.latitude) / 2), 2)
+                   + cos(radians(o.latitude)) * cos(radians(d.latitude))
+                     * pow(sin(radians(d.longitude - o.longitude) / 2), 2)))), 2) END AS computed_km
+  FROM r
+  LEFT JOIN airports o ON o.iata = r.origin_airport_iata
+  LEFT JOIN airports d ON d.iata = r.destination_airport_iata
+  WHERE r.origin_airport_iata IS NOT NULL AND r.destination_airport_iata IS NOT NULL
+)
+SELECT origin_airport_iata, destination_airport_iata, any_value(computed_km) AS computed_km,
+       count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE abs(stored - CAST(computed_km AS DECIMAL(38, 10))) > 0.01)::BIGINT
+         AS mismatched_rows
+FROM c GROUP BY 1, 2
+"""
+
+RAW_ZONE_TO_TYPED_TABLE_SQL = RAW_NULLED_SQL + """
+SELECT * EXCLUDE (distance_origine_destination_airports_km, dist, date, hour),
+       dist AS distance_origine_destination_airports_km, date, hour
+FROM rf
+"""
+
+CSV_LOSSLESS_ROUND_TRIP_SQL = """
+SELECT * FROM raw_flight
+"""
