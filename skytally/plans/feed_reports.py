@@ -96,21 +96,18 @@ def feed_late_arrivals(feed: DataFrame, late_hours: int = 2, very_late_hours: in
 def flight_track_distance(feed: DataFrame) -> DataFrame:
     """Per flight: positions, length of the track through them, first and last poll.
 
-    One window partitioned by flight id orders its deliveries; copies of a
-    `feed_seq` sit next to each other in that order and all but the first are
-    skipped, so deduplication costs no extra shuffle.
+    Deliveries are first reduced to one row per `feed_seq` (its earliest
+    delivery); a window partitioned by flight id then orders the positions by
+    poll time and sums the great-circle steps between consecutive ones.
     """
-    order = Window.partitionBy("id").orderBy("polled_at", "feed_seq", "received_at")
-    f = feed.select("id", "feed_seq", "polled_at", "received_at", "latitude", "longitude")
-    first_copy = f.withColumn("_prev_seq", F.lag("feed_seq").over(order)).where(
-        F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("feed_seq"))
-    )
-    step_order = Window.partitionBy("id").orderBy("polled_at", "feed_seq")
-    steps = first_copy.withColumn(
+    cols = ["feed_seq", "received_at", "id", "polled_at", "latitude", "longitude"]
+    points = first_delivery(feed.select(*cols))
+    order = Window.partitionBy("id").orderBy("polled_at", "feed_seq")
+    steps = points.withColumn(
         "step_km",
         haversine_km(
-            F.lag("latitude").over(step_order),
-            F.lag("longitude").over(step_order),
+            F.lag("latitude").over(order),
+            F.lag("longitude").over(order),
             F.col("latitude"),
             F.col("longitude"),
         ),
@@ -283,7 +280,7 @@ def feed_details_asof(feed: DataFrame, details: DataFrame) -> DataFrame:
     each delivery carries forward the last fetch seen. Among fetches sharing a
     time, the one smallest in column order comes last, so it is the one kept.
     """
-    seq = feed.groupBy("feed_seq").agg(F.min("id").alias("id"), F.min("polled_at").alias("polled_at"))
+    seq = first_delivery(feed.select("feed_seq", "received_at", "id", "polled_at"))
     fetch = F.struct(
         F.col("fetched_at"), *[F.col(c) for c in ("aircraft_model", "airline_name")]
     )
@@ -366,9 +363,10 @@ GROUP BY 1, 2
 
 FLIGHT_TRACK_DISTANCE_SQL = """
 WITH s AS (
-  SELECT feed_seq, any_value(id) AS id, min(polled_at) AS polled_at,
-         arg_min(latitude, received_at) AS lat, arg_min(longitude, received_at) AS lon
-  FROM flight_feed GROUP BY feed_seq
+  SELECT feed_seq, id, polled_at, latitude AS lat, longitude AS lon
+  FROM flight_feed
+  QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY received_at, id ASC NULLS LAST,
+          polled_at ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST) = 1
 ), steps AS (
   SELECT id, polled_at, lat, lon,
          lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
@@ -454,7 +452,9 @@ FROM flight_details GROUP BY id HAVING count(*) >= 2
 
 FEED_DETAILS_ASOF_SQL = """
 WITH s AS (
-  SELECT feed_seq, min(id) AS id, min(polled_at) AS polled_at FROM flight_feed GROUP BY feed_seq
+  SELECT feed_seq, id, polled_at FROM flight_feed
+  QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY received_at,
+          id ASC NULLS LAST, polled_at ASC NULLS LAST) = 1
 ), m AS (
   SELECT s.feed_seq, s.id, s.polled_at, d.fetched_at, d.aircraft_model, d.airline_name,
          row_number() OVER (PARTITION BY s.feed_seq ORDER BY d.fetched_at DESC NULLS LAST,
