@@ -140,6 +140,29 @@ class SnapshotTable:
             .save(self.path)
         )
 
+    def append(self, df: DataFrame) -> None:
+        """Adds the rows of `df` as new files in their snapshots' folders.
+
+        This is how late files land in a zone that a stream reads: existing
+        files stay, so a file source sees only the new ones.
+        """
+        out = df.select(
+            *self._stored_columns(df),
+            F.col("date").cast("date").alias("date"),
+            _hour_text(F.col("hour")).alias("hour"),
+        )
+        self._writer(out).mode("append").partitionBy("date", "hour").save(self.path)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The table's files as a stream; each new file is read once, with date
+        and hour from its folder names."""
+        r = spark.readStream.schema(self.full_schema)
+        if self.fmt == "csv":
+            r = r.format("csv").options(**self.dialect.read_options)
+        else:
+            r = r.format(self.fmt)
+        return r.load(self.path)
+
     def snapshot_path(self, key: tuple[Date, int]) -> str:
         d, h = key
         return f"{self.path.rstrip('/')}/date={d.isoformat()}/hour={int(h):02d}"
