@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.config import DEFAULT_FIRST_N, DISTANCE, RAW_COLUMNS, RETENTION_DAYS
 from skytally.functions import to_distance
-from skytally.plans import audit, retention, views
+from skytally.plans import audit, forecast, regions, retention, views
 from skytally.plans import extract as ex
 from skytally.plans import feed_reports as fr
 from skytally.plans import network as net
@@ -161,11 +161,12 @@ def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_
     classified = ex.classify(feed, details, airports).persist()
     try:
         parts = ex.split(classified)
-        zone.write(parts.accepted.select(*RAW_COLUMNS, "date", "hour"))
+        zone.write(parts.accepted.select(*RAW_COLUMNS, "date", "hour"), cluster_by=("id",))
         (
-            parts.rejected.write.mode("overwrite")
+            parts.rejected.repartitionByRange("date", "hour", "feed_seq")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "hour")
+            .partitionBy("date")
             .parquet(quarantine_path)
         )
     finally:
@@ -368,14 +369,14 @@ def raw_zone_to_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = SnapshotTable.create(
         spark, f"{new_workspace(spark, 'typed')}/flight", TYPED_FLIGHT_DATA, fmt="parquet"
     )
-    table.write(raw_zone.typed(_raw(spark, tables_dir)))
+    table.write(raw_zone.typed(_raw(spark, tables_dir)), cluster_by=("id",))
     return table.read(spark)
 
 
 def csv_lossless_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the raw zone as lossless pipe-separated CSV by snapshot and reads it back."""
     zone = SnapshotTable.create(spark, f"{new_workspace(spark, 'csv')}/flight", RAW_FLIGHT_DATA)
-    zone.write(_raw(spark, tables_dir))
+    zone.write(_raw(spark, tables_dir), cluster_by=("id",))
     return zone.read(spark)
 
 
@@ -389,7 +390,7 @@ def raw_retention_purge(
     report = retention.inventory(raw, days=days)
     root = new_workspace(spark, "retention")
     zone = SnapshotTable.create(spark, f"{root}/raw/flight", RAW_FLIGHT_DATA)
-    zone.write(raw)
+    zone.write(raw, cluster_by=("id",))
     store = IndicatorStore.create(spark, f"{root}/transformed")
     key = raw_zone.newest_key(raw)
     if key is not None:
@@ -409,3 +410,16 @@ def sql_over_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         materialize_snapshot(spark, raw, store, key)
     views.register(spark, raw, store)
     return spark.sql(zr.snapshot_volume_sql(views.RAW_VIEW))
+
+
+# ---------------------------------------------------------------- open-ended reports
+
+
+def airline_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline, forecast distinct flights for the next six snapshots (12 hours)."""
+    return forecast.airline_traffic_forecast(_raw(spark, tables_dir))
+
+
+def airport_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports grouped into learned regions by location, with each region's traffic."""
+    return regions.airport_location_clusters(_airports(spark, tables_dir), _raw(spark, tables_dir))

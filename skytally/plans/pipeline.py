@@ -64,16 +64,18 @@ def materialize_snapshot(
     """Computes every indicator on snapshot `key` of `raw` and stores each one.
 
     The snapshot is read once (literal filter, so pruned), cached for the five
-    plans and released afterwards. Returns the report read back from storage:
-    one row per indicator with the key and the rows stored under it.
+    plans and released afterwards. Returns one row per indicator with the key
+    and the number of rows stored under it.
     """
     snap = raw_zone.prepare(raw_zone.snapshot(raw, key)).persist()
+    rows = []
     try:
         for name in store.names:
-            store.table(name).replace_snapshot(INDICATORS[name](snap), key)
+            n = store.table(name).replace_snapshot(INDICATORS[name](snap), key)
+            rows.append((name, key[0], int(key[1]), int(n)))
     finally:
         snap.unpersist()
-    return stored_counts(spark, store, [key])
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def stored_counts(spark: SparkSession, store: IndicatorStore, keys: Iterable) -> DataFrame:
@@ -102,8 +104,10 @@ def backfill(spark: SparkSession, raw: DataFrame, store: IndicatorStore) -> Data
     """Stores every indicator for every snapshot of `raw` in one pass per indicator.
 
     Each plan groups by (date, hour) as well, so all snapshots are computed
-    together; snapshots whose indicator is empty get an empty folder, so a
-    rerun leaves identical tables. Returns the stored row counts.
+    together and written in one job per indicator, one file per snapshot;
+    snapshots whose indicator is empty get an empty folder, so a rerun leaves
+    identical tables. Returns the rows stored per indicator and snapshot,
+    counted on the cached results that were written (one row per snapshot).
     """
     prepared = raw_zone.prepare(raw)
     keys = [
@@ -111,16 +115,22 @@ def backfill(spark: SparkSession, raw: DataFrame, store: IndicatorStore) -> Data
         for r in raw.select("date", "hour").distinct().orderBy("date", "hour").collect()
     ]
     by = ("date", "hour")
+    report = []
     for name in store.names:
         table = store.table(name)
-        result = INDICATORS[name](prepared, by=by)
-        table.write(result, one_file_per_snapshot=True)
-        have = set(table.snapshots(spark))
+        result = INDICATORS[name](prepared, by=by).persist()
+        try:
+            counts = {(r["date"], r["hour"]): r["n"] for r in result.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
+            if counts:
+                table.write(result, one_file_per_snapshot=True)
+        finally:
+            result.unpersist()
         empty = spark.createDataFrame([], INDICATOR_SCHEMAS[name])
         for key in keys:
-            if key not in have:
+            if key not in counts:
                 table.replace_snapshot(empty, key)
-    return stored_counts(spark, store, keys)
+            report.append((name, key[0], int(key[1]), int(counts.get(key, 0))))
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def readback(spark: SparkSession, store: IndicatorStore) -> DataFrame:

@@ -118,12 +118,16 @@ class SnapshotTable:
             return w.format("csv").options(**self.dialect.write_options)
         return w.format(self.fmt)
 
-    def write(self, df: DataFrame, one_file_per_snapshot: bool = False) -> None:
+    def write(self, df: DataFrame, one_file_per_snapshot: bool = False,
+              cluster_by: tuple[str, ...] | None = None) -> None:
         """Writes `df` (data columns plus date and hour), replacing only its snapshots.
 
         Columns are selected by name. With `one_file_per_snapshot`, each snapshot
-        is gathered into one task, which suits small result tables; large tables
-        keep the parallelism of `df`.
+        is gathered into one task, which suits small result tables. With
+        `cluster_by`, rows are range-partitioned on (date, hour, *cluster_by):
+        small snapshots share a task and a large snapshot is split over several,
+        so the file count stays near the task count plus the snapshot count
+        instead of their product. Otherwise `df` keeps its own partitioning.
         """
         out = df.select(
             *self._stored_columns(df),
@@ -132,6 +136,8 @@ class SnapshotTable:
         )
         if one_file_per_snapshot:
             out = out.repartition("date", "hour")
+        elif cluster_by is not None:
+            out = out.repartitionByRange("date", "hour", *cluster_by)
         (
             self._writer(out)
             .mode("overwrite")
@@ -167,12 +173,13 @@ class SnapshotTable:
         d, h = key
         return f"{self.path.rstrip('/')}/date={d.isoformat()}/hour={int(h):02d}"
 
-    def replace_snapshot(self, df: DataFrame, key: tuple[Date, int]) -> None:
+    def replace_snapshot(self, df: DataFrame, key: tuple[Date, int]) -> int:
         """Replaces one snapshot with the rows of `df` in a single file.
 
         `df` holds the data columns; its date and hour, if any, are ignored in
-        favour of `key`. Meant for small results such as indicators: `df` is
-        cached, and when it has rows they replace the snapshot atomically at
+        favour of `key`. Returns the number of rows stored. Meant for small
+        results such as indicators: `df` is cached, and when it has rows they
+        replace the snapshot atomically at
         job commit (dynamic overwrite), so a failed run leaves the old rows in
         place. An empty `df` clears the snapshot's folder instead, leaving the
         snapshot present but empty rather than stale.
@@ -180,7 +187,8 @@ class SnapshotTable:
         d, h = key
         data = df.select(*self._stored_columns(df)).persist()
         try:
-            if data.isEmpty():
+            n = data.count()
+            if n == 0:
                 self._writer(data.coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
             else:
                 keyed = data.select(*self.columns, F.lit(d).alias("date"), F.lit(int(h)).alias("hour"))
@@ -188,6 +196,7 @@ class SnapshotTable:
         finally:
             data.unpersist()
         self.written.add((d, int(h)))
+        return n
 
     def drop_snapshots(self, spark: SparkSession, keys) -> list[tuple[Date, int]]:
         """Deletes the folders of `keys`; only for a table this run created.
