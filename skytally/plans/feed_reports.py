@@ -120,22 +120,33 @@ def flight_track_distance(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_flights_by_airline(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct flights per airline code (HyperLogLog++, relative
-    standard deviation `rsd`), one fixed-size sketch per code."""
+def _sketch_estimate(col: str, lg_k: int):
+    """Distinct-count estimate from a DataSketches HLL sketch of 2^lg_k buckets.
+
+    Small sets are kept as exact coupon lists inside the sketch, so small
+    groups come out exact; large ones have a relative standard error of about
+    1.04 / sqrt(2^lg_k) (0.4 % at lg_k = 16). Sketches merge map-side, so a
+    group of any size costs at most 2^lg_k bytes of state.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("long")
+
+
+def approx_distinct_flights_by_airline(feed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct flights per airline code, one bounded sketch per code."""
     return (
-        feed.where(F.col("airline_icao").isNotNull())
+        feed.where(F.col("airline_icao").isNotNull() & F.col("id").isNotNull())
         .groupBy("airline_icao")
-        .agg(F.approx_count_distinct("id", rsd).alias("approx_flights"))
+        .agg(_sketch_estimate("id", lg_k).alias("approx_flights"))
     )
 
 
-def approx_distinct_flights_per_snapshot(feed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct flights per feed snapshot (HyperLogLog++)."""
+def approx_distinct_flights_per_snapshot(feed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct flights per feed snapshot, one bounded sketch per snapshot."""
     return (
         _with_snapshot(feed)
+        .where(F.col("id").isNotNull())
         .groupBy("date", "hour")
-        .agg(F.approx_count_distinct("id", rsd).alias("approx_flights"))
+        .agg(_sketch_estimate("id", lg_k).alias("approx_flights"))
     )
 
 

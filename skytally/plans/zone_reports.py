@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skytally.config import DISTANCE, RAW_COLUMNS, SENTINEL
 from skytally.functions import is_decimal_text, manufacturer_from_model, snapshot_time
-from skytally.operators import asc, desc, top_rows
+from skytally.operators import asc, desc, fits_broadcast, top_rows
 from skytally.plans import raw_zone
 from skytally.plans.indicators import regional
 
@@ -48,9 +48,11 @@ def airline_name_variants(raw: DataFrame) -> DataFrame:
 def airlines_sharing_routes(raw: DataFrame) -> DataFrame:
     """Pairs of airline codes (a < b) flying common directed routes, with the count.
 
-    Rows are first reduced to distinct (route, airline); the self-join then
-    pairs airlines within a route, so its size is bounded by the number of
-    airlines per route, not by traffic.
+    Rows are first reduced to distinct (route, airline), so traffic volume
+    never reaches the join: the pairs a route contributes are bounded by the
+    square of the airlines flying it, whatever its number of flights. A route
+    flown by unusually many airlines is split across tasks by AQE's skew-join
+    handling rather than paired in one task.
     """
     p = raw_zone.prepare(raw)
     flown = (
@@ -279,7 +281,9 @@ def rolling_24h_airline_activity(raw: DataFrame, window_hours: int = 24) -> Data
         F.explode(F.sequence(F.lit(0), F.lit(window_hours - 1))).alias("k"),
     ).select("src_h", (F.col("src_h") + F.col("k")).alias("snap_h"))
     pairs = offsets.join(keys, "snap_h")
-    spread = seen.withColumnRenamed("snap_h", "src_h").join(F.broadcast(pairs), "src_h")
+    if fits_broadcast(pairs):
+        pairs = F.broadcast(pairs)
+    spread = seen.withColumnRenamed("snap_h", "src_h").join(pairs, "src_h")
     present = seen.select("snap_h", "airline_icao").distinct()
     agg = spread.groupBy("snap_h", "airline_icao").agg(
         F.count_distinct("id").alias("flights_24h"),
@@ -303,7 +307,9 @@ def snapshot_flight_turnover(raw: DataFrame) -> DataFrame:
     nxt = prev.where(F.col("prev_h").isNotNull()).select(
         F.col("prev_h").alias("from_h"), F.col("snap_h").alias("to_h")
     )
-    carried = cur.join(F.broadcast(nxt), cur.snap_h == nxt.from_h).select(
+    if fits_broadcast(nxt):
+        nxt = F.broadcast(nxt)
+    carried = cur.join(nxt, cur.snap_h == nxt.from_h).select(
         F.col("to_h").alias("snap_h"), "id", F.lit(True).alias("was_there")
     )
     both = cur.withColumn("is_here", F.lit(True)).join(carried, ["snap_h", "id"], "full")
