@@ -93,30 +93,52 @@ def feed_late_arrivals(feed: DataFrame, late_hours: int = 2, very_late_hours: in
     )
 
 
-def flight_track_distance(feed: DataFrame) -> DataFrame:
+def flight_track_distance(feed: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Per flight: positions, length of the track through them, first and last poll.
 
     Deliveries are first reduced to one row per `feed_seq` (its earliest
-    delivery); a window partitioned by flight id then orders the positions by
-    poll time and sums the great-circle steps between consecutive ones.
+    delivery). Points are then cut into segments of `segment_hours` of poll
+    time per flight: steps inside a segment come from a window over that
+    segment alone, and each segment keeps its first and last point. A second,
+    small window over the segment summaries of a flight adds the steps that
+    join consecutive segments. No task ever needs all points of one flight,
+    so a flight polled far more often than others does not skew the job.
     """
     cols = ["feed_seq", "received_at", "id", "polled_at", "latitude", "longitude"]
-    points = first_delivery(feed.select(*cols))
-    order = Window.partitionBy("id").orderBy("polled_at", "feed_seq")
+    points = first_delivery(feed.select(*cols)).withColumn(
+        "seg", F.floor(F.unix_micros("polled_at") / F.lit(segment_hours * _MICROS_PER_HOUR))
+    )
+    inner = Window.partitionBy("id", "seg").orderBy("polled_at", "feed_seq")
     steps = points.withColumn(
         "step_km",
         haversine_km(
-            F.lag("latitude").over(order),
-            F.lag("longitude").over(order),
+            F.lag("latitude").over(inner),
+            F.lag("longitude").over(inner),
             F.col("latitude"),
             F.col("longitude"),
         ),
     )
-    return steps.groupBy("id").agg(
+    first_pt = F.min_by(F.struct("latitude", "longitude"), F.struct("polled_at", "feed_seq"))
+    last_pt = F.max_by(F.struct("latitude", "longitude"), F.struct("polled_at", "feed_seq"))
+    segments = steps.groupBy("id", "seg").agg(
         F.count(F.lit(1)).alias("points"),
-        F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("track_km"),
+        F.sum("step_km").alias("inner_km"),
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
+        first_pt.alias("first_pt"),
+        last_pt.alias("last_pt"),
+    )
+    across = Window.partitionBy("id").orderBy("seg")
+    prev = F.lag("last_pt").over(across)
+    joined = segments.withColumn(
+        "join_km",
+        haversine_km(prev["latitude"], prev["longitude"], F.col("first_pt.latitude"), F.col("first_pt.longitude")),
+    )
+    return joined.groupBy("id").agg(
+        F.sum("points").cast("long").alias("points"),
+        (F.coalesce(F.sum("inner_km"), F.lit(0.0)) + F.coalesce(F.sum("join_km"), F.lit(0.0))).alias("track_km"),
+        F.min("first_polled_at").alias("first_polled_at"),
+        F.max("last_polled_at").alias("last_polled_at"),
     )
 
 
@@ -283,18 +305,21 @@ _DETAIL_COLUMNS = (
 )
 
 
-def feed_details_asof(feed: DataFrame, details: DataFrame) -> DataFrame:
+def feed_details_asof(feed: DataFrame, details: DataFrame, segment_hours: int = 1) -> DataFrame:
     """Each delivery with the details of its flight known at poll time.
 
     An as-of join without pairing rows: deliveries and fetches of a flight are
     merged into one stream ordered by time (fetches first at equal times), and
     each delivery carries forward the last fetch seen. Among fetches sharing a
     time, the one smallest in column order comes last, so it is the one kept.
+
+    The stream is cut into segments of `segment_hours` per flight. Inside a
+    segment a window carries fetches forward; each segment's last fetch is then
+    carried across the flight's segments by a window over one summary row per
+    segment. No task holds all rows of one flight.
     """
     seq = first_delivery(feed.select("feed_seq", "received_at", "id", "polled_at"))
-    fetch = F.struct(
-        F.col("fetched_at"), *[F.col(c) for c in ("aircraft_model", "airline_name")]
-    )
+    fetch = F.struct(F.col("fetched_at"), *[F.col(c) for c in ("aircraft_model", "airline_name")])
     deliveries = seq.select(
         "id",
         F.col("polled_at").alias("t"),
@@ -313,22 +338,30 @@ def feed_details_asof(feed: DataFrame, details: DataFrame) -> DataFrame:
         fetch.alias("fetch"),
         *[F.col(c).alias(f"_k{i}") for i, c in enumerate(_DETAIL_COLUMNS)],
     )
+    merged = deliveries.unionByName(fetches).withColumn(
+        "seg", F.floor(F.unix_micros("t") / F.lit(segment_hours * _MICROS_PER_HOUR))
+    )
     # Within equal fetch times, sort descending with NULLs first: the reverse of
     # "smallest in column order, NULLs last", so that candidate comes last.
     tie = [F.col(f"_k{i}").desc_nulls_first() for i in range(len(_DETAIL_COLUMNS))]
-    w = (
-        Window.partitionBy("id")
-        .orderBy(F.col("t").asc(), F.col("kind").asc(), *tie)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy("id", "seg").orderBy(F.col("t").asc(), F.col("kind").asc(), *tie)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = merged.withColumn("known", F.last("fetch", ignorenulls=True).over(upto)).withColumn(
+        "seg_last", F.last("fetch", ignorenulls=True).over(whole)
     )
-    merged = deliveries.unionByName(fetches).withColumn("known", F.last("fetch", ignorenulls=True).over(w))
-    return merged.where(F.col("kind") == 1).select(
+    per_seg = carried.groupBy("id", "seg").agg(F.first("seg_last", ignorenulls=True).alias("seg_last"))
+    before = Window.partitionBy("id").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = per_seg.select("id", "seg", F.last("seg_last", ignorenulls=True).over(before).alias("incoming"))
+    out = carried.where(F.col("kind") == 1).join(incoming, ["id", "seg"], "left")
+    known = F.coalesce(F.col("known"), F.col("incoming"))
+    return out.select(
         "feed_seq",
         "id",
         "polled_at",
-        F.col("known.fetched_at").alias("fetched_at"),
-        F.col("known.aircraft_model").alias("aircraft_model"),
-        F.col("known.airline_name").alias("airline_name"),
+        known["fetched_at"].alias("fetched_at"),
+        known["aircraft_model"].alias("aircraft_model"),
+        known["airline_name"].alias("airline_name"),
     )
 
 
