@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.config import DISTANCE, RAW_COLUMNS, SENTINEL, SENTINEL_CHECKED_COLUMNS
@@ -144,15 +144,49 @@ def rejection_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def first_n(accepted: DataFrame, n: int | None) -> DataFrame:
+def first_n(accepted: DataFrame, n: int | None, small_cap: int = 100_000) -> DataFrame:
     """The first `n` accepted rows in feed order; NULL, zero or negative `n` keeps all.
 
     Copies of one feed row take a position each; they are identical in every
-    output column, so the cut is deterministic.
+    output column, so the cut is deterministic. Caps up to `small_cap` use
+    Spark's ordered limit (each task keeps at most `n` rows). Larger caps find
+    the cut-off `feed_seq` with distributed prefix sums instead, so no task or
+    driver ever holds `n` rows.
     """
     if n is None or n <= 0:
         return accepted
-    return top_rows(accepted, [asc("feed_seq"), *[asc(c) for c in accepted.columns if c != "feed_seq"]], k=n)
+    if n <= small_cap:
+        return top_rows(accepted, [asc("feed_seq"), *[asc(c) for c in accepted.columns if c != "feed_seq"]], k=n)
+    cut = _cutoff(accepted, n)
+    if cut is None:
+        return accepted
+    seq, take = cut
+    before = accepted.where(F.col("feed_seq") < F.lit(seq))
+    at = accepted.where(F.col("feed_seq") == F.lit(seq))
+    at = top_rows(at, [asc(c) for c in at.columns], k=take)
+    return before.unionByName(at)
+
+
+def _cutoff(accepted: DataFrame, n: int):
+    """(feed_seq, rows to take at it) for the n-th accepted row, or None if fewer rows.
+
+    Rows per feed_seq are range-partitioned by feed_seq and checkpointed; the
+    per-partition totals (one row per partition) locate the partition holding
+    the n-th row, and a running sum inside that partition alone finds the key.
+    """
+    per_seq = accepted.groupBy("feed_seq").agg(F.count(F.lit(1)).alias("c"))
+    ranged = per_seq.repartitionByRange("feed_seq").withColumn("pid", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("pid").agg(F.sum("c").alias("t")).orderBy("pid").collect()
+    seen = 0
+    for row in totals:
+        if seen + row["t"] >= n:
+            need = n - seen
+            w = Window.partitionBy("pid").orderBy("feed_seq")
+            part = ranged.where(F.col("pid") == F.lit(row["pid"])).withColumn("run", F.sum("c").over(w))
+            hit = part.where(F.col("run") >= F.lit(need)).orderBy("feed_seq").first()
+            return hit["feed_seq"], int(need - (hit["run"] - hit["c"]))
+        seen += row["t"]
+    return None
 
 
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
