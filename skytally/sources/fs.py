@@ -23,3 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def delete_tree(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.delete(p, True))
+
+
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the directories matching a glob pattern (empty if none)."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [str(st.getPath().toString()) for st in found if st.isDirectory()]

@@ -226,11 +226,17 @@ class SnapshotTable:
         return self.read(spark).where((F.col("date") == F.lit(d)) & (F.col("hour") == F.lit(int(h))))
 
     def snapshots(self, spark: SparkSession) -> list[tuple[Date, int]]:
-        """Stored snapshot keys, ascending, from the file listing alone (no data read)."""
-        files = self.read(spark).inputFiles()
+        """Stored snapshot keys, ascending, from the snapshot folders alone.
+
+        Only `date=*/hour=*` directories are listed, so the cost grows with the
+        number of snapshots, not with the number of files or rows. Raises when
+        the table does not exist.
+        """
+        if not fs.exists(spark, self.path):
+            raise FileNotFoundError(self.path)
         keys = set()
-        for f in files:
-            m = _PARTITION_RE.search(f)
+        for d in fs.glob_dirs(spark, f"{self.path.rstrip('/')}/date=*/hour=*"):
+            m = _PARTITION_RE.search(d)
             if m:
                 keys.add((Date.fromisoformat(m.group(1)), int(m.group(2))))
         return sorted(keys)
