@@ -423,3 +423,11 @@ def airline_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports grouped into learned regions by location, with each region's traffic."""
     return regions.airport_location_clusters(_airports(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def rejections_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows per airline code and extract status (accepted or rejection reason)."""
+    return ex.rejections_by_airline(ex.classify(*_inputs(spark, tables_dir)))
+
+
+airline_distance_summary = _zone_report(zr.airline_distance_summary)

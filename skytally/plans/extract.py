@@ -273,3 +273,16 @@ FROM nk, reg, (VALUES ('airline_with_most_flights', 1, false),
                       ('aircraft_manufacturer_with_most_active_flights', 1, false)) AS v(indicator, one, per_continent),
      LATERAL (SELECT v.indicator, CASE WHEN v.per_continent THEN reg.n ELSE v.one END AS rows) AS i
 """
+
+
+def rejections_by_airline(classified: DataFrame) -> DataFrame:
+    """Feed rows per airline code (as delivered) and status: 'accepted' or the
+    first rejection reason, to find airlines whose data breaks the lookups."""
+    status = F.coalesce(F.col("reason"), F.lit("accepted"))
+    return classified.groupBy("airline_icao", status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+REJECTIONS_BY_AIRLINE_SQL = CLASSIFIED_SQL + """
+SELECT airline_icao, coalesce(reason, 'accepted') AS status, count(*)::BIGINT AS rows
+FROM c GROUP BY 1, 2
+"""

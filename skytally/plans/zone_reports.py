@@ -684,3 +684,26 @@ FROM rf
 CSV_LOSSLESS_ROUND_TRIP_SQL = """
 SELECT * FROM raw_flight
 """
+
+
+def airline_distance_summary(raw: DataFrame) -> DataFrame:
+    """Per airline code over the whole raw zone: distinct flights, rows, rows
+    with a usable distance, total, mean and longest route distance in km."""
+    t = raw_zone.typed(raw).where(F.col("airline_icao").isNotNull())
+    d = F.col(DISTANCE)
+    return t.groupBy("airline_icao").agg(
+        F.count_distinct("id").alias("flights"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(d).alias("measured_rows"),
+        F.sum(d).alias("total_km"),
+        F.avg(d).alias("average_km"),
+        F.max(d).alias("longest_km"),
+    )
+
+
+AIRLINE_DISTANCE_SUMMARY_SQL = RAW_NULLED_SQL + """
+SELECT airline_icao, count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS rows,
+       count(dist)::BIGINT AS measured_rows, sum(dist) AS total_km, avg(dist) AS average_km,
+       max(dist) AS longest_km
+FROM rf WHERE airline_icao IS NOT NULL GROUP BY airline_icao
+"""

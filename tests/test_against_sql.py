@@ -95,6 +95,8 @@ CASES = {
     "manufacturer_from_model": (jobs.manufacturer_from_model, fr.MANUFACTURER_FROM_MODEL_SQL),
     "details_refetch_changes": (jobs.details_refetch_changes, fr.DETAILS_REFETCH_CHANGES_SQL),
     "feed_details_asof": (jobs.feed_details_asof, fr.FEED_DETAILS_ASOF_SQL),
+    "rejections_by_airline": (jobs.rejections_by_airline, ex.REJECTIONS_BY_AIRLINE_SQL),
+    "airline_distance_summary": (jobs.airline_distance_summary, zr.AIRLINE_DISTANCE_SUMMARY_SQL),
 }
 
 
