@@ -285,11 +285,16 @@ def rolling_24h_airline_activity(raw: DataFrame, window_hours: int = 24) -> Data
         pairs = F.broadcast(pairs)
     spread = seen.withColumnRenamed("snap_h", "src_h").join(pairs, "src_h")
     present = seen.select("snap_h", "airline_icao").distinct()
-    agg = spread.groupBy("snap_h", "airline_icao").agg(
-        F.count_distinct("id").alias("flights_24h"),
-        F.count_distinct("src_h").alias("snapshots_24h"),
-    )
-    return agg.join(present, ["snap_h", "airline_icao"], "left_semi").select(
+    flights = spread.groupBy("snap_h", "airline_icao").agg(F.count_distinct("id").alias("flights_24h"))
+    # Snapshots holding the code come from the small presence table, so the
+    # fanned-out flight rows carry only one distinct count.
+    snapshots = (
+        present.withColumnRenamed("snap_h", "src_h")
+        .join(pairs, "src_h")
+        .groupBy("snap_h", "airline_icao")
+        .agg(F.count(F.lit(1)).alias("snapshots_24h"))
+    )
+    return present.join(flights, ["snap_h", "airline_icao"]).join(snapshots, ["snap_h", "airline_icao"]).select(
         F.date_from_unix_date(F.floor(F.col("snap_h") / 24).cast("int")).alias("date"),
         F.pmod(F.col("snap_h"), F.lit(24)).cast("int").alias("hour"),
         "airline_icao",
