@@ -95,7 +95,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-5,
     max_rounds: int = 2000,
-    rounds_per_check: int = 15,
+    rounds_per_check: int = 20,
 ) -> DataFrame:
     """Stationary PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -137,11 +137,27 @@ def pagerank(
         return (
             joined.groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("w") * x_src).alias("inflow"))
-            .repartition(parts, "node")
         )
 
     inflow = next_inflow(None).checkpoint()
     done = 1
+    # Each round is one small shuffle; adaptive re-planning after every stage
+    # of a long chain of rounds costs more than it saves, so it is paused for
+    # the loop and restored afterwards.
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        inflow, done = _pagerank_rounds(inflow, next_inflow, done, max_rounds, rounds_per_check, damping, n_nodes, tol)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+    scores = nodes.select("node").join(inflow, "node", "left").select(
+        "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+    ).checkpoint()
+    total = scores.agg(F.sum("x")).first()[0]
+    return scores.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
+
+
+def _pagerank_rounds(inflow, next_inflow, done, max_rounds, rounds_per_check, damping, n_nodes, tol):
     while done < max_rounds:
         y = inflow
         for _ in range(rounds_per_check):
@@ -157,11 +173,7 @@ def pagerank(
         inflow = step.select("node", "inflow")
         if change is not None and change < tol:
             break
-    scores = nodes.select("node").join(inflow, "node", "left").select(
-        "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
-    ).checkpoint()
-    total = scores.agg(F.sum("x")).first()[0]
-    return scores.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
+    return inflow, done
 
 
 def airport_pagerank(raw: DataFrame) -> DataFrame:
