@@ -1,6 +1,6 @@
 """Relational building blocks composed from DataFrame operations."""
 
-from skytally.operators.ranking import Order, asc, desc, dense_rank_by, top_rows
+from skytally.operators.ranking import Order, asc, desc, top_rows
 from skytally.operators.dedup import latest_per_key
 from skytally.operators.broadcast import broadcast_if_small, fits_broadcast
 
@@ -8,7 +8,6 @@ __all__ = [
     "Order",
     "asc",
     "broadcast_if_small",
-    "dense_rank_by",
     "fits_broadcast",
     "desc",
     "latest_per_key",

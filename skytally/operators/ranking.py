@@ -61,9 +61,3 @@ def top_rows(
     if rank_column:
         return out.withColumnRenamed(rn, rank_column)
     return out.drop(rn)
-
-
-def dense_rank_by(df: DataFrame, measure: str, by: Sequence[str], name: str = "rank") -> DataFrame:
-    """Competition rank within each group: 1 plus the rows with a greater measure."""
-    w = Window.partitionBy(*by).orderBy(F.col(measure).desc())
-    return df.withColumn(name, F.rank().over(w))

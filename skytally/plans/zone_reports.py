@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.config import DISTANCE, RAW_COLUMNS, SENTINEL
-from skytally.functions import is_decimal_text, manufacturer_from_model, snapshot_time
+from skytally.functions import is_decimal_text, manufacturer_from_model
 from skytally.operators import asc, desc, fits_broadcast, top_rows
 from skytally.plans import raw_zone
 from skytally.plans.indicators import regional
@@ -389,11 +389,6 @@ def snapshot_volume_sql(view: str) -> str:
     """
 
 
-def snapshot_time_of(df: DataFrame) -> DataFrame:
-    """Adds `snapshot_time`: the snapshot's instant (date at hour, UTC)."""
-    return df.withColumn("snapshot_time", snapshot_time(F.col("date"), F.col("hour")))
-
-
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 # `RAW_NULLED_SQL` is the whole raw zone with sentinels as NULL, named `rf`.
 RAW_NULLED_SQL = """

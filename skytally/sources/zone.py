@@ -119,7 +119,7 @@ class SnapshotTable:
         return w.format(self.fmt)
 
     def write(self, df: DataFrame, one_file_per_snapshot: bool = False,
-              cluster_by: tuple[str, ...] | None = None) -> None:
+              cluster_by: tuple[str, ...] | None = None, replace: str = "snapshots") -> None:
         """Writes `df` (data columns plus date and hour), replacing only its snapshots.
 
         Columns are selected by name. With `one_file_per_snapshot`, each snapshot
@@ -128,7 +128,12 @@ class SnapshotTable:
         small snapshots share a task and a large snapshot is split over several,
         so the file count stays near the task count plus the snapshot count
         instead of their product. Otherwise `df` keeps its own partitioning.
+
+        `replace="table"` replaces the whole table instead, as a plain
+        overwrite does, dropping every snapshot `df` does not carry.
         """
+        if replace not in ("snapshots", "table"):
+            raise ValueError("replace must be 'snapshots' or 'table'")
         out = df.select(
             *self._stored_columns(df),
             F.col("date").cast("date").alias("date"),
@@ -138,10 +143,11 @@ class SnapshotTable:
             out = out.repartition("date", "hour")
         elif cluster_by is not None:
             out = out.repartitionByRange("date", "hour", *cluster_by)
+        mode = "dynamic" if replace == "snapshots" else "static"
         (
             self._writer(out)
             .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", mode)
             .partitionBy("date", "hour")
             .save(self.path)
         )

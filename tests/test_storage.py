@@ -86,3 +86,11 @@ def test_retention_marks_and_purges(spark, scratch):
     retention.purge(spark, [zone], delete=True)
     assert zone.snapshots(spark) == [(d, 0) for d in days[3:]]
     assert zone.read(spark).count() == 6
+
+
+def test_whole_table_overwrite_drops_other_snapshots(spark, scratch):
+    table = SnapshotTable(f"{scratch}/w", SCHEMA)
+    table.write(_df(spark, _rows(["a"], (D1, 8)) + _rows(["b"], (D2, 10))))
+    table.write(_df(spark, _rows(["c"], (D2, 10))), replace="table")
+    assert table.snapshots(spark) == [(D2, 10)]
+    assert [r.v for r in table.read(spark).collect()] == ["c"]
