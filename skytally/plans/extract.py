@@ -189,7 +189,7 @@ def _cutoff(accepted: DataFrame, n: int):
     return None
 
 
-# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# Expected results as SQL (DuckDB dialect) over the tables registered under their names.
 # `CLASSIFIED_SQL` gives every feed row its details, airports and `reason`.
 CLASSIFIED_SQL = """
 WITH d AS (

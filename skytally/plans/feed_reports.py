@@ -369,7 +369,7 @@ def fetch_type() -> str:
     return "struct<fetched_at:timestamp,aircraft_model:string,airline_name:string>"
 
 
-# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# Expected results as SQL (DuckDB dialect) over the tables registered under their names.
 _FEED_KEY_SQL = """
   DATE '1970-01-01' + CAST(epoch_us(polled_at) // 86400000000 AS INTEGER) AS date,
   CAST((epoch_us(polled_at) // 3600000000) % 24 AS INTEGER) AS hour

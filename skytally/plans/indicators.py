@@ -72,8 +72,8 @@ _LONGEST_COLUMNS = (
 def longest_flight(df: DataFrame, by: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """The row with the greatest distance, NULLs last, ties on the other columns.
 
-    With `as_text` the stored text is compared by code point, as the original
-    job did, so '999.5' beats '15000.25'; the distance is then returned as text.
+    With `as_text` the stored text is compared by code point, so '999.5'
+    beats '15000.25'; the distance is then returned as text.
     """
     dist = F.col(DISTANCE) if as_text else to_distance(F.col(DISTANCE))
     rows = df.select(*by, *_LONGEST_COLUMNS, dist.alias(DISTANCE))
@@ -137,7 +137,7 @@ INDICATORS: dict[str, Indicator] = {
 }
 
 
-# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# Expected results as SQL (DuckDB dialect) over the tables registered under their names.
 # `NEWEST_RAW_SQL` is the newest raw snapshot with sentinels as NULL.
 NULLED_COLUMNS_SQL = """
   SELECT nullif(id, 'N/A') AS id,

@@ -227,7 +227,7 @@ def hub_hop_distance(raw: DataFrame) -> DataFrame:
     return hops.select(F.col("node").alias("airport_iata"), F.col("hops").cast("int").alias("hops"))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# Expected results as SQL (DuckDB dialect) over the tables registered under their names.
 ROUTE_NETWORK_COMPONENTS_SQL = """
 WITH RECURSIVE rf AS (
   SELECT nullif(origin_airport_iata, 'N/A') AS o, nullif(destination_airport_iata, 'N/A') AS d

@@ -142,7 +142,7 @@ def newest_stored(spark: SparkSession, store: IndicatorStore, name: str) -> Data
     return table.read_snapshot(spark, key).select(*table.columns)
 
 
-# Reference SQL (DuckDB dialect) over the tables registered under their names:
+# Expected results as SQL (DuckDB dialect) over the tables registered under their names:
 # rows each indicator holds per snapshot of the whole raw zone (`rf`).
 _INDICATOR_ROWS_SQL = """
 WITH rf AS (

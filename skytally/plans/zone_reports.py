@@ -389,7 +389,7 @@ def snapshot_volume_sql(view: str) -> str:
     """
 
 
-# Reference SQL (DuckDB dialect) over the tables registered under their names.
+# Expected results as SQL (DuckDB dialect) over the tables registered under their names.
 # `RAW_NULLED_SQL` is the whole raw zone with sentinels as NULL, named `rf`.
 RAW_NULLED_SQL = """
 WITH rf AS (

@@ -6,9 +6,9 @@ history survives; a snapshot that must become empty is replaced through its
 own folder, which leaves it empty rather than stale. Reads use an explicit
 schema and recover `date` and `hour` from the folder names.
 
-Two CSV dialects are offered. `LEGACY_CSV` is the plain pipe-separated dialect
-of the original job: it trims spaces, reads empty text as NULL and splits
-values holding a line break. `LOSSLESS_CSV` keeps every value: empty text is
+Two CSV dialects are offered. `LEGACY_CSV` is the plain pipe-separated
+dialect with Spark's defaults: it trims spaces, reads empty text as NULL and
+splits values holding a line break. `LOSSLESS_CSV` keeps every value: empty text is
 quoted, NULL is written as `\\N` (so that literal text is reserved), spaces are
 kept and multi-line values are read whole, at the price that a file can no
 longer be split between tasks. Parquet is offered for typed tables.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the same tables.
+"""Every job with expected-result SQL returns the same rows as DuckDB on the same tables.
 
 Runs on the smallest scale and on the odd copy of the tables (NULLs, repeated
 rows and repeated keys).
@@ -111,7 +111,7 @@ def _dirs():
 
 @pytest.mark.parametrize("tables_dir", _dirs(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, tables_dir):
+def test_job_matches_duckdb_sql(spark, name, tables_dir):
     job, sql = CASES[name]
     df = job(spark, tables_dir)
     expected, columns = duckdb_rows(tables_dir, sql)
