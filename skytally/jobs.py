@@ -383,7 +383,7 @@ def csv_lossless_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_retention_purge(
     spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = True
 ) -> DataFrame:
-    """Lists every snapshot of the raw zone with its rows and retention verdict,
+    """Lists every snapshot of the raw zone with its rows and retention status,
     then (with `delete`) removes the expired snapshots from a zone this run
     stored, together with the matching indicator snapshots."""
     raw = _raw(spark, tables_dir)
