@@ -143,13 +143,14 @@ def _stored_zone(spark: SparkSession, zone: SnapshotTable) -> DataFrame:
     return stored.withColumn(DISTANCE, to_distance(F.col(DISTANCE)))
 
 
-def extract_flight_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extracts the whole feed into a fresh raw zone and returns the stored rows.
+def extract_flight_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Extracts the whole feed into the raw zone under `root` (by default a fresh
+    folder) and returns the stored rows.
 
     Rejected rows go to a quarantine table beside the zone, with their reason.
     """
     feed, details, airports = _inputs(spark, tables_dir)
-    root = new_workspace(spark, "extract")
+    root = root or new_workspace(spark, "extract")
     zone = raw_zone_table(f"{root}/raw/flight")
     run_extract(spark, feed, details, airports, zone, f"{root}/quarantine/flight")
     return _stored_zone(spark, zone)
@@ -189,13 +190,15 @@ def first_n_accepted(spark: SparkSession, tables_dir: str, n: int | None = DEFAU
     return ex.first_n(ex.extract(*_inputs(spark, tables_dir)).accepted, n)
 
 
-def etl_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract into an empty zone, store the newest snapshot's indicators, read back.
+def etl_end_to_end(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Extract into the raw zone, store the newest snapshot's indicators, read back.
 
     One snapshot key, the newest the extract wrote, is passed to every stage.
+    `root` defaults to a fresh folder; running again into the same `root`
+    replaces the same snapshots, so the stored tables end unchanged.
     """
     feed, details, airports = _inputs(spark, tables_dir)
-    root = new_workspace(spark, "etl")
+    root = root or new_workspace(spark, "etl")
     zone = raw_zone_table(f"{root}/raw/flight")
     keys = run_extract(spark, feed, details, airports, zone, f"{root}/quarantine/flight")
     store = IndicatorStore(f"{root}/transformed")

@@ -94,3 +94,16 @@ def test_whole_table_overwrite_drops_other_snapshots(spark, scratch):
     table.write(_df(spark, _rows(["c"], (D2, 10))), replace="table")
     assert table.snapshots(spark) == [(D2, 10)]
     assert [r.v for r in table.read(spark).collect()] == ["c"]
+
+
+def test_etl_rerun_into_the_same_folder_leaves_the_same_tables(spark, small_dir, scratch):
+    from skytally import jobs
+
+    root = f"{scratch}/etl"
+    first = sorted(map(tuple, jobs.etl_end_to_end(spark, small_dir, root).collect()))
+    zone = jobs.raw_zone_table(f"{root}/raw/flight")
+    before = sorted(map(tuple, zone.read(spark).collect()), key=str)
+    second = sorted(map(tuple, jobs.etl_end_to_end(spark, small_dir, root).collect()))
+    after = sorted(map(tuple, zone.read(spark).collect()), key=str)
+    assert first == second
+    assert before == after
