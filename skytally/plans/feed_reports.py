@@ -173,17 +173,15 @@ def approx_distinct_flights_per_snapshot(feed: DataFrame, lg_k: int = 16) -> Dat
 
 
 def approx_top_routes(feed: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` most delivered directed routes, counting each `feed_seq` once.
+    """The `k` most delivered directed routes, counting each `feed_seq` once
+    (its earliest delivery).
 
     Counts come from one aggregation with map-side combining (spilling, so
     memory stays bounded); they are exact, which is within any error bound.
     """
+    once = first_delivery(feed.select("feed_seq", "received_at", _ORIGIN, _DEST))
     valid = _usable_code(F.col(_ORIGIN)) & _usable_code(F.col(_DEST))
-    per_route = (
-        feed.where(valid)
-        .groupBy(_ORIGIN, _DEST)
-        .agg(F.count_distinct("feed_seq").alias("approx_rows"))
-    )
+    per_route = once.where(valid).groupBy(_ORIGIN, _DEST).agg(F.count(F.lit(1)).alias("approx_rows"))
     return top_rows(per_route, [desc("approx_rows"), asc(_ORIGIN), asc(_DEST)], k=k)
 
 
@@ -512,8 +510,13 @@ SELECT feed_seq, id, polled_at, fetched_at, aircraft_model, airline_name FROM m
 """
 
 APPROX_TOP_ROUTES_SQL = """
-SELECT origin_airport_iata, destination_airport_iata, count(DISTINCT feed_seq)::BIGINT AS approx_rows
-FROM flight_feed
+WITH once AS (
+  SELECT * FROM flight_feed
+  QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY received_at,
+          origin_airport_iata ASC NULLS LAST, destination_airport_iata ASC NULLS LAST) = 1
+)
+SELECT origin_airport_iata, destination_airport_iata, count(*)::BIGINT AS approx_rows
+FROM once
 WHERE origin_airport_iata NOT IN ('', 'N/A') AND destination_airport_iata NOT IN ('', 'N/A')
 GROUP BY 1, 2
 ORDER BY approx_rows DESC, origin_airport_iata, destination_airport_iata
