@@ -7,6 +7,8 @@ order here changes the files but never mislabels a value.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 # Missing-value text used by the flight source. Exact and case-sensitive.
 SENTINEL = "N/A"
 
@@ -33,6 +35,20 @@ RAW_COLUMNS = (
 
 DISTANCE = "distance_origine_destination_airports_km"
 
+
+@dataclass(frozen=True)
+class TableSpec:
+    """One extracted table: its name, stored columns in order, and its folder
+    under the raw zone root."""
+
+    name: str
+    columns: tuple[str, ...]
+    folder: str
+
+
+# Tables the extract stores; each name maps to a builder in `skytally.jobs`.
+EXTRACT_TABLES = (TableSpec("flight", RAW_COLUMNS, "raw/flight"),)
+
 # Columns whose exact sentinel value drops a flight during extraction.
 SENTINEL_CHECKED_COLUMNS = (
     "id",

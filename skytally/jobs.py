@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.config import DEFAULT_FIRST_N, DISTANCE, RAW_COLUMNS, RETENTION_DAYS
+from skytally.config import DEFAULT_FIRST_N, DISTANCE, EXTRACT_TABLES, RAW_COLUMNS, RETENTION_DAYS
 from skytally.functions import to_distance
 from skytally.plans import audit, forecast, regions, retention, views
 from skytally.plans import extract as ex
@@ -30,7 +30,7 @@ from skytally.plans.pipeline import (
     readback,
 )
 from skytally.schemas import INDICATOR_SCHEMAS, RAW_FLIGHT_DATA, TYPED_FLIGHT_DATA
-from skytally.sources import SnapshotTable, new_workspace, read_table
+from skytally.sources import LOSSLESS_CSV, CsvDialect, SnapshotTable, new_workspace, read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,9 +45,10 @@ def _inputs(spark: SparkSession, tables_dir: str):
     )
 
 
-def raw_zone_table(path: str) -> SnapshotTable:
-    """The raw `flight` zone at `path`: text columns, lossless pipe-separated CSV."""
-    return SnapshotTable(path, RAW_FLIGHT_DATA, "csv")
+def raw_zone_table(path: str, dialect: CsvDialect = LOSSLESS_CSV) -> SnapshotTable:
+    """The raw `flight` zone at `path`: text columns, pipe-separated CSV in
+    `dialect` (lossless by default; `LEGACY_CSV` for the plain dialect)."""
+    return SnapshotTable(path, RAW_FLIGHT_DATA, "csv", dialect)
 
 
 # ---------------------------------------------------------------- indicators
@@ -175,6 +176,23 @@ def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_
     return zone.snapshots(spark)
 
 
+def extract_tables(
+    spark: SparkSession, tables_dir: str, root: str, dialect: CsvDialect = LOSSLESS_CSV
+) -> dict[str, list]:
+    """Runs the extract for every configured table spec into `root`; returns
+    the snapshot keys stored per table."""
+    builders = {"flight": _extract_flight}
+    return {
+        spec.name: builders[spec.name](spark, tables_dir, f"{root}/{spec.folder}", f"{root}/quarantine/{spec.name}", dialect)
+        for spec in EXTRACT_TABLES
+    }
+
+
+def _extract_flight(spark, tables_dir, zone_path, quarantine_path, dialect):
+    feed, details, airports = _inputs(spark, tables_dir)
+    return run_extract(spark, feed, details, airports, raw_zone_table(zone_path, dialect), quarantine_path)
+
+
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row the extract does not store, with the first reason it fails."""
     return ex.extract(*_inputs(spark, tables_dir)).rejected.select("feed_seq", "id", "reason")

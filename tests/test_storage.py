@@ -107,3 +107,14 @@ def test_etl_rerun_into_the_same_folder_leaves_the_same_tables(spark, small_dir,
     after = sorted(map(tuple, zone.read(spark).collect()), key=str)
     assert first == second
     assert before == after
+
+
+def test_extract_tables_in_the_legacy_dialect(spark, small_dir, scratch):
+    from skytally import jobs
+    from skytally.sources import LEGACY_CSV
+
+    keys = jobs.extract_tables(spark, small_dir, f"{scratch}/legacy-zone", LEGACY_CSV)
+    zone = jobs.raw_zone_table(f"{scratch}/legacy-zone/raw/flight", LEGACY_CSV)
+    assert keys["flight"] == zone.snapshots(spark)
+    lossless = jobs.extract_flight_snapshot(spark, small_dir)
+    assert zone.read(spark).count() == lossless.count()
