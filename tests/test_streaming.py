@@ -78,7 +78,7 @@ def test_feed_ingest_resumes_and_equals_batch_extract(spark, scratch):
 
 def test_details_upsert_keeps_newest_fetch(spark, scratch):
     landing = f"{scratch}/details"
-    job = DetailsUpsert(spark, landing, scratch, buckets=4)
+    job = DetailsUpsert(spark, landing, scratch, compact_every=1)
     newer = [("f1", t(2, 0), "Model B", "Air", None, None, None, None), ("f2", t(1, 0), "M", "N/A", None, None, None, None)]
     older = [("f1", t(1, 0), "Model A", "Air", None, None, None, None), ("f2", t(1, 0), "L", "N/A", None, None, None, None)]
     spark.createDataFrame(newer, FLIGHT_DETAILS).write.mode("append").parquet(landing)
@@ -127,3 +127,24 @@ def test_indicator_refresh_recomputes_snapshot_of_late_file(spark, scratch):
     want = sorted(tuple(r) for r in airline_with_most_flights(all_rows, by=("date", "hour")).collect())
     assert got == want
     assert dict(((r.date, r.hour), r.flights_number) for r in job.result().collect())[(d, 0)] == 3
+
+
+def test_details_upsert_with_and_without_compaction_agree(spark, scratch):
+    rows = [
+        ("f1", t(1, 3), "M3", "Air", None, None, None, None),
+        ("f1", t(1, 1), "M1", "Air", None, None, None, None),
+        ("f2", t(1, 2), "Z", None, None, None, None, None),
+        ("f2", t(1, 2), "A", None, None, None, None, None),
+        ("f3", t(1, 5), "K", "N/A", None, None, None, None),
+        ("f1", t(1, 2), "M2", "Air", None, None, None, None),
+    ]
+    results = []
+    for every in (1, 2, 100):
+        landing = f"{scratch}/land-{every}"
+        job = DetailsUpsert(spark, landing, f"{scratch}/root-{every}", compact_every=every)
+        for r in rows:
+            spark.createDataFrame([r], FLIGHT_DETAILS).write.mode("append").parquet(landing)
+            job.run_available()
+        results.append(sorted(tuple(x) for x in job.result().collect()))
+    assert results[0] == results[1] == results[2]
+    assert {r[0]: r[2] for r in results[0]} == {"f1": "M3", "f2": "A", "f3": "K"}
