@@ -53,10 +53,12 @@ def airline_traffic_forecast(
     # Snapshots present per hour of day in the window: one row per hour.
     per_hour = window.select("date", "hour").distinct().groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
     sums = counts.groupBy("airline_icao", "hour").agg(F.sum("flights").alias("total"))
+    # per_hour has at most 24 rows (hours of the day): broadcast by construction.
     profile = sums.join(F.broadcast(per_hour), "hour").select(
         "airline_icao", "hour", (F.col("total") / F.col("n")).alias("forecast_flights"), F.col("n").alias("basis_snapshots")
     )
     future = spark.createDataFrame(future_keys(newest, horizon, cadence_hours), "date date, hour int")
+    # future has exactly `horizon` rows: broadcast by construction.
     return profile.join(F.broadcast(future), "hour").select(
         "airline_icao", "date", "hour", "forecast_flights", F.col("basis_snapshots").cast("long")
     )
