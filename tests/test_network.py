@@ -93,3 +93,14 @@ def test_long_chain_needs_many_rounds(spark):
     assert set(comp.values()) == {"N000"}
     hops = {r.node: r.hops for r in net.hop_distance(e, "N000").collect()}
     assert hops["N030"] == 30
+
+
+def test_airport_pagerank_on_real_routes_within_tolerance(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_flight.parquet")
+    got = {r.airport_iata: r.pagerank for r in net.airport_pagerank(raw).collect()}
+    nodes = sorted(r.node for r in net.route_nodes(raw).collect())
+    edges = [(r.src, r.dst) for r in net.route_edges(raw, drop_loops=True).collect()]
+    want = _pagerank_brute(nodes, edges)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-4)
