@@ -39,7 +39,11 @@ class CsvDialect:
 
 _COMMON = {"sep": "|", "header": "true", "encoding": "UTF-8"}
 
-LEGACY_CSV = CsvDialect(write_options=dict(_COMMON), read_options=dict(_COMMON))
+# Reads check each file's header against the explicit schema, so a file with
+# another column order fails instead of binding values to the wrong names.
+_CHECKED = {"enforceSchema": "false"}
+
+LEGACY_CSV = CsvDialect(write_options=dict(_COMMON), read_options={**_COMMON, **_CHECKED})
 
 LOSSLESS_CSV = CsvDialect(
     write_options={
@@ -53,6 +57,7 @@ LOSSLESS_CSV = CsvDialect(
     },
     read_options={
         **_COMMON,
+        **_CHECKED,
         "quote": '"',
         "escape": '"',
         "nullValue": "\\N",

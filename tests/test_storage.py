@@ -118,3 +118,11 @@ def test_extract_tables_in_the_legacy_dialect(spark, small_dir, scratch):
     assert keys["flight"] == zone.snapshots(spark)
     lossless = jobs.extract_flight_snapshot(spark, small_dir)
     assert zone.read(spark).count() == lossless.count()
+
+
+def test_header_in_another_order_is_refused(spark, scratch):
+    table = SnapshotTable(f"{scratch}/order", SCHEMA)
+    table.write(_df(spark, _rows(["a"], (D1, 8))))
+    swapped = SnapshotTable(table.path, T.StructType(list(reversed(SCHEMA.fields))))
+    with pytest.raises(Exception):
+        swapped.read(spark).collect()
