@@ -157,16 +157,28 @@ def extract_flight_snapshot(spark: SparkSession, tables_dir: str, root: str | No
     return _stored_zone(spark, zone)
 
 
-def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_path: str):
+def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_path: str,
+                cluster_above: int = 8):
     """One extract run: classify once (cached), store accepted rows by snapshot,
-    store rejected rows with their reason. Returns the snapshot keys written."""
+    store rejected rows with their reason. Returns the snapshot keys written.
+
+    A routine run covers one or a few polls, and its accepted rows are written
+    straight from the join's partitions. A run spanning more than
+    `cluster_above` snapshots (a backfill) is range-clustered by snapshot first,
+    which costs one more shuffle but keeps files near one per task and snapshot
+    boundary instead of one per task for every snapshot.
+    """
     classified = ex.classify(feed, details, airports).persist()
     try:
         parts = ex.split(classified)
-        zone.write(parts.accepted.select(*RAW_COLUMNS, "date", "hour"), cluster_by=("id",))
+        snapshots = parts.accepted.select("date", "hour").distinct().count()
+        cluster = ("id",) if snapshots > cluster_above else None
+        zone.write(parts.accepted.select(*RAW_COLUMNS, "date", "hour"), cluster_by=cluster)
+        rejected = parts.rejected
+        if cluster:
+            rejected = rejected.repartitionByRange("date", "hour", "feed_seq")
         (
-            parts.rejected.repartitionByRange("date", "hour", "feed_seq")
-            .write.mode("overwrite")
+            rejected.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(quarantine_path)
