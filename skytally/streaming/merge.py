@@ -1,9 +1,9 @@
 """Rewriting only the partitions a micro-batch touches.
 
-Structured Streaming's file sink only appends. Tables that must hold one
-current row per key (an upsert) or whole recomputed snapshots are kept as
-Parquet folders partitioned by a key, and each micro-batch rewrites just the
-partitions it touches:
+Structured Streaming's file sink only appends. Tables whose partitions must
+be recomputed when late rows arrive (a snapshot of the raw zone, the counts of
+an event-time window) are kept as Parquet folders partitioned by that key, and
+each micro-batch rewrites just the partitions it touches:
 
 1. read the stored rows of those partitions (a literal filter, so pruned),
 2. combine them with the batch and keep what the table should hold,
