@@ -63,17 +63,31 @@ def materialize_snapshot(
 ) -> DataFrame:
     """Computes every indicator on snapshot `key` of `raw` and stores each one.
 
-    The snapshot is read once (literal filter, so pruned), cached for the five
-    plans and released afterwards. Returns one row per indicator with the key
-    and the number of rows stored under it.
+    The snapshot is read once (literal filter, so pruned) and cached for the
+    five plans; the five results are cached and counted together in one job,
+    then each is written: rows replace the snapshot atomically at commit, an
+    empty result clears it. Returns one row per indicator with the key and the
+    number of rows stored under it.
     """
     snap = raw_zone.prepare(raw_zone.snapshot(raw, key)).persist()
-    rows = []
+    results = {}
     try:
         for name in store.names:
-            n = store.table(name).replace_snapshot(INDICATORS[name](snap), key)
-            rows.append((name, key[0], int(key[1]), int(n)))
+            table = store.table(name)
+            r = INDICATORS[name](snap)
+            results[name] = r.select(*[F.col(c) for c in table.columns]).persist()
+        counted = None
+        for name, r in results.items():
+            c = r.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("indicator"), "n")
+            counted = c if counted is None else counted.unionByName(c)
+        counts = {row["indicator"]: int(row["n"]) for row in counted.collect()}
+        rows = []
+        for name, r in results.items():
+            store.table(name).store_snapshot(r, key, counts[name])
+            rows.append((name, key[0], int(key[1]), counts[name]))
     finally:
+        for r in results.values():
+            r.unpersist()
         snap.unpersist()
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

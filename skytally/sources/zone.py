@@ -209,6 +209,17 @@ class SnapshotTable:
         self.written.add((d, int(h)))
         return n
 
+    def store_snapshot(self, df: DataFrame, key: tuple[Date, int], rows: int) -> None:
+        """Like `replace_snapshot` for a result whose row count is already known."""
+        d, h = key
+        data = df.select(*self._stored_columns(df))
+        if rows == 0:
+            self._writer(data.coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
+        else:
+            keyed = data.select(*self.columns, F.lit(d).alias("date"), F.lit(int(h)).alias("hour"))
+            self.write(keyed, one_file_per_snapshot=True)
+        self.written.add((d, int(h)))
+
     def drop_snapshots(self, spark: SparkSession, keys) -> list[tuple[Date, int]]:
         """Deletes the folders of `keys`; only for a table this run created.
 

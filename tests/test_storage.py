@@ -126,3 +126,21 @@ def test_header_in_another_order_is_refused(spark, scratch):
     swapped = SnapshotTable(table.path, T.StructType(list(reversed(SCHEMA.fields))))
     with pytest.raises(Exception):
         swapped.read(spark).collect()
+
+
+def test_readback_continues_past_an_unreadable_table(spark, small_dir, scratch):
+    from skytally.plans import pipeline, raw_zone
+
+    raw = spark.read.parquet(f"{small_dir}/raw_flight.parquet")
+    store = pipeline.IndicatorStore(f"{scratch}/store")
+    key = raw_zone.newest_key(raw)
+    pipeline.materialize_snapshot(spark, raw, store, key)
+    # Deliberately corrupted for the test: a file whose header names other columns.
+    bad = store.table("longest_flight")
+    spark.createDataFrame([("x",)], "nope string").write.mode("append").option("header", "true").option("sep", "|").csv(
+        bad.snapshot_path(key)
+    )
+    report = {r.indicator: (r.date, r.hour, r.rows) for r in pipeline.readback(spark, store).collect()}
+    assert report["longest_flight"] == (None, None, 0)
+    assert report["airline_with_most_flights"] == (key[0], key[1], 1)
+    assert len(report) == 5
