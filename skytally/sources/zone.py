@@ -88,6 +88,9 @@ class SnapshotTable:
     dialect: CsvDialect = LOSSLESS_CSV
     written: set = field(default_factory=set)
     owned: bool = False
+    # Upper bound on rows per written file. Lossless CSV files cannot be split
+    # between read tasks, so bounded files keep reads parallel at any size.
+    max_records_per_file: int = 2_000_000
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv",
@@ -118,7 +121,7 @@ class SnapshotTable:
         return [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
 
     def _writer(self, df: DataFrame):
-        w = df.write
+        w = df.write.option("maxRecordsPerFile", self.max_records_per_file)
         if self.fmt == "csv":
             return w.format("csv").options(**self.dialect.write_options)
         return w.format(self.fmt)

@@ -144,3 +144,11 @@ def test_readback_continues_past_an_unreadable_table(spark, small_dir, scratch):
     assert report["longest_flight"] == (None, None, 0)
     assert report["airline_with_most_flights"] == (key[0], key[1], 1)
     assert len(report) == 5
+
+
+def test_files_are_bounded_in_rows(spark, scratch):
+    table = SnapshotTable(f"{scratch}/bounded", SCHEMA, max_records_per_file=3)
+    table.write(_df(spark, _rows([str(i) for i in range(10)], (D1, 8))).coalesce(1))
+    files = [f for f in os.listdir(table.snapshot_path((D1, 8)).replace("file:", "")) if f.endswith(".csv")]
+    assert len(files) == 4
+    assert table.read(spark).count() == 10
