@@ -27,7 +27,10 @@ def test_forecast_is_the_seasonal_mean_with_absences_as_zero(spark):
             if k % 2 == 0:
                 rows.append(_row(f"b{k}{h}", "BBB", d, h))
     raw = spark.createDataFrame(rows, RAW_FLIGHT)
-    got = {(r.airline_icao, r.date, r.hour): r.forecast_flights for r in forecast.airline_traffic_forecast(raw, horizon=12, days=7).collect()}
+    got = {
+        (r.airline_icao, r.date, r.hour): r.forecast_flights
+        for r in forecast.airline_traffic_forecast(raw, horizon=12, days=7, model="seasonal").collect()
+    }
     window = days[-7:]
     aaa0 = sum(days.index(d) for d in window) / 7
     aaa2 = sum(days.index(d) + 2 for d in window) / 7
@@ -58,3 +61,22 @@ def test_regions_assign_nearest_centre_and_keep_all_departures(spark):
     expected = p.where(F.col("origin_airport_iata").isin(list(located))).count()
     assert report.agg(F.sum("departures")).first()[0] == expected
     assert report.count() == 6
+
+
+def test_level_forecast_is_the_mean_per_snapshot(spark):
+    d0 = dt.date(2026, 3, 1)
+    rows = [_row(f"a{k}", "AAA", d0, h) for k, h in enumerate([0, 0, 2, 4])] + [_row("b", "BBB", d0, 4)]
+    raw = spark.createDataFrame(rows, RAW_FLIGHT)
+    got = {(r.airline_icao, r.hour): (r.forecast_flights, r.basis_snapshots) for r in forecast.airline_traffic_forecast(raw, horizon=2).collect()}
+    assert got == {("AAA", 6): (4 / 3, 3), ("AAA", 8): (4 / 3, 3), ("BBB", 6): (1 / 3, 3), ("BBB", 8): (1 / 3, 3)}
+
+
+def test_forecast_beats_zero_on_held_out_hours(spark):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = spark.read.parquet(f"{tables_dir}/raw_flight.parquet")
+    level = forecast.backtest(raw, hold_hours=12, model="level")
+    hours = F.unix_date("date").cast("long") * 24 + F.col("hour")
+    newest = raw.agg(F.max(hours)).first()[0]
+    actual = forecast.snapshot_counts(raw.where(hours > newest - 12))
+    zero_mae = actual.agg(F.avg("flights")).first()[0]
+    assert level < zero_mae
