@@ -6,9 +6,10 @@ the batch extract does (same joins to details and airports, same reasons),
 quarantines rejected rows and rewrites the snapshots its accepted rows belong
 to, however late they arrive.
 
-State lives in three Parquet folders under `root`, all partitioned by the
-snapshot key so that a batch only reads the snapshots it touches:
-`seen` (feed_seq per batch id), `quarantine` and the zone itself.
+State lives in three Parquet folders under `root`: `seen` (every feed_seq
+taken, partitioned by feed_seq range and batch id, so a batch reads only the
+ranges it carries, wherever a replay's poll time falls), `quarantine` and the
+zone itself (both partitioned by snapshot).
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from skytally.plans import extract as ex
 from skytally.plans.feed_reports import first_delivery
 from skytally.schemas import FLIGHT_FEED
 from skytally.sources import fs
-from skytally.streaming.merge import _touched_filter, rewrite_partitions
+from skytally.streaming.merge import rewrite_partitions
 
 KEY = ["date", "hour"]
+SEQ_RANGE = 1_000_000
 
 
 class FeedIngest:
@@ -44,25 +46,25 @@ class FeedIngest:
         fresh = first_delivery(batch).withColumn("date", snapshot_date(F.col("polled_at"))).withColumn(
             "hour", snapshot_hour(F.col("polled_at"))
         )
-        fresh = fresh.checkpoint()
-        keys = [tuple(r) for r in fresh.select(*KEY).distinct().collect()]
-        if not keys:
+        fresh = fresh.withColumn("seq_range", F.floor(F.col("feed_seq") / F.lit(SEQ_RANGE))).checkpoint()
+        ranges = [r["seq_range"] for r in fresh.select("seq_range").distinct().collect()]
+        if not ranges:
             return
         if fs.exists(spark, self.seen):
             earlier = (
                 spark.read.parquet(self.seen)
-                .where(_touched_filter(KEY, keys) & (F.col("batch_id") < F.lit(batch_id)))
+                .where(F.col("seq_range").isin(ranges) & (F.col("batch_id") < F.lit(batch_id)))
                 .select("feed_seq")
             )
             fresh = fresh.join(earlier, "feed_seq", "left_anti").checkpoint()
         (
-            fresh.select("feed_seq", *KEY, F.lit(batch_id).alias("batch_id"))
+            fresh.select("feed_seq", "seq_range", F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*KEY, "batch_id")
+            .partitionBy("seq_range", "batch_id")
             .parquet(self.seen)
         )
-        classified = ex.classify(fresh.drop("date", "hour"), self.details, self.airports).checkpoint()
+        classified = ex.classify(fresh.drop("date", "hour", "seq_range"), self.details, self.airports).checkpoint()
         parts = ex.split(classified)
         (
             parts.rejected.withColumn("batch_id", F.lit(batch_id))

@@ -148,3 +148,17 @@ def test_details_upsert_with_and_without_compaction_agree(spark, scratch):
         results.append(sorted(tuple(x) for x in job.result().collect()))
     assert results[0] == results[1] == results[2]
     assert {r[0]: r[2] for r in results[0]} == {"f1": "M3", "f2": "A", "f3": "K"}
+
+
+def test_feed_ingest_takes_a_replay_with_another_poll_time_once(spark, scratch):
+    landing = f"{scratch}/landing-replay"
+    job = FeedIngest(spark, landing, _details(spark), _airports(spark), scratch + "/replay")
+    # Made-up replay: feed_seq 1 delivered again later with a different poll time.
+    first = [(1, t(1, 0, 1), t(1, 0, 2), "f1", "AAA", "P01", "P02")]
+    replay = [(1, t(1, 2, 1), t(1, 3, 0), "f1", "AAA", "P01", "P02")]
+    _feed(spark, first).write.mode("append").parquet(landing)
+    job.run_available()
+    _feed(spark, replay).write.mode("append").parquet(landing)
+    job.run_available()
+    got = [(r.feed_seq, r.hour) for r in job.result().collect()]
+    assert got == [(1, 0)]
