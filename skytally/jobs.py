@@ -19,9 +19,7 @@ from skytally.plans import feed_reports as fr
 from skytally.plans import network as net
 from skytally.plans import raw_zone
 from skytally.plans import zone_reports as zr
-from skytally.plans.indicators import INDICATORS, longest_flight
-from skytally.plans.indicators import aircraft_manufacturer_with_most_active_flights as manufacturer_plan
-from skytally.plans.indicators import average_flight_length_by_continent as average_flight_length_by_continent_plan
+from skytally.plans import indicators as ind
 from skytally.plans.pipeline import (
     IndicatorStore,
     backfill,
@@ -98,7 +96,7 @@ def aircraft_manufacturer_with_most_active_flights(
 def longest_flight_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot: the longest flight when distances compare as text."""
     snap = raw_zone.prepare(raw_zone.newest(_raw(spark, tables_dir)))
-    return longest_flight(snap, as_text=True)
+    return ind.longest_flight(snap, as_text=True)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,14 +243,14 @@ _BY_SNAPSHOT = ("date", "hour")
 
 def longest_flight_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The longest-flight indicator for every stored raw snapshot."""
-    return longest_flight(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+    return ind.longest_flight(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
 
 
 def regional_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-continent regional airline indicator for every raw snapshot,
     stored under each snapshot's date and hour and read back."""
     name = "airline_with_most_active_regional_flights_by_continent"
-    result = INDICATORS[name](raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+    result = ind.INDICATORS[name](raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
     table = SnapshotTable(f"{new_workspace(spark, 'regional-leader-history')}/{name}", INDICATOR_SCHEMAS[name])
     table.write(result, one_file_per_snapshot=True)
     return table.read(spark).select("date", "hour", *table.columns)
@@ -260,12 +258,12 @@ def regional_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regional_length_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The average regional flight length per continent for every raw snapshot."""
-    return average_flight_length_by_continent_plan(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+    return ind.average_flight_length_by_continent(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
 
 
 def manufacturer_leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leading aircraft manufacturer for every raw snapshot."""
-    return manufacturer_plan(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
+    return ind.aircraft_manufacturer_with_most_active_flights(raw_zone.prepare(_raw(spark, tables_dir)), by=_BY_SNAPSHOT)
 
 
 # ---------------------------------------------------------------- raw-zone reports
