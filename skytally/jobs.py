@@ -462,3 +462,11 @@ def rejections_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 airline_distance_summary = _zone_report(zr.airline_distance_summary)
+
+
+def route_rejection_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered routes with rejected feed rows: rows, rejected rows and share, main reason."""
+    return ex.route_rejection_hotspots(ex.classify(*_inputs(spark, tables_dir)))
+
+
+airline_distance_by_snapshot = _zone_report(zr.airline_distance_by_snapshot)

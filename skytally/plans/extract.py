@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.config import DISTANCE, RAW_COLUMNS, SENTINEL, SENTINEL_CHECKED_COLUMNS
+from skytally.config import DISTANCE, RAW_COLUMNS, REJECTION_REASONS, SENTINEL, SENTINEL_CHECKED_COLUMNS
 from skytally.functions import (
     continent_from_timezone,
     haversine_km,
@@ -27,7 +27,7 @@ from skytally.functions import (
     snapshot_date,
     snapshot_hour,
 )
-from skytally.operators import asc, fits_broadcast, latest_per_key, top_rows
+from skytally.operators import asc, desc, fits_broadcast, latest_per_key, top_rows
 
 _DETAIL_COLUMNS = (
     "aircraft_model",
@@ -286,3 +286,56 @@ REJECTIONS_BY_AIRLINE_SQL = CLASSIFIED_SQL + """
 SELECT airline_icao, coalesce(reason, 'accepted') AS status, count(*)::BIGINT AS rows
 FROM c GROUP BY 1, 2
 """
+
+
+def route_rejection_hotspots(classified: DataFrame) -> DataFrame:
+    """Per delivered route (codes as delivered): feed rows, rejected rows, their
+    share, and the most frequent rejection reason (ties to the first in test order)."""
+    route = ["origin_airport_iata", "destination_airport_iata"]
+    order = F.array_position(F.array(*[F.lit(r) for r in REJECTION_REASONS]), F.col("reason"))
+    per_reason = (
+        classified.where(F.col("reason").isNotNull())
+        .groupBy(*route, "reason")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("ord"))
+    )
+    top = top_rows(per_reason, [desc("n"), asc("ord")], by=route).select(*route, F.col("reason").alias("top_reason"))
+    totals = classified.groupBy(*route).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.col("reason")).alias("rejected_rows"),
+    )
+    t, k = totals.where(F.col("rejected_rows") > 0).alias("t"), top.alias("k")
+    # Codes can be NULL; a NULL-safe match keeps such routes with their reason.
+    same_route = F.col("t.origin_airport_iata").eqNullSafe(F.col("k.origin_airport_iata")) & F.col(
+        "t.destination_airport_iata"
+    ).eqNullSafe(F.col("k.destination_airport_iata"))
+    return t.join(k, same_route, "left").select(
+        *[F.col(f"t.{c}") for c in route],
+        "rows",
+        "rejected_rows",
+        (F.col("rejected_rows") / F.col("rows")).alias("rejected_share"),
+        "top_reason",
+    )
+
+
+ROUTE_REJECTION_HOTSPOTS_SQL = CLASSIFIED_SQL + """
+, per_reason AS (
+  SELECT origin_airport_iata, destination_airport_iata, reason, count(*) AS n,
+         CASE reason WHEN 'no_details' THEN 1 WHEN 'sentinel' THEN 2 WHEN 'unknown_airport' THEN 3
+                     WHEN 'missing_coordinates' THEN 4 ELSE 5 END AS ord
+  FROM c WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+), top AS (
+  SELECT * FROM per_reason
+  QUALIFY row_number() OVER (PARTITION BY origin_airport_iata, destination_airport_iata
+                             ORDER BY n DESC, ord) = 1
+), totals AS (
+  SELECT origin_airport_iata, destination_airport_iata, count(*) AS rows, count(reason) AS rejected_rows
+  FROM c GROUP BY 1, 2
+)
+SELECT t.origin_airport_iata, t.destination_airport_iata, t.rows::BIGINT AS rows,
+       t.rejected_rows::BIGINT AS rejected_rows, t.rejected_rows / t.rows AS rejected_share,
+       top.reason AS top_reason
+FROM totals t
+LEFT JOIN top ON top.origin_airport_iata IS NOT DISTINCT FROM t.origin_airport_iata
+             AND top.destination_airport_iata IS NOT DISTINCT FROM t.destination_airport_iata
+WHERE t.rejected_rows > 0
+"""

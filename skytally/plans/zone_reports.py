@@ -707,3 +707,23 @@ SELECT airline_icao, count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS
        max(dist) AS longest_km
 FROM rf WHERE airline_icao IS NOT NULL GROUP BY airline_icao
 """
+
+
+def airline_distance_by_snapshot(raw: DataFrame) -> DataFrame:
+    """Per snapshot and airline code: distinct flights, rows, total and mean
+    route distance of rows with a usable distance, to follow fleet usage."""
+    t = raw_zone.typed(raw).where(F.col("airline_icao").isNotNull())
+    d = F.col(DISTANCE)
+    return t.groupBy("date", "hour", "airline_icao").agg(
+        F.count_distinct("id").alias("flights"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(d).alias("total_km"),
+        F.avg(d).alias("average_km"),
+    )
+
+
+AIRLINE_DISTANCE_BY_SNAPSHOT_SQL = RAW_NULLED_SQL + """
+SELECT date, hour, airline_icao, count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS rows,
+       sum(dist) AS total_km, avg(dist) AS average_km
+FROM rf WHERE airline_icao IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -97,6 +97,8 @@ CASES = {
     "feed_details_asof": (jobs.feed_details_asof, fr.FEED_DETAILS_ASOF_SQL),
     "rejections_by_airline": (jobs.rejections_by_airline, ex.REJECTIONS_BY_AIRLINE_SQL),
     "airline_distance_summary": (jobs.airline_distance_summary, zr.AIRLINE_DISTANCE_SUMMARY_SQL),
+    "airline_distance_by_snapshot": (jobs.airline_distance_by_snapshot, zr.AIRLINE_DISTANCE_BY_SNAPSHOT_SQL),
+    "route_rejection_hotspots": (jobs.route_rejection_hotspots, ex.ROUTE_REJECTION_HOTSPOTS_SQL),
 }
 
 
