@@ -93,9 +93,10 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-5,
+    tol: float = 1e-6,
     max_rounds: int = 2000,
-    rounds_per_check: int = 20,
+    rounds_per_check: int = 8,
+    edges_per_part: int = 200_000,
 ) -> DataFrame:
     """Stationary PageRank with uniform teleport and dangling mass spread evenly.
 
@@ -117,15 +118,13 @@ def pagerank(
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("pagerank"))
     spark = nodes.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = F.lit(1.0 / n_nodes)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    moves = (
-        edges.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .repartition(parts, "src")
-        .checkpoint()
-    )
+    moves = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
+    # One shuffle partition per `edges_per_part` edges: a route map of a few
+    # thousand airports needs one or two, a denser graph gets more.
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(configured, -(-moves.count() // edges_per_part)))
 
     def next_inflow(inflow: DataFrame | None) -> DataFrame:
         if inflow is None:
@@ -146,10 +145,12 @@ def pagerank(
     # the loop and restored afterwards.
     aqe = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
         inflow, done = _pagerank_rounds(inflow, next_inflow, done, max_rounds, rounds_per_check, damping, n_nodes, tol)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", aqe)
+        spark.conf.set("spark.sql.shuffle.partitions", str(configured))
     scores = nodes.select("node").join(inflow, "node", "left").select(
         "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
     ).checkpoint()
