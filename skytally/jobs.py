@@ -470,3 +470,8 @@ def route_rejection_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 airline_distance_by_snapshot = _zone_report(zr.airline_distance_by_snapshot)
+
+
+def airline_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline code: deliveries, late deliveries and their share, longest delay."""
+    return fr.airline_feed_latency(_feed(spark, tables_dir))

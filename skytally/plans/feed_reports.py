@@ -522,3 +522,36 @@ GROUP BY 1, 2
 ORDER BY approx_rows DESC, origin_airport_iata, destination_airport_iata
 LIMIT 10
 """
+
+
+def airline_feed_latency(feed: DataFrame, late_hours: int = 2) -> DataFrame:
+    """Per airline code: deliveries (distinct feed_seq, first delivery each),
+    those landing more than `late_hours` after their poll, their share and the
+    longest delay in seconds."""
+    once = first_delivery(feed.select("feed_seq", "received_at", "polled_at", "airline_icao"))
+    valid = _usable_code(F.col("airline_icao"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("polled_at")) / F.lit(1_000_000)
+    d = once.where(valid).select("airline_icao", delay.alias("delay_s"))
+    return d.groupBy("airline_icao").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(F.col("delay_s") > late_hours * 3600, 1)).alias("late_deliveries"),
+        (F.count(F.when(F.col("delay_s") > late_hours * 3600, 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max("delay_s").alias("max_delay_s"),
+    )
+
+
+AIRLINE_FEED_LATENCY_SQL = """
+WITH once AS (
+  SELECT * FROM flight_feed
+  QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY received_at,
+          polled_at ASC NULLS LAST, airline_icao ASC NULLS LAST) = 1
+), d AS (
+  SELECT airline_icao, (epoch_us(received_at) - epoch_us(polled_at)) / 1000000.0 AS delay_s
+  FROM once WHERE airline_icao IS NOT NULL AND airline_icao NOT IN ('', 'N/A')
+)
+SELECT airline_icao, count(*)::BIGINT AS deliveries,
+       count(*) FILTER (WHERE delay_s > 7200)::BIGINT AS late_deliveries,
+       count(*) FILTER (WHERE delay_s > 7200) / count(*) AS late_share,
+       max(delay_s) AS max_delay_s
+FROM d GROUP BY airline_icao
+"""

@@ -99,6 +99,7 @@ CASES = {
     "airline_distance_summary": (jobs.airline_distance_summary, zr.AIRLINE_DISTANCE_SUMMARY_SQL),
     "airline_distance_by_snapshot": (jobs.airline_distance_by_snapshot, zr.AIRLINE_DISTANCE_BY_SNAPSHOT_SQL),
     "route_rejection_hotspots": (jobs.route_rejection_hotspots, ex.ROUTE_REJECTION_HOTSPOTS_SQL),
+    "airline_feed_latency": (jobs.airline_feed_latency, fr.AIRLINE_FEED_LATENCY_SQL),
 }
 
 
