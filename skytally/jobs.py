@@ -412,20 +412,20 @@ def csv_lossless_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_retention_purge(
-    spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = True
+    spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = True,
+    root: str | None = None,
 ) -> DataFrame:
     """Lists every snapshot of the raw zone with its rows and retention status,
     then (with `delete`) removes the expired snapshots from a zone this run
-    stored, together with the matching indicator snapshots."""
+    stored, together with the same snapshots of the indicator tables (stored
+    for every snapshot by a backfill in the same run)."""
     raw = _raw(spark, tables_dir)
     report = retention.inventory(raw, days=days)
-    root = new_workspace(spark, "retention")
+    root = root or new_workspace(spark, "retention")
     zone = SnapshotTable.create(spark, f"{root}/raw/flight", RAW_FLIGHT_DATA)
     zone.write(raw, cluster_by=("id",))
     store = IndicatorStore.create(spark, f"{root}/transformed")
-    key = raw_zone.newest_key(raw)
-    if key is not None:
-        materialize_snapshot(spark, raw, store, key)
+    backfill(spark, raw, store)
     tables = [zone] + [store.table(n) for n in store.names]
     retention.purge(spark, tables, days=days, delete=delete)
     return report

@@ -152,3 +152,20 @@ def test_files_are_bounded_in_rows(spark, scratch):
     files = [f for f in os.listdir(table.snapshot_path((D1, 8)).replace("file:", "")) if f.endswith(".csv")]
     assert len(files) == 4
     assert table.read(spark).count() == 10
+
+
+def test_retention_job_purges_zone_and_indicator_tables_alike(spark, small_dir, scratch):
+    import datetime as _dt
+
+    from skytally import jobs
+    from skytally.plans.pipeline import IndicatorStore
+
+    root = f"{scratch}/retention"
+    report = {(r.date, r.hour): r.expired for r in jobs.raw_retention_purge(spark, small_dir, root=root).collect()}
+    newest = max(d for d, _ in report)
+    kept = sorted(k for k, expired in report.items() if not expired)
+    assert all(d > newest - _dt.timedelta(days=3) for d, _ in kept)
+    assert jobs.raw_zone_table(f"{root}/raw/flight").snapshots(spark) == kept
+    store = IndicatorStore(f"{root}/transformed")
+    for name in store.names:
+        assert store.table(name).snapshots(spark) == kept
