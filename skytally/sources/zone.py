@@ -219,8 +219,9 @@ class SnapshotTable:
         if rows == 0:
             self._writer(data.coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
         else:
+            # One snapshot only: merging partitions gives its single file without a shuffle.
             keyed = data.select(*self.columns, F.lit(d).alias("date"), F.lit(int(h)).alias("hour"))
-            self.write(keyed, one_file_per_snapshot=True)
+            self.write(keyed.coalesce(1))
         self.written.add((d, int(h)))
 
     def drop_snapshots(self, spark: SparkSession, keys) -> list[tuple[Date, int]]:
