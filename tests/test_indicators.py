@@ -111,3 +111,13 @@ def test_first_n_large_cap_path_equals_ordered_limit(spark):
         large = sorted(map(tuple, first_n(df, n, small_cap=0).collect()))
         assert small == large
         assert len(small) == min(n, len(rows))
+
+
+def test_first_n_without_a_cap_keeps_every_accepted_row(spark, small_dir):
+    from skytally import jobs
+    from skytally.plans import extract as ex
+
+    accepted = ex.extract(*jobs._inputs(spark, small_dir)).accepted.count()
+    for n in (None, 0, -5):
+        assert jobs.first_n_accepted(spark, small_dir, n).count() == accepted
+    assert jobs.first_n_accepted(spark, small_dir, 7).count() == min(7, accepted)
