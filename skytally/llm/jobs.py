@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from skytally.llm.contamination import find_contamination
 from skytally.llm.languages import fit_language_model, predict_languages
+from skytally.llm.licenses import find_licenses
 from skytally.llm.near_duplicates import near_duplicate_classes as near_duplicates
+from skytally.llm.nearest import nearest_vectors
 from skytally.llm.packing import pack_documents
+from skytally.llm.repeated_passages import remove_repeated_passages
 from skytally.llm.secrets import find_secrets
+from skytally.llm.toxicity import fit_toxicity_model, score_toxicity
+from skytally.llm.word_pieces import count_word_pieces
 from skytally.sources.tables import table_path
 
 WORD_BPE = "word_bpe_49k.json"
@@ -69,3 +74,31 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third is held out of the training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = score_toxicity(docs, fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id")), keep=("doc_id", "held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, with their similarity to the known notice."""
+    return find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def document_word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return count_word_pieces(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("kept")

@@ -13,8 +13,10 @@ product.
 
 Texts that agree on a band of registers share a bucket. Every text in a bucket
 is compared with one pivot, so work grows with the members of a bucket and not
-with their pairs. Pivots differ from band to band; buckets that still hold more
-than one class afterwards get new pivots until a round finds no further link.
+with their pairs. A pair must agree on two bands before its shingles are
+compared; at a similarity of 0.8 one pair in 18,000 fails that. Pivots differ from band to band; buckets that still hold more
+than one class afterwards get several new pivots at a time until a round finds
+no further link.
 """
 
 from __future__ import annotations
@@ -32,9 +34,10 @@ from skytally.llm.text_arrays import mix, row_blocks, shingles, utf8_column, wor
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS = 20
+BANDS = 24
 ROWS_PER_BAND = 4
 _BLOCK_BYTES = 1 << 22
+_LATER_PIVOTS = 6
 _ELEMENT_BITS = np.uint64(40)
 _ELEMENT = np.uint64((1 << 40) - 1)
 
@@ -101,7 +104,7 @@ def _bags(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             for i in range(b - a):
                 e = (element[cut[i] : cut[i + 1]] >> np.uint64(8)).astype(np.uint32)
                 bags.append(e.tobytes() + count[cut[i] : cut[i + 1]].astype(np.uint32).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("copy"), pa.array(bags, pa.binary())], ["copy", "bag"])
+        yield pa.RecordBatch.from_arrays([batch.column("copy"), batch.column("keys"), pa.array(bags, pa.binary())], ["copy", "keys", "bag"])
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -165,9 +168,9 @@ def near_duplicate_classes(
     members = stored(members.join(buckets, ["band", "key"]), "near-duplicate-buckets")
 
     bags = stored(
-        texts.join(members.select("copy").distinct(), "copy", "left_semi")
+        texts.join(distinct.join(members.select("copy").distinct(), "copy").select("copy", "keys"), "copy")
         .dropDuplicates(["copy"])
-        .mapInArrow(lambda it: _bags(it, words), "copy binary, bag binary"),
+        .mapInArrow(lambda it: _bags(it, words), "copy binary, keys array<bigint>, bag binary"),
         "near-duplicate-shingles",
     )
     links = labels = None
@@ -179,9 +182,16 @@ def near_duplicate_classes(
         if tried is not None:
             pairs = pairs.join(tried, ["copy", "pivot"], "left_anti")
         pairs = stored(pairs, "near-duplicate-candidates")
+        alike = (
+            pairs.join(bags.select("copy", "keys"), "copy")
+            .join(bags.select(F.col("copy").alias("pivot"), F.col("keys").alias("pivot_keys")), "pivot")
+            .where(F.size(F.array_intersect("keys", "pivot_keys")) >= 2)
+            .select("copy", "pivot")
+        )
         found = stored(
-            pairs.join(bags, "copy")
+            alike.join(bags.select("copy", "bag"), "copy")
             .join(bags.select(F.col("copy").alias("pivot"), F.col("bag").alias("pivot_bag")), "pivot")
+            .select("copy", "pivot", "bag", "pivot_bag")
             .mapInArrow(lambda it: _verify(it, similarity), "a binary, b binary"),
             "near-duplicate-links",
         )
@@ -202,15 +212,22 @@ def near_duplicate_classes(
 
 def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """(copy, pivot) pairs: each bucket's texts with its pivot of this turn, where they are not yet in one class."""
-    if labels is not None:
-        members = members.where("n > 2").join(labels.withColumnRenamed("node", "copy"), "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    if labels is None:
+        members, count = members.withColumn("root", F.col("copy")), 1
     else:
-        members = members.withColumn("root", F.col("copy"))
-    chance = F.xxhash64("copy", "band", F.lit(turn))
-    pivots = members.groupBy("band", "key").agg(
-        F.min(F.struct(chance.alias("chance"), F.col("copy").alias("pivot"), F.col("root").alias("pivot_root"))).alias("first"),
-        F.min("root").alias("low"), F.max("root").alias("high"),
-    ).where("low != high").select("band", "key", "first.pivot", "first.pivot_root")
+        labels = labels.withColumnRenamed("node", "copy")
+        members, count = members.where("n > 2").join(labels, "copy", "left").withColumn("root", F.coalesce("root", "copy")), _LATER_PIVOTS
+
+    def pivot(k: int) -> Column:
+        chance = F.xxhash64("copy", "band", F.lit(turn), F.lit(k)).alias("chance")
+        return F.min(F.struct(chance, F.col("copy").alias("pivot"), F.col("root").alias("pivot_root")))
+
+    pivots = (
+        members.groupBy("band", "key")
+        .agg(F.array_distinct(F.array(*map(pivot, range(count)))).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .where("low != high")
+        .select("band", "key", F.inline("pivots"))
+    )
     return members.join(pivots, ["band", "key"]).where("root != pivot_root").select("copy", "pivot").distinct()
 
 

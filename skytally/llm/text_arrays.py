@@ -78,10 +78,19 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = word.copy()
     ends[:-1] &= ~word[1:] | fresh[1:n]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _powers(_FACTOR, n), out=sums[1:])
-    value = (sums[end] - sums[start]) * _powers(_INVERSE, n)[start]
-    return mix(value), np.searchsorted(offsets - first, start, side="right") - 1
+    return RangeHashes(data).of(start, end), np.searchsorted(offsets - first, start, side="right") - 1
+
+
+class RangeHashes:
+    """Hashes of any byte ranges of one array, from running polynomial sums."""
+
+    def __init__(self, data: np.ndarray):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[data] * _powers(_FACTOR, len(data)), out=self._sums[1:])
+        self._scale = _powers(_INVERSE, len(data) + 1)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._scale[start])
 
 
 def shingles(words: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
