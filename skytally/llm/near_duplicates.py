@@ -232,14 +232,14 @@ def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> Data
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one row of each near-duplicate class: the one with the smallest doc_id (nulls first), then digest.
+    """`docs` with one row of each near-duplicate class: the one with the smallest doc_id (nulls last), then digest.
 
     Of rows that repeat doc_id and text, one stays. All columns are kept.
     """
     def row(doc_id: Column, copy: Column) -> Column:
         return F.unhex(F.md5(F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("null")), F.hex(copy))))
 
-    first = near_duplicate_classes(docs).groupBy("root").agg(F.min(F.struct("doc_id", "copy")).alias("first"))
+    first = near_duplicate_classes(docs).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy")).alias("first"))
     kept = first.select(row(F.col("first.doc_id"), F.col("first.copy")).alias("row"))
     copy = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     rows = docs.select(row(F.col("doc_id"), copy).alias("row"), F.struct("*").alias("document"))

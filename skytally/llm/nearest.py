@@ -62,7 +62,7 @@ def _hashed(batches: Iterator[pa.RecordBatch], tables: int, probes: int, blocks:
         own = batch.column("vec_id").to_numpy() % blocks
         for table in range(tables):
             axes = nearest_axes(vectors, table, probes)
-            for k in range(probes):
+            for k in range(axes.shape[1]):
                 for block in range(blocks) if query else (None,):
                     place = pa.array(np.full(len(batch), block) if query else own, pa.int64())
                     yield pa.RecordBatch.from_arrays(

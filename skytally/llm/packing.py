@@ -26,6 +26,8 @@ from skytally.llm.storage import stored
 
 CAPACITY = 4096
 END_ID = 1
+MOST_PIECES = 5
+SEARCH_STEPS = 5_000
 _CACHED_WORDS = 400_000
 _CACHED_LENGTH = 48
 
@@ -83,23 +85,23 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: in
         )
 
 
-def _fill(gap: int, lengths: list[int], left: dict[int, int], depth: int) -> tuple[int, ...]:
-    """The lengths that fill `gap` best: most tokens first, then fewest and largest pieces.
+def _fill(gap: int, lengths: list[int], left: dict[int, int], depth: int, effort: list[int]) -> tuple[int, ...]:
+    """The lengths, at most `depth` of them, that fill `gap` best; of equally good fillings the one with the largest pieces.
 
-    A single length that fills the gap dominates every split of it. Otherwise
-    each candidate for the largest piece is completed in turn; candidates too
-    small to beat the incumbent within `depth` pieces are pruned.
+    A single length that fills the gap dominates every split of it, so larger
+    pieces come first and the search ends at a full gap. Branches that cannot
+    waste less than the best filling so far are pruned. `effort` holds the
+    steps left; when they are spent, the best filling found stands.
     """
     at = bisect_right(lengths, gap) - 1
     best: tuple[int, ...] = ()
     most = 0
-    while at >= 0:
+    while at >= 0 and most < gap and lengths[at] * depth > most and effort[0] > 0:
         size = lengths[at]
-        if size * depth <= most or most == gap:
-            break
+        effort[0] -= 1
         if left[size]:
             left[size] -= 1
-            rest = _fill(gap - size, lengths[: at + 1], left, depth - 1) if depth > 1 and gap > size else ()
+            rest = _fill(gap - size, lengths, left, depth - 1, effort) if depth > 1 and gap > size else ()
             left[size] += 1
             if size + sum(rest) > most:
                 best, most = (size, *rest), size + sum(rest)
@@ -107,15 +109,15 @@ def _fill(gap: int, lengths: list[int], left: dict[int, int], depth: int) -> tup
     return best
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, depth: int = 3) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns (lengths, largest first) with their repetitions, covering the histogram of lengths."""
-    left = {k: n for k, n in histogram.items() if n}
+def _complete(histogram: dict[int, int], capacity: int, depth: int, most: float) -> list[tuple[tuple[int, ...], int]] | None:
+    """A plan whose sequences are completed by fillings of up to `depth` pieces; None once it wastes too much to need under `most`."""
+    left, lengths = dict(histogram), sorted(histogram)
+    waste = most * capacity - sum(k * n for k, n in left.items())
     plan: list[tuple[tuple[int, ...], int]] = []
-    lengths = sorted(left)
     while lengths:
         pattern = [lengths[-1]]
         left[pattern[0]] -= 1
-        while (gap := capacity - sum(pattern)) and (more := _fill(gap, lengths, left, depth)):
+        while (gap := capacity - sum(pattern)) and (more := _fill(gap, lengths, left, depth, [SEARCH_STEPS])):
             for size in more:
                 left[size] -= 1
             pattern += more
@@ -124,10 +126,34 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, depth: i
         for size, n in uses.items():
             left[size] -= n * again
         plan.append((tuple(pattern), again + 1))
+        waste -= (capacity - sum(pattern)) * (again + 1)
+        if waste <= 0:
+            return None
         lengths = [size for size in lengths if left[size]]
     return plan
 
 
+def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
+    """Patterns (lengths, largest first) with their repetitions, covering the histogram of lengths.
+
+    The first plan takes the best fit piece by piece. It is the incumbent for
+    searches over larger fillings, which end when a plan needs no more
+    sequences than the tokens, or the pieces over half a sequence, require.
+    """
+    histogram = {k: n for k, n in histogram.items() if n}
+    least = max(-(-sum(k * n for k, n in histogram.items()) // capacity), sum(n for k, n in histogram.items() if 2 * k > capacity))
+    best: list[tuple[tuple[int, ...], int]] = []
+    most = float("inf")
+    for depth in range(1, MOST_PIECES + 1):
+        if plan := _complete(histogram, capacity, depth, most):
+            count = sum(times for _, times in plan)
+            if count < most:
+                best, most = plan, count
+        if most <= least:
+            break
+    return best
+
+
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, ...]:
     """(length, first rank, sequence of that rank, offset) of every slot of the plan, by length and rank."""
     rank: dict[int, int] = {}
