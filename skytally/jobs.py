@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skytally.config import DEFAULT_FIRST_N, DISTANCE, EXTRACT_TABLES, RAW_COLUMNS, RETENTION_DAYS
+from skytally.config import DEFAULT_FIRST_N, DISTANCE, EXTRACT_TABLES, INDICATOR_NAMES, RAW_COLUMNS, RETENTION_DAYS
 from skytally.functions import to_distance
 from skytally.plans import audit, forecast, regions, retention, views
 from skytally.plans import extract as ex
@@ -21,6 +22,7 @@ from skytally.plans import raw_zone
 from skytally.plans import zone_reports as zr
 from skytally.plans import indicators as ind
 from skytally.plans.pipeline import (
+    REPORT_SCHEMA,
     IndicatorStore,
     backfill,
     materialize_snapshot,
@@ -28,6 +30,7 @@ from skytally.plans.pipeline import (
     readback,
 )
 from skytally.schemas import INDICATOR_SCHEMAS, RAW_FLIGHT_DATA, TYPED_FLIGHT_DATA
+from skytally.sources import fs
 from skytally.sources import LOSSLESS_CSV, CsvDialect, SnapshotTable, new_workspace, read_table
 
 
@@ -117,6 +120,8 @@ def materialize_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the five indicators of the newest raw snapshot; reports rows stored."""
     raw = _raw(spark, tables_dir)
     key = raw_zone.newest_key(raw)
+    if key is None:
+        return spark.createDataFrame([(name, None, None, 0) for name in INDICATOR_NAMES], REPORT_SCHEMA)
     store = IndicatorStore(new_workspace(spark, "indicators"))
     return materialize_snapshot(spark, raw, store, key)
 
@@ -155,35 +160,38 @@ def extract_flight_snapshot(spark: SparkSession, tables_dir: str, root: str | No
     return _stored_zone(spark, zone)
 
 
-def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_path: str,
-                cluster_above: int = 8):
-    """One extract run: classify once (cached), store accepted rows by snapshot,
-    store rejected rows with their reason. Returns the snapshot keys written.
+def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_path: str, limit: int | None = None):
+    """One extract run: stores accepted rows, at most `limit` of them in feed order, by snapshot, and rejected
+    rows with their reason in the quarantine, by snapshot too. Returns the keys of the snapshots stored.
 
-    A routine run covers one or a few polls, and its accepted rows are written
-    straight from the join's partitions. A run spanning more than
-    `cluster_above` snapshots (a backfill) is range-clustered by snapshot first,
-    which costs one more shuffle but keeps files near one per task and snapshot
-    boundary instead of one per task for every snapshot.
+    The classified feed is written once to the shared folder and both tables are
+    made from it. A rerun replaces exactly the snapshots it covers: one that no
+    longer has accepted or rejected rows is emptied.
     """
-    classified = ex.classify(feed, details, airports).persist()
-    try:
-        parts = ex.split(classified)
-        snapshots = parts.accepted.select("date", "hour").distinct().count()
-        cluster = ("id",) if snapshots > cluster_above else None
-        zone.write(parts.accepted.select(*RAW_COLUMNS, "date", "hour"), cluster_by=cluster)
-        rejected = parts.rejected
-        if cluster:
-            rejected = rejected.repartitionByRange("date", "hour", "feed_seq")
-        (
-            rejected.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(quarantine_path)
-        )
-    finally:
-        classified.unpersist()
-    return zone.snapshots(spark)
+    work = f"{new_workspace(spark, 'classified')}/feed"
+    classified = ex.classify(feed, details, airports)
+    classified.write.parquet(work)
+    classified = spark.read.schema(classified.schema).parquet(work)
+    parts = ex.split(classified)
+    quarantine = SnapshotTable(
+        quarantine_path, StructType([f for f in parts.rejected.schema if f.name not in ("date", "hour")]), "parquet"
+    )
+    covered = _keys(classified)
+    stored = []
+    for table, rows, by in ((zone, ex.first_n(parts.accepted, limit), "id"), (quarantine, parts.rejected, "feed_seq")):
+        keys = _keys(rows)
+        gone = set(covered) - set(keys)
+        stale = gone & set(table.snapshots(spark)) if gone and fs.exists(spark, table.path) else set()
+        table.write(rows, cluster_by=(by,))
+        for key in sorted(stale):
+            table.replace_snapshot(spark.createDataFrame([], table.schema), key)
+        stored.append(keys)
+    return stored[0]
+
+
+def _keys(rows: DataFrame) -> list:
+    """The snapshot keys of `rows`, ascending."""
+    return sorted((r["date"], r["hour"]) for r in rows.select("date", "hour").distinct().collect())
 
 
 def extract_tables(
@@ -218,21 +226,23 @@ def first_n_accepted(spark: SparkSession, tables_dir: str, n: int | None = DEFAU
     return ex.first_n(ex.extract(*_inputs(spark, tables_dir)).accepted, n)
 
 
-def etl_end_to_end(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def etl_end_to_end(spark: SparkSession, tables_dir: str, root: str | None = None, limit: int | None = None) -> DataFrame:
     """Extract into the raw zone, store the newest snapshot's indicators, read back.
 
     One snapshot key, the newest the extract wrote, is passed to every stage.
+    With `limit`, at most that many flights are stored, in feed order.
     `root` defaults to a fresh folder; running again into the same `root`
     replaces the same snapshots, so the stored tables end unchanged.
     """
     feed, details, airports = _inputs(spark, tables_dir)
     root = root or new_workspace(spark, "etl")
     zone = raw_zone_table(f"{root}/raw/flight")
-    keys = run_extract(spark, feed, details, airports, zone, f"{root}/quarantine/flight")
+    keys = run_extract(spark, feed, details, airports, zone, f"{root}/quarantine/flight", limit)
     store = IndicatorStore(f"{root}/transformed")
-    if keys:
-        materialize_snapshot(spark, zone.read(spark), store, keys[-1])
-    return readback(spark, store)
+    if not keys:
+        return readback(spark, store)
+    materialize_snapshot(spark, zone.read(spark), store, keys[-1])
+    return readback(spark, store, keys[-1])
 
 
 # ---------------------------------------------------------------- history
@@ -412,22 +422,24 @@ def csv_lossless_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_retention_purge(
-    spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = True,
+    spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = False,
     root: str | None = None,
 ) -> DataFrame:
-    """Lists every snapshot of the raw zone with its rows and retention status,
-    then (with `delete`) removes the expired snapshots from a zone this run
-    stored, together with the same snapshots of the indicator tables (stored
-    for every snapshot by a backfill in the same run)."""
+    """Lists every snapshot of the raw zone with its rows and retention status.
+
+    With `delete`, it also stores the zone and its indicators under `root` (by
+    default a fresh folder) and removes the expired snapshots from both."""
     raw = _raw(spark, tables_dir)
     report = retention.inventory(raw, days=days)
+    if not delete:
+        return report
     root = root or new_workspace(spark, "retention")
     zone = SnapshotTable.create(spark, f"{root}/raw/flight", RAW_FLIGHT_DATA)
     zone.write(raw, cluster_by=("id",))
     store = IndicatorStore.create(spark, f"{root}/transformed")
     backfill(spark, raw, store)
     tables = [zone] + [store.table(n) for n in store.names]
-    retention.purge(spark, tables, days=days, delete=delete)
+    retention.purge(spark, tables, days=days, delete=True)
     return report
 
 

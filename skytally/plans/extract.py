@@ -144,19 +144,15 @@ def rejection_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def first_n(accepted: DataFrame, n: int | None, small_cap: int = 100_000) -> DataFrame:
+def first_n(accepted: DataFrame, n: int | None) -> DataFrame:
     """The first `n` accepted rows in feed order; NULL, zero or negative `n` keeps all.
 
     Copies of one feed row take a position each; they are identical in every
-    output column, so the cut is deterministic. Caps up to `small_cap` use
-    Spark's ordered limit (each task keeps at most `n` rows). Larger caps find
-    the cut-off `feed_seq` with distributed prefix sums instead, so no task or
-    driver ever holds `n` rows.
+    output column, so the cut is deterministic. The cut-off `feed_seq` is
+    found with distributed prefix sums, so no task or driver ever holds `n` rows.
     """
     if n is None or n <= 0:
         return accepted
-    if n <= small_cap:
-        return top_rows(accepted, [asc("feed_seq"), *[asc(c) for c in accepted.columns if c != "feed_seq"]], k=n)
     cut = _cutoff(accepted, n)
     if cut is None:
         return accepted

@@ -1,6 +1,6 @@
 """Forecast of each airline's distinct flights in the coming snapshots.
 
-Two models, both averages over the last `days` days of stored snapshots, with
+Two models, both averages over all stored snapshots (or the last `days` days), with
 snapshots where an airline did not appear counting as zero:
 
 - `level` (default): the airline's mean distinct flights per snapshot.
@@ -44,7 +44,7 @@ def future_keys(newest: tuple[Date, int], horizon: int, cadence_hours: int) -> l
 
 
 def airline_traffic_forecast(
-    raw: DataFrame, horizon: int = 6, cadence_hours: int = 2, days: int = 7, model: str = "level"
+    raw: DataFrame, horizon: int = 6, cadence_hours: int = 2, days: int | None = None, model: str = "level"
 ) -> DataFrame:
     """Per airline and each of the next `horizon` snapshots: forecast distinct flights."""
     if model not in ("level", "seasonal"):
@@ -55,8 +55,7 @@ def airline_traffic_forecast(
         return spark.createDataFrame(
             [], "airline_icao string, date date, hour int, forecast_flights double, basis_snapshots bigint"
         )
-    start = newest[0] - timedelta(days=days - 1)
-    window = raw.where(F.col("date") >= F.lit(start))
+    window = raw if days is None else raw.where(F.col("date") >= F.lit(newest[0] - timedelta(days=days - 1)))
     counts = snapshot_counts(window)
     future = F.array(*[F.struct(F.lit(d).alias("date"), F.lit(h).alias("hour")) for d, h in future_keys(newest, horizon, cadence_hours)])
     if model == "level":

@@ -10,6 +10,8 @@ executor be recovered from files instead of by replaying every round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def route_nodes(raw: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000, rounds_per_check: int = 4
+    nodes: DataFrame, edges: DataFrame, rounds_per_check: int = 4
 ) -> DataFrame:
     """(node, component) with the component named by its smallest node.
 
@@ -59,8 +61,7 @@ def connected_components(
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    done = 0
-    while done < max_rounds:
+    while True:
         new = labels
         for _ in range(rounds_per_check):
             offered = und.join(new.withColumnRenamed("node", "src"), "src").select(
@@ -68,7 +69,6 @@ def connected_components(
             )
             new = new.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         new = new.checkpoint()
-        done += rounds_per_check
         moved = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
         labels = new
         if moved.isEmpty():
@@ -90,7 +90,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-6,
-    max_rounds: int = 2000,
     rounds_per_check: int = 8,
     edges_per_part: int = 200_000,
 ) -> DataFrame:
@@ -121,6 +120,7 @@ def pagerank(
     # thousand airports needs one or two, a denser graph gets more.
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, min(configured, -(-moves.count() // edges_per_part)))
+    moves = moves.repartition(parts, "src").checkpoint()
 
     def next_inflow(inflow: DataFrame | None) -> DataFrame:
         if inflow is None:
@@ -129,24 +129,14 @@ def pagerank(
         else:
             joined = moves.join(inflow.withColumnRenamed("node", "src"), "src", "left")
             x_src = base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+        # The explicit partition count keeps a small graph in few tasks and fixes the layout for the next join.
         return (
-            joined.groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("w") * x_src).alias("inflow"))
+            joined.select(F.col("dst").alias("node"), (F.col("w") * x_src).alias("part"))
+            .repartition(parts, "node").groupBy("node").agg(F.sum("part").alias("inflow"))
         )
 
     inflow = next_inflow(None).checkpoint()
-    done = 1
-    # Each round is one small shuffle; adaptive re-planning after every stage
-    # of a long chain of rounds costs more than it saves, so it is paused for
-    # the loop and restored afterwards.
-    aqe = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        inflow, done = _pagerank_rounds(inflow, next_inflow, done, max_rounds, rounds_per_check, damping, n_nodes, tol)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", aqe)
-        spark.conf.set("spark.sql.shuffle.partitions", str(configured))
+    inflow = _pagerank_rounds(inflow, next_inflow, rounds_per_check, damping, n_nodes, tol)
     scores = nodes.select("node").join(inflow, "node", "left").select(
         "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
     ).checkpoint()
@@ -154,12 +144,11 @@ def pagerank(
     return scores.select("node", (F.col("x") / F.lit(total)).alias("pagerank"))
 
 
-def _pagerank_rounds(inflow, next_inflow, done, max_rounds, rounds_per_check, damping, n_nodes, tol):
-    while done < max_rounds:
+def _pagerank_rounds(inflow, next_inflow, rounds_per_check, damping, n_nodes, tol):
+    while True:
         y = inflow
         for _ in range(rounds_per_check):
             y = next_inflow(y)
-        done += rounds_per_check
         step = y.join(inflow.withColumnRenamed("inflow", "prev"), "node", "full").checkpoint()
         change = step.select(
             F.max(
@@ -169,8 +158,7 @@ def _pagerank_rounds(inflow, next_inflow, done, max_rounds, rounds_per_check, da
         ).first()[0]
         inflow = step.select("node", "inflow")
         if change is not None and change < tol:
-            break
-    return inflow, done
+            return inflow
 
 
 def airport_pagerank(raw: DataFrame) -> DataFrame:
@@ -187,7 +175,7 @@ def busiest_origin(raw: DataFrame) -> str | None:
     return None if row is None else row[_ORIGIN]
 
 
-def hop_distance(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hop_distance(edges: DataFrame, source: str) -> DataFrame:
     """(node, hops): fewest directed edges from `source` to each reachable node.
 
     Breadth-first search as a loop of joins: each round extends the frontier by
@@ -198,7 +186,7 @@ def hop_distance(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Dat
     frontier = reached
     e = edges.select("src", "dst").checkpoint()
     hint = _node_hint(e.select("src").unionByName(e.select(F.col("dst").alias("src"))).distinct().count())
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         step = (
             e.join(hint(frontier.select(F.col("node").alias("src"))), "src")
             .select(F.col("dst").alias("node"))

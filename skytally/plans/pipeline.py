@@ -125,8 +125,8 @@ def backfill(spark: SparkSession, raw: DataFrame, store: IndicatorStore) -> Data
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def readback(spark: SparkSession, store: IndicatorStore) -> DataFrame:
-    """The newest stored snapshot of every indicator: its key and row count.
+def readback(spark: SparkSession, store: IndicatorStore, key=None) -> DataFrame:
+    """Key and row count of every indicator's snapshot `key`, by default its newest stored one.
 
     A missing or unreadable table is logged and reported with NULL key and
     zero rows; the other tables are still read.
@@ -135,18 +135,29 @@ def readback(spark: SparkSession, store: IndicatorStore) -> DataFrame:
     for name in store.names:
         try:
             table = store.table(name)
-            key = table.newest_snapshot(spark)
-            if key is None:
+            found = key or table.newest_snapshot(spark)
+            if found is None:
                 rows.append((name, None, None, 0))
                 continue
-            n = table.read_snapshot(spark, key).count()
-            rows.append((name, key[0], int(key[1]), int(n)))
+            n = table.read_snapshot(spark, found).count()
+            rows.append((name, found[0], int(found[1]), int(n)))
         except Exception as exc:  # one failing table must not stop the rest
             log.error("indicator %s could not be read back: %s", name, exc)
             rows.append((name, None, None, 0))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def stored_indicators(spark: SparkSession, store: IndicatorStore, key=None) -> dict[str, DataFrame]:
+    """The rows of every indicator's snapshot `key`, by default its newest, with date and hour, for display."""
+    out = {}
+    for name in store.names:
+        table = store.table(name)
+        found = key or table.newest_snapshot(spark)
+        if found is not None:
+            out[name] = table.read_snapshot(spark, found).select("date", "hour", *table.columns)
+    return out
+
+
 def newest_stored(spark: SparkSession, store: IndicatorStore, name: str) -> DataFrame:
     """The data columns of an indicator's newest stored snapshot."""
     table = store.table(name)

@@ -8,7 +8,6 @@ folders (or Parquet row groups) instead of ranking every row.
 
 from __future__ import annotations
 
-import re
 from datetime import date as Date
 
 from pyspark.sql import DataFrame
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from skytally.config import DISTANCE, RAW_COLUMNS
 from skytally.functions import null_sentinels, to_distance
 
-_PARTITION_RE = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/hour=(\d{1,2})(?:/|$)")
-
 SnapshotKey = tuple[Date, int]
 
 
@@ -33,26 +30,13 @@ def typed(raw: DataFrame) -> DataFrame:
     return p.withColumn(DISTANCE, to_distance(F.col(DISTANCE)))
 
 
-def snapshot_keys_from_layout(raw: DataFrame) -> list[SnapshotKey]:
-    """Snapshot keys named by the folders of a partitioned zone; empty if flat."""
-    keys = set()
-    for f in raw.inputFiles():
-        m = _PARTITION_RE.search(f)
-        if m:
-            keys.add((Date.fromisoformat(m.group(1)), int(m.group(2))))
-    return sorted(keys)
-
-
 def newest_key(raw: DataFrame) -> SnapshotKey | None:
-    """The greatest (date, hour) pair, date first.
+    """The greatest (date, hour) pair, date first, among the rows of `raw`.
 
-    A Hive-partitioned zone answers from its folder listing alone. Otherwise a
-    single aggregate over the two key columns decides, with a fixed-width
-    buffer (hours since the epoch) so it stays a hash aggregate.
+    One aggregate over the two key columns decides, with a fixed-width buffer
+    (hours since the epoch) so it stays a hash aggregate. For a whole stored
+    zone, `SnapshotTable.newest_snapshot` answers from the folder names.
     """
-    keys = snapshot_keys_from_layout(raw)
-    if keys:
-        return keys[-1]
     hours = F.unix_date("date").cast("long") * 24 + F.col("hour").cast("long")
     row = raw.select(F.max(hours).alias("h")).first()
     if row is None or row["h"] is None:

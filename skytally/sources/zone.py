@@ -148,7 +148,8 @@ class SnapshotTable:
             _hour_text(F.col("hour")).alias("hour"),
         )
         if one_file_per_snapshot:
-            out = out.repartition("date", "hour")
+            # A number of its own: without one, adaptive execution merges the small partitions into one task.
+            out = out.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "date", "hour")
         elif cluster_by is not None:
             out = out.repartitionByRange("date", "hour", *cluster_by)
         mode = "dynamic" if replace == "snapshots" else "static"

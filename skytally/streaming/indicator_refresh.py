@@ -17,7 +17,7 @@ from skytally.plans.indicators import INDICATORS
 from skytally.plans.pipeline import IndicatorStore
 from skytally.schemas import INDICATOR_SCHEMAS
 from skytally.sources.zone import SnapshotTable
-from skytally.streaming.merge import _touched_filter
+from skytally.streaming.merge import touched_rows
 
 KEY = ["date", "hour"]
 
@@ -35,21 +35,18 @@ class IndicatorRefresh:
         keys = [(r["date"], r["hour"]) for r in batch.select(*KEY).distinct().collect()]
         if not keys:
             return
-        touched = raw_zone.prepare(self.zone.read(spark).where(_touched_filter(KEY, keys))).persist()
-        try:
-            for name in self.store.names:
-                table = self.store.table(name)
-                result = INDICATORS[name](touched, by=KEY).persist()
-                have = {(r["date"], r["hour"]) for r in result.select(*KEY).distinct().collect()}
-                if have:
-                    table.write(result, one_file_per_snapshot=True)
-                empty = spark.createDataFrame([], INDICATOR_SCHEMAS[name])
-                for key in keys:
-                    if key not in have:
-                        table.replace_snapshot(empty, key)
-                result.unpersist()
-        finally:
-            touched.unpersist()
+        touched = raw_zone.prepare(touched_rows(self.zone.read(spark), KEY, keys))
+        for name in self.store.names:
+            table = self.store.table(name)
+            result = INDICATORS[name](touched, by=KEY).persist()
+            have = {(r["date"], r["hour"]) for r in result.select(*KEY).distinct().collect()}
+            if have:
+                table.write(result, one_file_per_snapshot=True)
+            result.unpersist()
+            empty = spark.createDataFrame([], INDICATOR_SCHEMAS[name])
+            for key in keys:
+                if key not in have:
+                    table.replace_snapshot(empty, key)
 
     def run_available(self) -> None:
         """Processes every zone file not yet processed, then stops."""

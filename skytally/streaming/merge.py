@@ -18,21 +18,29 @@ so the table ends as if the batch ran once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.sources import fs
 
 
-def _touched_filter(part_cols: Sequence[str], keys: list[tuple]):
-    cond = F.lit(False)
-    for key in keys:
-        one = F.lit(True)
-        for c, v in zip(part_cols, key):
-            one = one & (F.col(c) == F.lit(v))
-        cond = cond | one
-    return cond
+def touched_rows(stored: DataFrame, part_cols: Sequence[str], keys: list[tuple]) -> DataFrame:
+    """The rows of `stored` in the partitions `keys`.
+
+    The literal list on the first key column prunes folders; a semi-join keeps
+    the exact keys, so the plan stays small for any number of them.
+    """
+    first = F.col(part_cols[0]).isin(sorted({k[0] for k in keys if k[0] is not None}))
+    if any(k[0] is None for k in keys):
+        first |= F.col(part_cols[0]).isNull()
+    schema = StructType([stored.schema[c] for c in part_cols])
+    wanted = stored.sparkSession.createDataFrame(keys, schema)
+    same = reduce(and_, (stored[c].eqNullSafe(wanted[c]) for c in part_cols))
+    return stored.where(first).join(wanted, same, "left_semi")
 
 
 def rewrite_partitions(
@@ -54,7 +62,7 @@ def rewrite_partitions(
         return
     rows = batch
     if fs.exists(spark, path):
-        stored = spark.read.schema(batch.schema).parquet(path).where(_touched_filter(part_cols, keys))
+        stored = touched_rows(spark.read.schema(batch.schema).parquet(path), part_cols, keys)
         rows = stored.unionByName(batch)
     merged = combine(rows).checkpoint()
     (

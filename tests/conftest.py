@@ -14,20 +14,20 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    s = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("skytally-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
-    s.sparkContext.setLogLevel("ERROR")
+    s = builder.getOrCreate()
     if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        s.sparkContext.setCheckpointDir(path)
-        s.conf.set("spark.checkpoint.dir", path)
+        # The setting is fixed once a session runs, so a local one starts anew with a folder of its own.
+        s.stop()
+        s = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp")).getOrCreate()
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 

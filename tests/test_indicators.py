@@ -100,17 +100,14 @@ def test_ties_break_on_codes_nulls_last(spark):
     assert ind.longest_flight(df).first().id == "a"
 
 
-def test_first_n_large_cap_path_equals_ordered_limit(spark):
+def test_first_n_equals_the_ordered_rows(spark):
     from skytally.plans.extract import first_n
 
     # Made-up accepted rows: repeated feed_seq values and a gap.
     rows = [(s, f"id{s}", s % 3) for s in [1, 2, 2, 3, 5, 5, 5, 8, 9, 12, 13, 13]]
     df = spark.createDataFrame(rows, "feed_seq long, id string, x long").repartition(3)
     for n in range(1, 14):
-        small = sorted(map(tuple, first_n(df, n).collect()))
-        large = sorted(map(tuple, first_n(df, n, small_cap=0).collect()))
-        assert small == large
-        assert len(small) == min(n, len(rows))
+        assert sorted(map(tuple, first_n(df, n).collect())) == sorted(rows)[:n]
 
 
 def test_first_n_without_a_cap_keeps_every_accepted_row(spark, small_dir):

@@ -161,7 +161,7 @@ def test_retention_job_purges_zone_and_indicator_tables_alike(spark, small_dir,
     from skytally.plans.pipeline import IndicatorStore
 
     root = f"{scratch}/retention"
-    report = {(r.date, r.hour): r.expired for r in jobs.raw_retention_purge(spark, small_dir, root=root).collect()}
+    report = {(r.date, r.hour): r.expired for r in jobs.raw_retention_purge(spark, small_dir, delete=True, root=root).collect()}
     newest = max(d for d, _ in report)
     kept = sorted(k for k, expired in report.items() if not expired)
     assert all(d > newest - _dt.timedelta(days=3) for d, _ in kept)
