@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,13 @@ class WordIds(dict):
         return np.array(self._encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        found = self.ids(part)
+        body = part.rstrip(punctuation)
+        if body != part and body.isalpha():  # the tokenizer parts letters from punctuation
+            found = self[body] + self[part[len(body) :]]
+        elif part.isalpha() and max(part) < "\u0130" and part != part.lower():  # and lower-cases letters
+            found = self[part.lower()]
+        else:
+            found = self.ids(part)
         if len(part) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
