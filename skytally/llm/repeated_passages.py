@@ -7,8 +7,9 @@ windows mostly share theirs, so a run of windows travels as one row with a hash
 of its bytes.
 
 - A minimiser that occurs once has no repeated window.
-- If all runs of a minimiser are equal, every run but the first is repeated.
-- Otherwise the windows of its runs are compared one by one, by hash.
+- Of equal runs, every one but the first is repeated.
+- Where a minimiser has different runs, the windows of the first run of each
+  kind are compared one by one, by hash.
 
 Rows of one minimiser or window are only counted and reduced to their first
 place, which Spark does before and after the shuffle, so passages that very
@@ -132,14 +133,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     runs = texts.where(F.octet_length("text") >= length).select("doc", "row", "text").mapInArrow(
         lambda it: _runs(it, length), "doc long, row long, start long, n long, key long, content long"
     )
-    keys = runs.groupBy("key").agg(
-        F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"), F.min(F.struct("doc", "start")).alias("first")
-    ).where("times > 1")
-    shared = stored(runs.join(keys, "key").select("doc", "row", "start", "n", (F.col("low") == F.col("high")).alias("equal"), "first"), "passages-shared")
+    keys = runs.groupBy("key").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high")).where("times > 1")
+    shared = stored(
+        runs.join(keys, "key").select("doc", "row", "start", "n", "key", "content", (F.col("low") == F.col("high")).alias("equal")), "passages-shared"
+    )
     later = F.struct("doc", "start") != F.col("first")
-    whole = shared.where("equal").where(later).select("row", "start", "n")
+    origins = shared.groupBy("key", "content").agg(F.min(F.struct("doc", "start")).alias("first"))
+    placed = shared.join(origins, ["key", "content"])
+    whole = placed.where(later).select("row", "start", "n")
 
-    mixed = shared.where("not equal").groupBy("doc", "row").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    mixed = placed.where("not equal").where(~later).groupBy("doc", "row").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     single = stored(
         texts.select("row", "text").dropDuplicates(["row"]).join(mixed, "row").select("doc", "row", "text", "runs").mapInArrow(
             lambda it: _windows(it, length), "doc long, row long, start long, window long"
