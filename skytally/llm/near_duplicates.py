@@ -13,10 +13,13 @@ product.
 
 Texts that agree on a band of registers share a bucket. Every text in a bucket
 is compared with one pivot, so work grows with the members of a bucket and not
-with their pairs. A pair must agree on two bands before its shingles are
-compared; at a similarity of 0.8 one pair in 18,000 fails that. Pivots differ from band to band; buckets that still hold more
-than one class afterwards get several new pivots at a time until a round finds
-no further link.
+with their pairs. The pivot is the text that meets the most others over all its
+bands: the original of a group of edited copies is closer to each copy than the
+copies are to each other, and it is the pivot of most buckets of the group, so
+few pairs differ from band to band. A pair must agree on two bands before its
+shingles are compared; at a similarity of 0.8 one pair in 18,000 fails that.
+Buckets that still hold more than one class afterwards get several new pivots
+at a time, central texts more often, until a round finds no further link.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.components import connected_components
@@ -37,7 +40,7 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 4
 _BLOCK_BYTES = 1 << 22
-_LATER_PIVOTS = 6
+_LATER_PIVOTS = 3
 _ELEMENT_BITS = np.uint64(40)
 _ELEMENT = np.uint64((1 << 40) - 1)
 
@@ -165,7 +168,8 @@ def near_duplicate_classes(
     distinct = sketches.where("worded").groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     members = distinct.select("copy", F.posexplode("keys").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(buckets, ["band", "key"]), "near-duplicate-buckets")
+    met = F.sum("n").over(Window.partitionBy("copy"))  # one row per band
+    members = stored(members.join(buckets, ["band", "key"]).withColumn("met", met), "near-duplicate-buckets")
 
     bags = stored(
         texts.join(distinct.join(members.select("copy").distinct(), "copy").select("copy", "keys"), "copy")
@@ -195,9 +199,11 @@ def near_duplicate_classes(
             .mapInArrow(lambda it: _verify(it, similarity), "a binary, b binary"),
             "near-duplicate-links",
         )
+        tried = pairs if tried is None else tried.unionByName(pairs)
         if found.isEmpty():
+            if turn == 1:
+                continue
             break
-        tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
 
@@ -212,15 +218,18 @@ def near_duplicate_classes(
 
 def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """(copy, pivot) pairs: each bucket's texts with its pivot of this turn, where they are not yet in one class."""
+    if turn > 1:
+        members = members.where("n > 2")
     if labels is None:
-        members, count = members.withColumn("root", F.col("copy")), 1
+        members = members.withColumn("root", F.col("copy"))
     else:
         labels = labels.withColumnRenamed("node", "copy")
-        members, count = members.where("n > 2").join(labels, "copy", "left").withColumn("root", F.coalesce("root", "copy")), _LATER_PIVOTS
+        members = members.join(labels, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    count = 1 if turn == 1 else _LATER_PIVOTS
 
     def pivot(k: int) -> Column:
-        chance = F.xxhash64("copy", "band", F.lit(turn), F.lit(k)).alias("chance")
-        return F.min(F.struct(chance, F.col("copy").alias("pivot"), F.col("root").alias("pivot_root")))
+        chance = F.lit(1.0) if turn == 1 else F.pmod(F.xxhash64("copy", F.lit(turn), F.lit(k)), F.lit(1 << 32)) / F.lit(1 << 32)
+        return F.max(F.struct((F.col("met") * chance).alias("rank"), F.col("copy").alias("pivot"), F.col("root").alias("pivot_root")))
 
     pivots = (
         members.groupBy("band", "key")
