@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skytally.llm.storage import stored
 
@@ -33,27 +34,46 @@ _CACHED_WORDS = 400_000
 _CACHED_LENGTH = 48
 
 
+class _ByteCharacters(dict):
+    """How the vocabulary writes a character (by code point): one printable character for each of its UTF-8 bytes."""
+
+    def __init__(self):
+        super().__init__()
+        self._write = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        found = self[code] = self._write(chr(code))[0][0]
+        return found
+
+
 class WordIds(dict):
     """Token ids, as little-endian 4-byte numbers, of strings without white space.
 
     The tokenizer never joins text across white space, so the ids of a text
-    are those of its parts in order. Frequent parts are encoded once.
+    are those of its parts in order. It lower-cases letters and parts them from
+    punctuation, so a run of letters goes to its merge model at once, and only
+    lower-case runs and parts of other kinds are remembered.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
-        self._encode = Tokenizer.from_file(tokenizer_file).encode
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._characters = _ByteCharacters()
 
     def ids(self, text: str) -> bytes:
         return np.array(self._encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        body = part.rstrip(punctuation)
-        if body != part and body.isalpha():  # the tokenizer parts letters from punctuation
-            found = self[body] + self[part[len(body) :]]
-        elif part.isalpha() and max(part) < "\u0130" and part != part.lower():  # and lower-cases letters
-            found = self[part.lower()]
+        if part.isalpha() and max(part) < "\u0130":  # later letters can change in number when lower-cased or composed
+            lower = part.lower()
+            if lower != part:
+                return self[lower]
+            found = np.array([token.id for token in self._merge(part.translate(self._characters))], "<u4").tobytes()
         else:
+            body = part.rstrip(punctuation)
+            if body != part and body.isalpha():
+                return self[body] + self[part[len(body) :]]
             found = self.ids(part)
         if len(part) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_WORDS:
