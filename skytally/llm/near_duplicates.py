@@ -18,8 +18,11 @@ bands: the original of a group of edited copies is closer to each copy than the
 copies are to each other, and it is the pivot of most buckets of the group, so
 few pairs differ from band to band. A pair must agree on two bands before its
 shingles are compared; at a similarity of 0.8 one pair in 18,000 fails that.
-Buckets that still hold more than one class afterwards get several new pivots
-at a time, central texts more often, until a round finds no further link.
+
+Buckets of more than two texts that still hold several classes are then searched
+for every link. Similar texts share so much that one of the rarest shingles of
+each must be common to both, so texts meet under their rarest shingles, in blocks
+of bounded size, and every pair of different classes in a block is decided.
 """
 
 from __future__ import annotations
@@ -40,7 +43,9 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 4
 _BLOCK_BYTES = 1 << 22
-_LATER_PIVOTS = 3
+_BLOCK_TEXTS = 1024
+_BLOCK_SHINGLES = 4096
+_MARGIN = 1e-4
 _ELEMENT_BITS = np.uint64(40)
 _ELEMENT = np.uint64((1 << 40) - 1)
 
@@ -144,6 +149,123 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([batch.column("copy"), batch.column("pivot")], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def _rows_of_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each text, with its share of the text's weight."""
+    for batch in batches:
+        for a in range(0, len(batch), 256):
+            part = batch.slice(a, 256)
+            bags = [_bag(data) for data in part.column("bag").to_pylist()]
+            text = pa.array(np.repeat(np.arange(len(bags)), [len(e) for e, _ in bags]))
+            element = np.concatenate([e for e, _ in bags]).view(np.int32)
+            share = np.concatenate([w / w.sum() for _, w in bags])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("copy").take(text), part.column("root").take(text), pa.array(element), pa.array(share)], ["copy", "root", "element", "share"]
+            )
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each place, from batches sorted by place."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else []
+        for a, b in zip(starts, [*starts[1:], len(place)]):
+            if held and place[a] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = place[a]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def similarity_bounds(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """An upper bound of the probability Jaccard similarity of all pairs, exact where all weights are equal.
+
+    With A and B the weights of two texts and a and b those of their common shingles, it is 1 / (A / a + B / b - 1).
+    """
+    text = np.repeat(np.arange(len(bags)), [len(e) for e, _ in bags])
+    weight = np.concatenate([w for _, w in bags])
+    _, column, count = np.unique(np.concatenate([e for e, _ in bags]), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(count > 1)
+    common = np.zeros((len(bags), len(bags)))
+    place = np.full(len(count), -1)
+    place[shared] = np.arange(len(shared))
+    column = place[column]
+    for a in range(0, len(shared), _BLOCK_SHINGLES):
+        here = (column >= a) & (column < a + _BLOCK_SHINGLES)
+        weights = np.zeros((len(bags), min(_BLOCK_SHINGLES, len(shared) - a)), np.float32)
+        weights[text[here], column[here] - a] = weight[here]
+        common += weights @ (weights > 0).astype(np.float32).T
+    with np.errstate(divide="ignore"):
+        parts = np.array([w.sum() for _, w in bags])[:, None] / common
+    return 1 / (parts + parts.T - 1)
+
+
+def _link_places(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links that join all classes of a place that any link between its texts joins."""
+    for texts in _places(batches):
+        copy, side = texts.column("copy").to_pylist(), texts.column("side").to_numpy()
+        label = np.unique(np.array([r.hex() for r in texts.column("root").to_pylist()]), return_inverse=True)[1]
+        asks = texts.column("asks").to_numpy()
+        open_pairs = np.triu((label[:, None] != label) & (asks[:, None] | asks), 1)
+        if texts.column("split")[0].as_py():
+            open_pairs &= side[:, None] != side
+        if not open_pairs.any():
+            continue
+        bags = [_bag(data) for data in texts.column("bag").to_pylist()]
+        if len(bags) > 2:
+            open_pairs &= similarity_bounds(bags) >= similarity - _MARGIN
+        links = []
+        for i, j in zip(*np.nonzero(open_pairs)):
+            if label[i] != label[j] and probability_jaccard(bags[i], bags[j]) >= similarity:
+                links.append((copy[i], copy[j]))
+                label[label == label[j]] = label[i]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*links)], ["a", "b"])
+
+
+def _remaining_links(members: DataFrame, labels: DataFrame | None, bags: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): links that join what is similar among the texts of buckets that still hold several classes.
+
+    The common shingles of two similar texts make up at least the share
+    `similarity` of each text, and 2 s / (1 + s) of one of them. With the
+    shingles of all texts in one order, rarest first, the first common one
+    therefore comes before the last such share of both texts.
+    """
+    members = _labelled(members.where("n > 2"), labels)
+    mixed = members.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band", "key")
+    texts = members.join(mixed, ["band", "key"]).select("copy", "root").distinct()
+    rows = stored(
+        bags.select("copy", "bag").join(texts, "copy").select("copy", "root", "bag")
+        .mapInArrow(_rows_of_bags, "copy binary, root binary, element int, share double"),
+        "near-duplicate-rare",
+    )
+    uses = rows.groupBy("element").agg(F.count("*").alias("uses"))
+    onward = F.sum("share").over(Window.partitionBy("copy").orderBy(F.desc("uses"), "element"))
+    rare = stored(
+        rows.join(uses, "element").withColumn("onward", onward)
+        .where((F.col("uses") > 1) & (F.col("onward") >= similarity - _MARGIN))
+        .select("copy", "root", "element", (F.col("onward") >= 2 * similarity / (1 + similarity) - _MARGIN).alias("asks")),
+        "near-duplicate-rarest",
+    )
+    meetings = (
+        rare.groupBy("element").agg(F.count("*").alias("n"), F.max("asks").alias("asked"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .where("n > 1 and asked and low != high").select("element", F.ceil(F.col("n") / _BLOCK_TEXTS).cast("int").alias("blocks"))
+    )
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    block = F.pmod(F.xxhash64("copy"), F.col("blocks")).cast("int").alias("side")
+    placed = rare.join(meetings, "element").select("copy", "root", "asks", "element", block, other).select(
+        "copy", "root", "asks", "side", (F.col("side") != F.col("other")).alias("split"),
+        F.expr("shiftleft(bigint(element), 32) + shiftleft(bigint(least(side, other)), 16) + greatest(side, other)").alias("place"),
+    )
+    return (
+        placed.join(bags.select("copy", "bag"), "copy").repartition("place").sortWithinPartitions("place")
+        .mapInArrow(lambda it: _link_places(it, similarity), "a binary, b binary")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND
 ) -> DataFrame:
@@ -177,35 +299,24 @@ def near_duplicate_classes(
         .mapInArrow(lambda it: _bags(it, words), "copy binary, keys array<bigint>, bag binary"),
         "near-duplicate-shingles",
     )
-    links = labels = None
-    tried = None
-    turn = 0
-    while True:
-        turn += 1
-        pairs = _candidates(members, labels, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["copy", "pivot"], "left_anti")
-        pairs = stored(pairs, "near-duplicate-candidates")
-        alike = (
-            pairs.join(bags.select("copy", "keys"), "copy")
-            .join(bags.select(F.col("copy").alias("pivot"), F.col("keys").alias("pivot_keys")), "pivot")
-            .where(F.size(F.array_intersect("keys", "pivot_keys")) >= 2)
-            .select("copy", "pivot")
-        )
-        found = stored(
-            alike.join(bags.select("copy", "bag"), "copy")
-            .join(bags.select(F.col("copy").alias("pivot"), F.col("bag").alias("pivot_bag")), "pivot")
-            .select("copy", "pivot", "bag", "pivot_bag")
-            .mapInArrow(lambda it: _verify(it, similarity), "a binary, b binary"),
-            "near-duplicate-links",
-        )
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if found.isEmpty():
-            if turn == 1:
-                continue
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
+    alike = (
+        _candidates(members)
+        .join(bags.select("copy", "keys"), "copy")
+        .join(bags.select(F.col("copy").alias("pivot"), F.col("keys").alias("pivot_keys")), "pivot")
+        .where(F.size(F.array_intersect("keys", "pivot_keys")) >= 2)
+        .select("copy", "pivot")
+    )
+    links = stored(
+        alike.join(bags.select("copy", "bag"), "copy")
+        .join(bags.select(F.col("copy").alias("pivot"), F.col("bag").alias("pivot_bag")), "pivot")
+        .select("copy", "pivot", "bag", "pivot_bag")
+        .mapInArrow(lambda it: _verify(it, similarity), "a binary, b binary"),
+        "near-duplicate-links",
+    )
+    labels = None if links.isEmpty() else connected_components(links)
+    more = stored(_remaining_links(members, labels, bags, similarity), "near-duplicate-links")
+    if not more.isEmpty():
+        labels = connected_components(links.unionByName(more))
 
     copies = sketches.select("doc_id", "copy")
     if labels is None:
@@ -216,28 +327,17 @@ def near_duplicate_classes(
     return grouped.join(first, "root").select("doc_id", "copy", "root", "class_id")
 
 
-def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """(copy, pivot) pairs: each bucket's texts with its pivot of this turn, where they are not yet in one class."""
-    if turn > 1:
-        members = members.where("n > 2")
+def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """`members` with the root of each text's class so far."""
     if labels is None:
-        members = members.withColumn("root", F.col("copy"))
-    else:
-        labels = labels.withColumnRenamed("node", "copy")
-        members = members.join(labels, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
-    count = 1 if turn == 1 else _LATER_PIVOTS
-
-    def pivot(k: int) -> Column:
-        chance = F.lit(1.0) if turn == 1 else F.pmod(F.xxhash64("copy", F.lit(turn), F.lit(k)), F.lit(1 << 32)) / F.lit(1 << 32)
-        return F.max(F.struct((F.col("met") * chance).alias("rank"), F.col("copy").alias("pivot"), F.col("root").alias("pivot_root")))
-
-    pivots = (
-        members.groupBy("band", "key")
-        .agg(F.array_distinct(F.array(*map(pivot, range(count)))).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
-        .where("low != high")
-        .select("band", "key", F.inline("pivots"))
-    )
-    return members.join(pivots, ["band", "key"]).where("root != pivot_root").select("copy", "pivot").distinct()
+        return members.withColumn("root", F.col("copy"))
+    return members.join(labels.withColumnRenamed("node", "copy"), "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """(copy, pivot) pairs: each bucket's texts with its pivot."""
+    pivots = members.groupBy("band", "key").agg(F.max(F.struct("met", F.col("copy").alias("pivot"))).alias("first")).select("band", "key", "first.pivot")
+    return members.join(pivots, ["band", "key"]).where("copy != pivot").select("copy", "pivot").distinct()
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
