@@ -303,7 +303,7 @@ def near_duplicate_classes(
         _candidates(members)
         .join(bags.select("copy", "keys"), "copy")
         .join(bags.select(F.col("copy").alias("pivot"), F.col("keys").alias("pivot_keys")), "pivot")
-        .where(F.size(F.array_intersect("keys", "pivot_keys")) >= 2)
+        .where(F.size(F.filter(F.zip_with("keys", "pivot_keys", lambda a, b: a == b), lambda same: same)) >= 2)
         .select("copy", "pivot")
     )
     links = stored(
