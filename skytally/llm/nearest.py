@@ -2,9 +2,11 @@
 
 A fast pseudo-random rotation (three rounds of sign flips and a Hadamard
 transform) turns a unit vector, and the nearest signed axis names its bucket.
-Every table has its own rotation. Vectors are stored under one axis per table;
-a query also looks under its next nearest axes. Whatever shares a bucket is
-compared exactly, in double precision.
+Every table has its own rotation. A query looks under several axes of each
+table. Vectors are stored under one axis per table, longer ones under more: an
+inner product grows with the length, so a long vector is near to queries at
+wider angles, too. Whatever shares a bucket is compared exactly, in double
+precision.
 
 A bucket is split into blocks of bounded size, so no task holds a whole bucket.
 Of equal vectors only as many as a result can hold are compared.
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from skytally.llm.storage import stored
 
 NEIGHBOURS = 20
-TABLES = 12
-PROBES = 5
+TABLES = 16
+PROBES = 6
 BLOCK_VECTORS = 4096
 _MARGIN = 1e-9
+_ROUNDING = 1e-3  # vectors scaled to one length differ by less
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -53,20 +56,27 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], tables: int, probes: int, blocks: int, query: bool) -> Iterator[pa.RecordBatch]:
-    """Each row once per table and axis; a query also once per block, a stored vector in the block of its id."""
+def _hashed(batches: Iterator[pa.RecordBatch], tables: int, probes: int, blocks: int, usual: float | None = None) -> Iterator[pa.RecordBatch]:
+    """Each row once per table and axis; a query also once per block, a stored vector in the block of its id.
+
+    `usual` is the usual length of stored vectors; one of n times that length has n times the axes. Queries have none.
+    """
     for batch in batches:
         if not len(batch):
             continue
         vectors = _matrix(batch.column("vector"))
         own = batch.column("vec_id").to_numpy() % blocks
+        times = np.ones(len(batch)) if usual is None else np.maximum(np.linalg.norm(vectors, axis=1) / usual, 1)
+        count = np.ceil(np.minimum(probes * times, 4 * vectors.shape[1]) - _ROUNDING)
         for table in range(tables):
-            axes = nearest_axes(vectors, table, probes)
+            axes = nearest_axes(vectors, table, int(count.max()))
             for k in range(axes.shape[1]):
-                for block in range(blocks) if query else (None,):
-                    place = pa.array(np.full(len(batch), block) if query else own, pa.int64())
+                at = np.flatnonzero(count > k)
+                rows = batch.take(pa.array(at))
+                for block in range(blocks) if usual is None else (None,):
+                    place = pa.array(own[at] if block is None else np.full(len(at), block), pa.int64())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(batch), table, np.int32)), pa.array(axes[:, k].astype(np.int32)), place, batch.column("vec_id"), batch.column("vector")],
+                        [pa.array(np.full(len(at), table, np.int32)), pa.array(axes[at, k].astype(np.int32)), place, rows.column("vec_id"), rows.column("vector")],
                         ["table", "axis", "block", "vec_id", "vector"],
                     )
 
@@ -111,8 +121,10 @@ def nearest_vectors(
     blocks = max(1, -(-kept.count() // (axes * block_vectors)))
     schema = "table int, axis int, block long, vec_id long, vector array<double>"
     place = ["table", "axis", "block"]
-    index = kept.mapInArrow(lambda it: _hashed(it, tables, 1, blocks, False), schema).groupBy(*place)
-    probed = asked.mapInArrow(lambda it: _hashed(it, tables, probes, blocks, True), schema).groupBy(*place)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    usual = kept.agg(F.percentile_approx(norm, 0.5)).first()[0] or 1.0
+    index = kept.mapInArrow(lambda it: _hashed(it, tables, 1, blocks, usual), schema).groupBy(*place)
+    probed = asked.mapInArrow(lambda it: _hashed(it, tables, probes, blocks), schema).groupBy(*place)
     found = probed.cogroup(index).applyInArrow(lambda q, v: _closest(q, v, neighbours + 1), "query long, vec_id long, score double")
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
