@@ -3,7 +3,7 @@
 Three patterns find credentials by their form. Encoded random keys of any form
 are found by tests on every long string that is not a plain word:
 
-- its alphabet is inferred (hexadecimal, base 32, lower-case base 36, base 64);
+- its alphabet is inferred (hexadecimal and base 36 in either case, base 32, base 64);
 - chi-squared uniformity over that alphabet, a runs test around the alphabet's
   middle and lag-one serial correlation must all be consistent with random
   symbols;
@@ -34,8 +34,10 @@ KINDS = ("assign", "access", "hex", "random")
 # (from published English letter frequencies; digits count as evenly spread).
 ENCODINGS = {
     "^[0-9a-f]+$": ("0123456789abcdef", 0.20),
+    "^[0-9A-F]+$": ("0123456789ABCDEF", 0.20),
     "^[A-Z2-7]+$": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
     "^[0-9a-z]+$": ("0123456789abcdefghijklmnopqrstuvwxyz", 0.066),
+    "^[0-9A-Z]+$": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.066),
     "": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066),
 }
 FALSE_DISCOVERY_RATE = 0.01
