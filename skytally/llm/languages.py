@@ -34,11 +34,16 @@ _LETTER[128:] = np.arange(128, 256)
 
 
 def letter_grams(raw: np.ndarray, offsets: np.ndarray, size: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """(n-gram as a number, running count of n-grams per text) over `size` bytes, non-letters read as one space each."""
-    data = _LETTER[raw[offsets[0] : offsets[-1]]].astype(np.uint64)
-    bounds = offsets - offsets[0]
-    if len(data) < size:
+    """(n-gram as a number, running count of n-grams per text) over `size` bytes, non-letters read as one space each.
+
+    Each text stands between spaces, at least `size` bytes in all, so the shortest has an n-gram too.
+    """
+    length = np.diff(offsets)
+    bounds = np.concatenate([[0], np.cumsum(np.maximum(length + 2, size))])
+    if len(length) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    data = np.full(bounds[-1], 32, np.uint64)
+    data[np.arange(offsets[-1] - offsets[0]) + np.repeat(bounds[:-1] + 1 - (offsets[:-1] - offsets[0]), length)] = _LETTER[raw[offsets[0] : offsets[-1]]]
     grams = data[: len(data) - size + 1].copy()
     for k in range(1, size):
         grams |= data[k : len(data) - size + 1 + k] << np.uint64(8 * k)
