@@ -1,20 +1,26 @@
 """Licence notices in texts, by Dice similarity of word pairs with notice templates.
 
-Texts are read line by line. A line and a template are compared as sets of
-adjacent word pairs after normalisation (lower case, words only). The Dice
-coefficient 2c / (a + b) cannot reach the threshold t unless the set sizes
-satisfy b <= a (2 - t) / t and the reverse, so only templates of fitting size
-are compared. Everything is a DataFrame expression.
+A text is read as one run of words, so line breaks, comment marks and
+neighbouring sentences do not matter. Wherever a telling word of a template
+occurs, the stretch of the template's size that puts the word in its place is
+compared with the template, both as sets of adjacent word pairs in lower case.
+Of overlapping finds the most similar stays. Everything is a DataFrame
+expression.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.7
 
-# Short notices by SPDX identifier, as their licences recommend or as they are commonly written.
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+
+# Notices by SPDX identifier, as their licences recommend or as they are commonly written, and passages that open full licence texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -22,7 +28,15 @@ TEMPLATES = (
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-1.0", _GNU.format("General Public License", "1")),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."),
+    ("LGPL-2.1", _GNU.replace("program", "library").format("Lesser General Public License", "2.1")),
+    ("LGPL-2.0", _GNU.replace("program", "library").format("Library General Public License", "2")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
@@ -33,60 +47,88 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct adjacent word pairs of a text in lower case."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _tokens(text: Column) -> Column:
+    """array<struct(word, line)> of a text in lower case."""
+    def of_line(line: Column, at: Column) -> Column:
+        return F.transform(F.array_remove(F.split(line, r"[^\p{L}\p{N}]+"), ""), lambda w: F.struct(w.alias("word"), at.alias("line")))
+
+    return F.flatten(F.transform(F.split(F.lower(text), "\n"), of_line))
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, license, similarity, line): every line that matches a notice, with its best template.
+    """(doc_id, license, similarity, line): every notice in the texts, with its best template.
 
-    `line` counts from 0. Of equally similar templates the first by identifier
-    is given. Null and empty texts have no matches. Repeated rows give repeated
-    results; other columns are not read.
+    `line` is the line where the notice begins, from 0. Of equally similar
+    templates the longest, then the first by identifier is given. Null and empty
+    texts have no matches. Repeated rows give repeated results; other columns
+    are not read.
     """
-    known = docs.sparkSession.createDataFrame(list(dict.fromkeys(templates)), "license string, notice string").select("license", word_pairs(F.col("notice")).alias("pairs"))
-    known = [(r["license"], r["pairs"]) for r in known.collect()]
-    vocabulary = sorted({p for _, pairs in known for p in pairs})
-    smallest, largest = min(len(p) for _, p in known), max(len(p) for _, p in known)
-    bound = (2 - similarity) / similarity
-    lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-        .where(F.col("words").rlike(_telling_words(known, similarity)))
-        .select("doc_id", "line", word_pairs(F.col("words")).alias("pairs"))
-        .where(F.size("pairs").between(smallest / bound, largest * bound))
-        .select("doc_id", "line", F.size("pairs").alias("n"), F.array_intersect("pairs", F.array(*map(F.lit, vocabulary))).alias("pairs"))
-        .where("size(pairs) > 0")
-    )
+    known, anchors = [], {}
+    for name, notice in dict.fromkeys(templates):
+        words = _words(notice)
+        pairs = list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+        for word in _telling_words(pairs, similarity):
+            anchors.setdefault(word, []).extend((len(known) + 1, at) for at, w in enumerate(words) if w == word)
+        known.append(F.struct(F.lit(name).alias("license"), F.lit(len(words)).alias("size"), F.array(*map(F.lit, pairs)).alias("pairs")))
+    known = F.array(*known)
+    places = F.create_map(*(
+        c for word, uses in anchors.items()
+        for c in (F.lit(word), F.array(*(F.struct(F.lit(k).alias("template"), F.lit(at).alias("at")) for k, at in uses)))
+    ))
+
+    def compared(pairs: Column, tokens: Column, start: Column, template: Column) -> Column:
+        begin, end = F.greatest(start, F.lit(0)), F.least(start + template["size"], F.size(tokens))
+        stretch = F.array_distinct(F.slice(pairs, begin + 1, F.greatest(end - begin - 1, F.lit(0))))
+        dice = _let(stretch, lambda s: 2 * F.size(F.array_intersect(s, template["pairs"])) / (F.size(s) + F.size(template["pairs"])))
+        return F.struct(
+            (-dice).alias("distance"), (-template["size"]).alias("size"), template["license"].alias("license"),
+            begin.alias("begin"), end.alias("end"), tokens[begin]["line"].alias("line"),
+        )
 
-    def candidate(name: str, pairs: list[str]) -> Column:
-        fits = F.col("n").between(len(pairs) / bound, len(pairs) * bound)
-        dice = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) / (F.col("n") + len(pairs))
-        return F.when(fits, F.struct((-dice).alias("distance"), F.lit(name).alias("license")))
+    def found(tokens: Column) -> Column:
+        following = F.slice(tokens, F.lit(2), F.size(tokens))
+        pairs = F.zip_with(tokens, following, lambda a, b: F.concat_ws(" ", a["word"], b["word"]))
+        at = F.filter(F.transform(tokens, lambda t, i: F.struct(i.alias("at"), places[t["word"]].alias("uses"))), lambda t: t["uses"].isNotNull())
+        starts = F.array_distinct(F.flatten(F.transform(at, lambda t: F.transform(t["uses"], lambda u: F.struct((t["at"] - u["at"]).alias("start"), u["template"].alias("template"))))))
+        every = _let(pairs, lambda p: F.transform(starts, lambda s: compared(p, tokens, s["start"], F.element_at(known, s["template"]))))
+        near = F.array_sort(F.filter(every, lambda h: -h["distance"] >= similarity))
+        none = F.array().cast("array<struct<distance:double,size:int,license:string,begin:int,end:int,line:int>>")
+        return F.aggregate(
+            near, none, lambda kept, h: F.when(F.exists(kept, lambda k: (k["begin"] < h["end"]) & (h["begin"] < k["end"])), kept).otherwise(F.concat(kept, F.array(h)))
+        )
 
-    best = F.array_min(F.array_compact(F.array(*(candidate(*k) for k in known))))
+    telling = r"(?<![\p{L}\p{N}])(?:" + "|".join(sorted(anchors)) + r")(?![\p{L}\p{N}])"
     return (
-        lines.select("doc_id", "line", best.alias("best")).where(-F.col("best.distance") >= similarity)
-        .select("doc_id", "best.license", (-F.col("best.distance")).alias("similarity"), "line")
+        docs.select("doc_id", "text").where(F.lower("text").rlike(telling))
+        .select("doc_id", F.explode(_let(_tokens(F.col("text")), found)).alias("hit"))
+        .select("doc_id", "hit.license", (-F.col("hit.distance")).alias("similarity"), "hit.line")
     )
 
 
-def _telling_words(known: list[tuple[str, list[str]]], similarity: float) -> str:
-    """A pattern of words of which every matching line holds at least one.
+def _telling_words(pairs: list[str], similarity: float) -> list[str]:
+    """Words of which every stretch similar to a template holds at least one.
 
-    For each template, its longest words are listed until a line made of the u
-    pairs without them would stay below the threshold: 2u / (u + n) < t.
+    The longest words are listed until a stretch made of the u pairs without
+    them would stay below the threshold: 2u / (u + n) < t.
     """
-    telling: set[str] = set()
-    for _, pairs in known:
-        for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
-            rest = sum(not telling & set(p.split()) for p in pairs)
-            if 2 * rest / (rest + len(pairs)) < similarity:
-                break
-            telling.add(word)
-    return r"(?iuU)\b(?:" + "|".join(sorted(telling)) + r")\b"
+    telling: list[str] = []
+    for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
+        rest = sum(not set(telling) & set(p.split()) for p in pairs)
+        if 2 * rest / (rest + len(pairs)) < similarity:
+            break
+        telling.append(word)
+    return telling
