@@ -130,17 +130,17 @@ def train(toxic: list[str], ordinary: list[str], toxic_share: float) -> Toxicity
 
 
 def fit_toxicity_model(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
-    """Learns from rows (text, toxic 0 or 1), about `training_docs` of each label, chosen by a hash of the text.
+    """Learns from rows (text, toxic 0 or 1), about `training_docs` different texts of each label, chosen by a hash of the text.
 
-    Rows with a null text or label are left out. None if either label is missing.
+    Repeated texts count once. Rows with a null text or label are left out. None if either label is missing.
     """
     labelled = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)")
-    size = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    size = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.countDistinct(F.md5("text")).alias("n")).collect()}
     if len(size) < 2:
         return None
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     chosen = [(F.col("toxic") == k) & (part < int(1_000_000 * min(1, training_docs / n))) for k, n in size.items()]
-    rows = labelled.where(chosen[0] | chosen[1]).orderBy(F.xxhash64("text")).collect()
+    rows = labelled.where(chosen[0] | chosen[1]).distinct().orderBy(F.xxhash64("text")).collect()
     texts = {k: [r["text"] for r in rows if r["toxic"] == k] for k in (0, 1)}
     if not texts[0] or not texts[1]:
         return None
