@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.contamination import find_contamination
+from skytally.llm.filter_audit import failed_filters
+from skytally.llm.filter_audit import filter_interactions as interactions
 from skytally.llm.languages import fit_language_model, predict_languages
 from skytally.llm.licenses import find_licenses
 from skytally.llm.near_duplicates import near_duplicate_classes as near_duplicates
@@ -15,6 +17,8 @@ from skytally.llm.nearest import nearest_vectors
 from skytally.llm.packing import pack_documents
 from skytally.llm.repeated_passages import remove_repeated_passages
 from skytally.llm.secrets import find_secrets
+from skytally.llm.term_divergence import source_divergence as divergence
+from skytally.llm.token_stream import cut_token_stream
 from skytally.llm.toxicity import fit_toxicity_model, score_toxicity
 from skytally.llm.word_pieces import count_word_pieces
 from skytally.sources.tables import table_path
@@ -102,3 +106,19 @@ def document_word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     return remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source of every language: its distance from each other source, and its most telling terms."""
+    return divergence(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes, per language, at every step of every order."""
+    return interactions(failed_filters(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "labels"))
+
+
+def cut_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 4096 tokens, cut from all documents laid end to end."""
+    pieces = cut_token_stream(_table(spark, tables_dir, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
