@@ -47,7 +47,7 @@ def _fold(folds: int):
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter is held out of the training."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _fold(4) == 2)
-    return predict_languages(docs, fit_language_model(docs.where("not held_out")), keep=("doc_id", "held_out"))
+    return predict_languages(docs, fit_language_model(docs.where("not held_out")), keep=("doc_id", "held_out")).drop("is_unknown")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a third is held out of the training."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scored = score_toxicity(docs, fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id")), keep=("doc_id", "held_out"))
+    scored = score_toxicity(docs, fit_toxicity_model(docs.where("not held_out"), labels), keep=("doc_id", "held_out"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 

@@ -14,18 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from skytally.llm.sampling import within_share
 from skytally.llm.text_arrays import mix, row_blocks, utf8_column
 
 UNDETERMINED = "und"
 GRAM = 4
 TRAINING_DOCS = 20_000
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
 _HASHES = 3
-_MAX_LANGUAGES = 64
+_MASK_BITS = 64
+_UNLIKELY = 1e-3
+_MOST_KNOWN = 0.9  # new texts bring new words, however well the filter covers the training
 
 _LETTER = np.full(256, 32, np.uint8)
 _LETTER[97:123] = np.arange(97, 123)
@@ -57,26 +60,37 @@ def letter_grams(raw: np.ndarray, offsets: np.ndarray, size: int = GRAM) -> tupl
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Language names, filter cells (a bitmask each) and each language's false-positive rate."""
+    """Language names, the filter and each language's false-positive rate.
+
+    The filter has a row of cells for every 64 languages, each cell a bitmask.
+    `known` is the least share of a language's n-grams that the filter holds.
+    """
 
     languages: tuple[str, ...]
     cells: np.ndarray
     false_positive: np.ndarray
+    known: float = 0.0
     gram: int = GRAM
 
-    def evidence(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Corrected share of each text's n-grams found in each language, one row per text."""
+    def evidence(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Corrected share of each text's n-grams found in each language, one row per text, and each text's number of n-grams."""
         grams, upto = letter_grams(raw, offsets, self.gram)
-        found = np.full(len(grams), np.uint64(2**64 - 1))
-        for cell in _cells_of(grams, len(self.cells)):
-            found &= self.cells[cell]
-        total = np.maximum(np.diff(upto), 1)
+        total = np.diff(upto)
         out = np.empty((len(offsets) - 1, len(self.languages)))
-        for bit, rate in enumerate(self.false_positive):
+        places = list(_cells_of(grams, self.cells.shape[1]))
+        for language, rate in enumerate(self.false_positive):
+            bit = language % _MASK_BITS
+            if bit == 0:
+                masks = self.cells[language // _MASK_BITS]
+                found = np.bitwise_and.reduce([masks[place] for place in places])
             hits = np.concatenate([[0], np.cumsum((found >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
-            share = (hits[upto[1:]] - hits[upto[:-1]]) / total
-            out[:, bit] = np.maximum(share - rate, 0) / (1 - rate)
-        return out
+            share = (hits[upto[1:]] - hits[upto[:-1]]) / np.maximum(total, 1)
+            out[:, language] = np.maximum(share - rate, 0) / (1 - rate)
+        return out, total
+
+    def chance_of_none(self, grams: np.ndarray) -> np.ndarray:
+        """How likely a text with so many n-grams in a known language holds none that the filter knows; overlapping ones count once."""
+        return (1 - self.known) ** (grams / self.gram)
 
 
 def _cells_of(grams: np.ndarray, cells: int) -> Iterator[np.ndarray]:
@@ -91,10 +105,11 @@ def _gram_counts(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.Re
         for lang in np.unique(labels):
             rows = batch.filter(pa.array(labels == lang))
             raw, offsets = utf8_column(rows.column("text"))
-            value, count = np.unique(letter_grams(raw, offsets, gram)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(value), pa.string()), pa.array(value.view(np.int64)), pa.array(count.astype(np.int64))], ["lang", "gram", "n"]
-            )
+            for a, b in row_blocks(offsets, _BLOCK_BYTES):
+                value, count = np.unique(letter_grams(raw, offsets[a : b + 1], gram)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(value), pa.string()), pa.array(value.view(np.int64)), pa.array(count.astype(np.int64))], ["lang", "gram", "n"]
+                )
 
 
 def fit_language_model(labelled: DataFrame, training_docs: int = TRAINING_DOCS, gram: int = GRAM, least: int = 3, share: float = 0.5) -> LanguageModel:
@@ -109,27 +124,29 @@ def fit_language_model(labelled: DataFrame, training_docs: int = TRAINING_DOCS,
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
-    if len(languages) > _MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a filter cell holds {_MAX_LANGUAGES}")
     if not languages:
-        return LanguageModel((), np.zeros(1, np.uint64), np.zeros(0), gram)
+        return LanguageModel((), np.zeros((1, 1), np.uint64), np.zeros(0), gram=gram)
     chosen = F.lit(False)
     for lang, n in sizes.items():
-        chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, training_docs / n)))
+        chosen |= (F.col("lang") == lang) & within_share(F.xxhash64("text"), training_docs / n)
     counts = (
         labelled.where(chosen)
         .mapInArrow(lambda it: _gram_counts(it, gram), "lang string, gram long, n long")
         .groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+        .withColumn("total", F.sum("n").over(Window.partitionBy("lang")))
     ).where(F.col("n") >= least).toPandas()
     rate = counts["n"] / counts.groupby("lang")["n"].transform("sum")
     counts = counts[rate >= share * rate.groupby(counts["gram"]).transform("max")]
-    cells = np.zeros(1 << max(10, int(np.ceil(np.log2(8 * max(1, counts["gram"].nunique()))))), np.uint64)
+    width = 1 << max(10, int(np.ceil(np.log2(8 * max(1, counts["gram"].nunique())))))
+    cells = np.zeros((-(-len(languages) // _MASK_BITS), width), np.uint64)
     value = counts["gram"].to_numpy(np.int64).view(np.uint64)
-    bit = np.uint64(1) << np.searchsorted(languages, counts["lang"].to_numpy(str)).astype(np.uint64)
-    for cell in _cells_of(value, len(cells)):
-        np.bitwise_or.at(cells, cell, bit)
-    fill = np.array([np.mean((cells >> np.uint64(b)) & np.uint64(1)) for b in range(len(languages))])
-    return LanguageModel(languages, cells, fill**_HASHES, gram)
+    row, bit = np.divmod(np.searchsorted(languages, counts["lang"].to_numpy(str)), _MASK_BITS)
+    for cell in _cells_of(value, width):
+        np.bitwise_or.at(cells, (row, cell), np.uint64(1) << bit.astype(np.uint64))
+    fill = np.array([np.mean((cells[i // _MASK_BITS] >> np.uint64(i % _MASK_BITS)) & np.uint64(1)) for i in range(len(languages))])
+    held = (counts["n"] / counts["total"]).groupby(counts["lang"]).sum()
+    known = min(float(held.min()), _MOST_KNOWN) if len(held) == len(languages) else 0.0
+    return LanguageModel(languages, cells, fill**_HASHES, known, gram)
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
@@ -138,25 +155,30 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
         raw, offsets = utf8_column(batch.column("text").fill_null(""))
         lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
         best = np.full(len(batch), len(names) - 1)
-        score = np.zeros(len(batch))
+        score, chance = np.zeros(len(batch)), np.ones(len(batch))
         for a, b in row_blocks(offsets, _BLOCK_BYTES) if model.languages else ():
-            evidence = model.evidence(raw, offsets[a : b + 1])
+            evidence, grams = model.evidence(raw, offsets[a : b + 1])
             best[a:b] = evidence.argmax(axis=1)
             score[a:b] = evidence.max(axis=1) / np.maximum(evidence.sum(axis=1), 1e-12)
+            chance[a:b] = model.chance_of_none(grams)
         best[~lettered], score[~lettered] = len(names) - 1, 0
+        unknown = lettered & (score == 0) & (chance < _UNLIKELY)
         kept = range(batch.num_columns - 2)
         yield pa.RecordBatch.from_arrays(
-            [*map(batch.column, kept), pa.array(names[best], pa.string()), pa.array(score)], [*(batch.schema.names[i] for i in kept), "lang_pred", "score"]
+            [*map(batch.column, kept), pa.array(names[best], pa.string()), pa.array(score), pa.array(unknown)],
+            [*(batch.schema.names[i] for i in kept), "lang_pred", "score", "is_unknown"],
         )
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """`keep` columns (not `text` itself) of every row with lang_pred and score.
+    """`keep` columns (not `text` itself) of every row with lang_pred, score and is_unknown.
 
     `score` is the winner's part of the evidence of all languages, 0 to 1; 0
     means that no known n-gram was found (lang_pred is then the first
-    language). Null texts and texts without a letter give `und` and 0.
+    language). Such a text `is_unknown` if it has so many n-grams that one in a
+    known language would hardly miss them all. Null texts and texts without a
+    letter give `und` and 0.
     """
     rows = docs.select(*keep, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    schema = StructType([*rows.schema.fields[: len(keep)], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*rows.schema.fields[: len(keep)], StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("is_unknown", BooleanType())])
     return rows.mapInArrow(lambda it: _predict(it, model), schema)

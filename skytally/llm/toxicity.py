@@ -22,8 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from skytally.llm.sampling import within_share
+from skytally.llm.storage import stored
+
 WINDOW_WORDS = 6
 TRAINING_DOCS = 4_000
+LONGEST_TRAINING_TEXT = 50_000
 SHARED_WORDS = 3_000
 OWN_WORDS = 200
 _MARK_BYTES = (2, 3, 4, 5, 7)
@@ -129,22 +133,29 @@ def train(toxic: list[str], ordinary: list[str], toxic_share: float) -> Toxicity
     return ToxicityModel(*contents, (float(w[0] + shift), *map(float, w[1:])))
 
 
-def fit_toxicity_model(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
-    """Learns from rows (text, toxic 0 or 1), about `training_docs` different texts of each label, chosen by a hash of the text.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS, longest: int = LONGEST_TRAINING_TEXT) -> ToxicityModel | None:
+    """Learns from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
 
-    Repeated texts count once. Rows with a null text or label are left out. None if either label is missing.
+    About `training_docs` different texts of each label, of at most `longest`
+    characters and chosen by a hash of the text, are read. Repeated texts count
+    once. Rows with a null id, text or label are left out. None if either label
+    is missing.
     """
-    labelled = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)")
-    size = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.countDistinct(F.md5("text")).alias("n")).collect()}
+    # Ids and digests alone are joined and counted; only the chosen texts travel.
+    texts = docs.where(F.length("text") <= longest).select("doc_id", F.md5("text").alias("digest"), F.xxhash64("text").alias("hashed"))
+    labelled = stored(texts.join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id").groupBy("toxic", "digest", "hashed").agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+    size = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(size) < 2:
         return None
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = [(F.col("toxic") == k) & (part < int(1_000_000 * min(1, training_docs / n))) for k, n in size.items()]
-    rows = labelled.where(chosen[0] | chosen[1]).distinct().orderBy(F.xxhash64("text")).collect()
-    texts = {k: [r["text"] for r in rows if r["toxic"] == k] for k in (0, 1)}
-    if not texts[0] or not texts[1]:
+    chosen = labelled.where(F.lit(False))
+    for toxic, n in size.items():
+        chosen = chosen.unionByName(labelled.where((F.col("toxic") == toxic) & within_share(F.col("hashed"), training_docs / n)))
+    fetched = docs.select("doc_id", "text", F.md5("text").alias("digest")).join(F.broadcast(chosen), ["doc_id", "digest"])
+    rows = fetched.select("toxic", "text", "hashed").distinct().orderBy("hashed", "toxic").collect()
+    samples = {k: [r["text"] for r in rows if r["toxic"] == k] for k in (0, 1)}
+    if not samples[0] or not samples[1]:
         return None
-    return train(texts[1], texts[0], size[1] / (size[0] + size[1]))
+    return train(samples[1], samples[0], size[1] / (size[0] + size[1]))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel | None) -> Iterator[pa.RecordBatch]:

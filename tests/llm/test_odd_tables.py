@@ -18,7 +18,7 @@ ODD = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = ["score", "lang_pred", "secrets", "copy", "row", "root", "document", "clean", "class_id", "key", "start", "length", "held_out", "toxic", "hit_id"]
-JOBS = [f for n, f in vars(jobs).items() if callable(f) and getattr(f, "__module__", "") == jobs.__name__ and n.startswith(("near", "document", "benchmark", "packed", "repeated"))]
+JOBS = [f for n, f in vars(jobs).items() if callable(f) and getattr(f, "__module__", "") == jobs.__name__ and n.startswith(("near", "document", "benchmark", "packed", "repeated", "source", "filter", "cut"))]
 
 
 def write_tables(spark, folder, rows, clashing):
@@ -48,7 +48,7 @@ def tables(request, spark):
 def test_every_job_runs(spark, tables, job):
     found = job(spark, tables)
     rows = found.collect()
-    per_document = job.__name__ not in ("nearest_embeddings", "document_licenses", "packed_documents")
+    per_document = job.__name__ not in ("nearest_embeddings", "document_licenses", "packed_documents", "source_divergence", "filter_interactions", "cut_sequences")
     if per_document:
         assert len(rows) == (len(ODD) if "test-odd" in tables else 0)
 
@@ -65,5 +65,5 @@ def test_pipeline_stages_keep_columns(spark, tables):
             assert docs.count() <= kept
             kept = docs.count()
     if "test-odd" in tables:
-        # The passage texts are contaminated; the others have no letters, or none of a known language.
-        assert {r["doc_id"] for r in docs.collect()} == {4, 5}
+        # The passage texts are contaminated, and others have no letters; "other text" is too short to rule out its language.
+        assert {r["doc_id"] for r in docs.collect()} == {1, 4, 5}
