@@ -20,16 +20,11 @@ from skytally.llm.storage import stored
 from skytally.sources.tables import table_path
 
 
-# With fewer letters, a text in a known language may well hold none of its n-grams.
-JUDGED_LETTERS = 12
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those long enough to judge with no trace of a known language."""
+    """Drops documents without letters, null texts among them, and those with no trace of a known language; short texts that may well lack one stay."""
     rows = docs.select("text", F.struct("*").alias("document"))
     found = predict_languages(rows, fit_language_model(docs), keep=("document",))
-    short = F.length(F.regexp_replace("document.text", r"\P{L}+", "")) < JUDGED_LETTERS
-    return found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") > 0) | short)).select("document.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("is_unknown")).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
