@@ -8,6 +8,8 @@ back from storage, so the result shows what was actually written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,19 +27,35 @@ from skytally.plans.pipeline import (
     REPORT_SCHEMA,
     IndicatorStore,
     backfill,
+    display,
     materialize_snapshot,
     newest_stored,
     readback,
 )
 from skytally.schemas import INDICATOR_SCHEMAS, RAW_FLIGHT_DATA, TYPED_FLIGHT_DATA
 from skytally.sources import fs
-from skytally.sources import LOSSLESS_CSV, CsvDialect, SnapshotTable, new_workspace, read_table
+from skytally.sources import LOSSLESS_CSV, CsvDialect, SnapshotTable, footer_session, new_workspace, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_flight")
 
 
+def _newest_key(spark: SparkSession, tables_dir: str) -> raw_zone.SnapshotKey | None:
+    """The newest snapshot of the raw zone; its date comes from file footers where they hold statistics."""
+    try:
+        return raw_zone.newest_key(_raw(footer_session(spark), tables_dir))
+    except Exception as exc:
+        log.warning("no newest key from file footers, reading the key columns: %s", str(exc).split("\n")[0])
+        return raw_zone.newest_key(_raw(spark, tables_dir))
+
+
+def _newest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_zone.snapshot(_raw(spark, tables_dir), _newest_key(spark, tables_dir))
+
+
 def _inputs(spark: SparkSession, tables_dir: str):
     return (
         read_table(spark, tables_dir, "flight_feed"),
@@ -56,12 +74,11 @@ def raw_zone_table(path: str, dialect: CsvDialect = LOSSLESS_CSV) -> SnapshotTab
 
 
 def _stored_indicator(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    key = raw_zone.newest_key(raw)
+    key = _newest_key(spark, tables_dir)
     if key is None:
         return spark.createDataFrame([], INDICATOR_SCHEMAS[name])
     store = IndicatorStore(new_workspace(spark, name), names=(name,))
-    materialize_snapshot(spark, raw, store, key)
+    materialize_snapshot(spark, _raw(spark, tables_dir), store, key)
     return newest_stored(spark, store, name)
 
 
@@ -98,18 +115,17 @@ def aircraft_manufacturer_with_most_active_flights(
 
 def longest_flight_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot: the longest flight when distances compare as text."""
-    snap = raw_zone.prepare(raw_zone.newest(_raw(spark, tables_dir)))
-    return ind.longest_flight(snap, as_text=True)
+    return ind.longest_flight(latest_snapshot(spark, tables_dir), as_text=True)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of the newest snapshot with sentinels as NULL; distance stays text."""
-    return raw_zone.prepare(raw_zone.newest(_raw(spark, tables_dir)))
+    return raw_zone.prepare(_newest(spark, tables_dir))
 
 
 def flights_with_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest snapshot rows that carry an airline code, distance as a number."""
-    snap = raw_zone.typed(raw_zone.newest(_raw(spark, tables_dir)))
+    snap = raw_zone.typed(_newest(spark, tables_dir))
     return snap.where(F.col("airline_icao").isNotNull())
 
 
@@ -118,12 +134,20 @@ def flights_with_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the five indicators of the newest raw snapshot; reports rows stored."""
-    raw = _raw(spark, tables_dir)
-    key = raw_zone.newest_key(raw)
+    key = _newest_key(spark, tables_dir)
     if key is None:
         return spark.createDataFrame([(name, None, None, 0) for name in INDICATOR_NAMES], REPORT_SCHEMA)
     store = IndicatorStore(new_workspace(spark, "indicators"))
-    return materialize_snapshot(spark, raw, store, key)
+    return materialize_snapshot(spark, _raw(spark, tables_dir), store, key)
+
+
+def indicator_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the newest snapshot's indicators and shows every stored row, with its snapshot."""
+    store = IndicatorStore(new_workspace(spark, "indicator-display"))
+    key = _newest_key(spark, tables_dir)
+    if key is not None:
+        materialize_snapshot(spark, _raw(spark, tables_dir), store, key)
+    return display(spark, store, key)
 
 
 def indicator_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +189,9 @@ def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_
     rows with their reason in the quarantine, by snapshot too. Returns the keys of the snapshots stored.
 
     The classified feed is written once to the shared folder and both tables are
-    made from it. A rerun replaces exactly the snapshots it covers: one that no
-    longer has accepted or rejected rows is emptied.
+    made from it. A rerun replaces the snapshots it writes. One that the feed
+    covers without an accepted (or rejected) row is emptied; one whose accepted
+    rows all lie beyond `limit` keeps what it holds.
     """
     work = f"{new_workspace(spark, 'classified')}/feed"
     classified = ex.classify(feed, details, airports)
@@ -178,9 +203,10 @@ def run_extract(spark, feed, details, airports, zone: SnapshotTable, quarantine_
     )
     covered = _keys(classified)
     stored = []
-    for table, rows, by in ((zone, ex.first_n(parts.accepted, limit), "id"), (quarantine, parts.rejected, "feed_seq")):
+    for table, found, most, by in ((zone, parts.accepted, limit, "id"), (quarantine, parts.rejected, None, "feed_seq")):
+        rows = ex.first_n(found, most)
         keys = _keys(rows)
-        gone = set(covered) - set(keys)
+        gone = set(covered) - set(_keys(found) if most else keys)
         stale = gone & set(table.snapshots(spark)) if gone and fs.exists(spark, table.path) else set()
         table.write(rows, cluster_by=(by,))
         for key in sorted(stale):
@@ -448,7 +474,7 @@ def sql_over_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     views, and reports per-snapshot volume through SQL."""
     raw = _raw(spark, tables_dir)
     store = IndicatorStore(new_workspace(spark, "sql-views"))
-    key = raw_zone.newest_key(raw)
+    key = _newest_key(spark, tables_dir)
     if key is not None:
         materialize_snapshot(spark, raw, store, key)
     views.register(spark, raw, store)

@@ -62,11 +62,11 @@ def feed_poll_summary(feed: DataFrame) -> DataFrame:
 
 
 def feed_duplicate_report(feed: DataFrame) -> DataFrame:
-    """Feed sequence numbers delivered in more than one row."""
+    """Feed sequence numbers delivered in more than one row, with the id of their earliest delivery."""
     return (
         feed.groupBy("feed_seq")
         .agg(
-            F.min("id").alias("id"),
+            F.min(F.struct("received_at", "id"))["id"].alias("id"),
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("received_at").alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
@@ -383,7 +383,7 @@ GROUP BY 1, 2
 """
 
 FEED_DUPLICATE_REPORT_SQL = """
-SELECT feed_seq, min(id) AS id, count(*)::BIGINT AS copies,
+SELECT feed_seq, arg_min(id, (received_at, id)) AS id, count(*)::BIGINT AS copies,
        count(DISTINCT received_at)::BIGINT AS deliveries,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM flight_feed GROUP BY feed_seq HAVING count(*) > 1

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.config import DISTANCE
+from skytally.config import DISTANCE, SNAPSHOT_KEY
 from skytally.functions import manufacturer_from_model, to_distance
 from skytally.operators import asc, desc, top_rows
 
@@ -35,15 +35,17 @@ def distinct_flights(df: DataFrame, keys: Sequence[str], name: str = "flights_nu
     return df.groupBy(*keys).agg(F.count_distinct("id").alias(name))
 
 
+_AIRLINE = ("airline_icao", "airline_name")
+
+
+def _leaders(counts: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Per group of `by`, the `names` with the most flights; ties go to the smallest names."""
+    return top_rows(counts, [desc("flights_number"), *map(asc, names)], by=by).select(*by, *names, "flights_number")
+
+
 def airline_with_most_flights(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The (airline_icao, airline_name) pair with the most distinct flights."""
-    counts = distinct_flights(df, [*by, "airline_icao", "airline_name"])
-    best = top_rows(
-        counts,
-        [desc("flights_number"), asc("airline_icao"), asc("airline_name")],
-        by=by,
-    )
-    return best.select(*by, "airline_icao", "airline_name", "flights_number")
+    return _leaders(distinct_flights(df, [*by, *_AIRLINE]), by, _AIRLINE)
 
 
 def airline_with_most_active_regional_flights_by_continent(
@@ -51,13 +53,7 @@ def airline_with_most_active_regional_flights_by_continent(
 ) -> DataFrame:
     """Per continent, the airline with the most distinct same-continent flights."""
     reg = regional(df).withColumnRenamed("origin_airport_continent", "continent")
-    counts = distinct_flights(reg, [*by, "continent", "airline_icao", "airline_name"])
-    best = top_rows(
-        counts,
-        [desc("flights_number"), asc("airline_icao"), asc("airline_name")],
-        by=[*by, "continent"],
-    )
-    return best.select(*by, "continent", "airline_icao", "airline_name", "flights_number")
+    return _leaders(distinct_flights(reg, [*by, "continent", *_AIRLINE]), [*by, "continent"], _AIRLINE)
 
 
 _LONGEST_COLUMNS = (
@@ -119,9 +115,7 @@ def aircraft_manufacturer_with_most_active_flights(
 ) -> DataFrame:
     """The manufacturer (first word of the model) with the most distinct flights."""
     m = df.select(*by, "id", manufacturer_from_model(F.col("aircraft_model")).alias("aircraft_manufacturer"))
-    counts = distinct_flights(m, [*by, "aircraft_manufacturer"])
-    best = top_rows(counts, [desc("flights_number"), asc("aircraft_manufacturer")], by=by)
-    return best.select(*by, "aircraft_manufacturer", "flights_number")
+    return _leaders(distinct_flights(m, [*by, "aircraft_manufacturer"]), by, ("aircraft_manufacturer",))
 
 
 # One mapping of indicator name to plan, shared by every job that stores,
@@ -137,6 +131,88 @@ INDICATORS: dict[str, Indicator] = {
 }
 
 
+# ---------------------------------------------------------------- every snapshot at once
+
+# What the indicators need of a flight; everything else is left out of the sightings.
+_SIGHTING = (
+    "id",
+    "aircraft_model",
+    *_AIRLINE,
+    "origin_airport_name",
+    "destination_airport_name",
+    "origin_airport_continent",
+    "destination_airport_continent",
+    DISTANCE,
+)
+
+# Groups whose distinct flights or mean distance an indicator compares, within each snapshot.
+_GROUPS = {
+    "airline_with_most_flights": _AIRLINE,
+    "airline_with_most_active_regional_flights_by_continent": ("continent", *_AIRLINE),
+    "average_flight_length_by_continent": ("continent",),
+    "aircraft_manufacturer_with_most_active_flights": ("aircraft_manufacturer",),
+}
+
+
+def sightings(df: DataFrame) -> DataFrame:
+    """The distinct rows of every snapshot, in the columns that indicators use, with `n`, how often each occurs.
+
+    Sightings of two parts of a snapshot add up to those of the whole: put them
+    together and pass them to `merged_sightings`.
+    """
+    return df.groupBy(*SNAPSHOT_KEY, *_SIGHTING).agg(F.count("*").alias("n"))
+
+
+def merged_sightings(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SNAPSHOT_KEY, *_SIGHTING).agg(F.sum("n").alias("n"))
+
+
+def group_totals(seen: DataFrame) -> DataFrame:
+    """Distinct flights and summed distances of every group of every snapshot, in one pass over the sightings.
+
+    `indicator` names the indicator that a row feeds; columns outside its
+    groups are NULL.
+    """
+    names = (*SNAPSHOT_KEY, "continent", *_AIRLINE, "aircraft_manufacturer")
+    same = F.col("origin_airport_continent") == F.col("destination_airport_continent")
+    hundredths = F.round(to_distance(F.col(DISTANCE)) * 100).cast("long")
+    rows = seen.select(
+        *SNAPSHOT_KEY, *_AIRLINE, "id", "n",
+        F.when(same, F.col("origin_airport_continent")).alias("continent"),
+        manufacturer_from_model(F.col("aircraft_model")).alias("aircraft_manufacturer"),
+        hundredths.alias("h"),
+    )
+    totals = rows.groupingSets([[*SNAPSHOT_KEY, *g] for g in _GROUPS.values()], *names).agg(
+        F.grouping_id().alias("absent"),
+        F.count_distinct("id").alias("flights_number"),
+        F.sum(F.col("h") * F.col("n")).alias("h_sum"),
+        F.sum(F.when(F.col("h").isNotNull(), F.col("n")).otherwise(0)).alias("h_count"),
+    )
+    # Spark numbers a grouping by its absent columns, one bit each, the last column lowest.
+    absent = {name: sum(1 << i for i, c in enumerate(reversed(names)) if c not in (*SNAPSHOT_KEY, *g)) for name, g in _GROUPS.items()}
+    indicator = F.coalesce(*(F.when(F.col("absent") == bits, F.lit(name)) for name, bits in absent.items()))
+    return totals.withColumn("indicator", indicator).drop("absent")
+
+
+def indicators_of_totals(seen: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+    """All five indicators of every snapshot, from its sightings and their `group_totals`."""
+    by = list(SNAPSHOT_KEY)
+    of = {name: totals.where(F.col("indicator") == name) for name in _GROUPS}
+    regional_airlines = of["airline_with_most_active_regional_flights_by_continent"].where("continent is not null")
+    lengths = of["average_flight_length_by_continent"].where("continent is not null")
+    return {
+        "airline_with_most_flights": _leaders(of["airline_with_most_flights"], by, _AIRLINE),
+        "airline_with_most_active_regional_flights_by_continent": _leaders(regional_airlines, [*by, "continent"], _AIRLINE),
+        "longest_flight": longest_flight(seen, by),
+        "average_flight_length_by_continent": lengths.select(
+            *by, "continent", exact_mean_2dp(F.col("h_sum"), F.col("h_count")).alias("average_flight_length_km")
+        ),
+        "aircraft_manufacturer_with_most_active_flights": _leaders(
+            of["aircraft_manufacturer_with_most_active_flights"], by, ("aircraft_manufacturer",)
+        ),
+    }
+
+
 # Expected results as SQL (DuckDB dialect) over the tables registered under their names.
 # `NEWEST_RAW_SQL` is the newest raw snapshot with sentinels as NULL.
 NULLED_COLUMNS_SQL = """

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytally.config import INDICATOR_NAMES
+from skytally.config import INDICATOR_NAMES, SNAPSHOT_KEY
+from skytally.plans import indicators as ind
 from skytally.plans import raw_zone
 from skytally.plans.indicators import INDICATORS
-from skytally.schemas import INDICATOR_SCHEMAS
+from skytally.schemas import DISPLAY_SCHEMA, INDICATOR_SCHEMAS
+from skytally.sources import fs, new_workspace
 from skytally.sources.zone import LOSSLESS_CSV, CsvDialect, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -46,8 +48,6 @@ class IndicatorStore:
     @classmethod
     def create(cls, spark: SparkSession, root: str, names: Sequence[str] = INDICATOR_NAMES) -> "IndicatorStore":
         """A store in a folder that must not exist yet, owned by this run."""
-        from skytally.sources import fs
-
         if fs.exists(spark, root):
             raise FileExistsError(f"{root} already exists; pick a new folder for a new store")
         return cls(root, names, owned=True)
@@ -93,35 +93,49 @@ def materialize_snapshot(
 
 
 def backfill(spark: SparkSession, raw: DataFrame, store: IndicatorStore) -> DataFrame:
-    """Stores every indicator for every snapshot of `raw` in one pass per indicator.
+    """Stores every indicator for every snapshot of `raw`, which is read once.
 
-    Each plan groups by (date, hour) as well, so all snapshots are computed
-    together and written in one job per indicator, one file per snapshot;
-    snapshots whose indicator is empty get an empty folder, so a rerun leaves
-    identical tables. Returns the rows stored per indicator and snapshot,
-    counted on the cached results that were written (one row per snapshot).
+    The rows are first reduced to sightings in the shared folder. Returns the
+    rows stored per indicator and snapshot (one row each).
     """
-    prepared = raw_zone.prepare(raw)
-    keys = [
-        (r["date"], r["hour"])
-        for r in raw.select("date", "hour").distinct().orderBy("date", "hour").collect()
-    ]
-    by = ("date", "hour")
+    seen = ind.sightings(raw_zone.prepare(raw))
+    path = new_workspace(spark, "sightings")
+    seen.write.parquet(path)
+    return store_snapshots(spark, spark.read.schema(seen.schema).parquet(path), store)
+
+
+def store_snapshots(spark: SparkSession, seen: DataFrame, store: IndicatorStore) -> DataFrame:
+    """Stores every indicator for every snapshot that `seen`, a table of sightings, holds.
+
+    All snapshots are computed together and written in one job per indicator,
+    one file per snapshot; snapshots whose indicator is empty get an empty
+    folder, so a rerun leaves identical tables. Returns the rows stored per
+    indicator and snapshot, counted on the results that were written.
+    """
+    by = list(SNAPSHOT_KEY)
+    totals = ind.group_totals(seen).persist()
     report = []
-    for name in store.names:
-        table = store.table(name)
-        result = INDICATORS[name](prepared, by=by).persist()
-        try:
-            counts = {(r["date"], r["hour"]): r["n"] for r in result.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
-            if counts:
-                table.write(result, one_file_per_snapshot=True)
-        finally:
-            result.unpersist()
-        empty = spark.createDataFrame([], INDICATOR_SCHEMAS[name])
-        for key in keys:
-            if key not in counts:
-                table.replace_snapshot(empty, key)
-            report.append((name, key[0], int(key[1]), int(counts.get(key, 0))))
+    try:
+        # Every sighting has an airline group, NULL or not, so the totals name every snapshot.
+        keys = [(r["date"], r["hour"]) for r in totals.select(*by).distinct().orderBy(*by).collect()]
+        for name, result in ind.indicators_of_totals(seen, totals).items():
+            if name not in store.names:
+                continue
+            table = store.table(name)
+            result = result.persist()
+            try:
+                counts = {(r["date"], r["hour"]): r["count"] for r in result.groupBy(*by).count().collect()}
+                if counts:
+                    table.write(result, one_file_per_snapshot=True)
+            finally:
+                result.unpersist()
+            empty = spark.createDataFrame([], INDICATOR_SCHEMAS[name])
+            for key in keys:
+                if key not in counts:
+                    table.replace_snapshot(empty, key)
+                report.append((name, key[0], int(key[1]), int(counts.get(key, 0))))
+    finally:
+        totals.unpersist()
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -147,14 +161,33 @@ def readback(spark: SparkSession, store: IndicatorStore, key=None) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def stored_indicators(spark: SparkSession, store: IndicatorStore, key=None) -> dict[str, DataFrame]:
-    """The rows of every indicator's snapshot `key`, by default its newest, with date and hour, for display."""
-    out = {}
+def display(spark: SparkSession, store: IndicatorStore, key=None) -> DataFrame:
+    """Every row of each indicator's snapshot `key`, by default its newest, with the indicator's name.
+
+    All indicators share one layout; columns that one lacks are NULL. A
+    missing or unreadable table is logged and left out. An indicator has at
+    most one row per continent, so the rows pass through the driver, which is
+    how an unreadable file is noticed here and not by the reader.
+    """
+    rows = []
+    for name in store.names:
+        try:
+            table = store.table(name)
+            found = key or table.newest_snapshot(spark)
+            if found is not None:
+                rows += [{"indicator": name, **r.asDict()} for r in table.read_snapshot(spark, found).collect()]
+        except Exception as exc:  # one failing table must not stop the rest
+            log.error("indicator %s could not be read back: %s", name, exc)
+    return spark.createDataFrame([tuple(r.get(f.name) for f in DISPLAY_SCHEMA) for r in rows], DISPLAY_SCHEMA)
+
+
+def history(spark: SparkSession, store: IndicatorStore) -> DataFrame:
+    """Every stored row of every indicator and snapshot, in the layout of `display`."""
+    out = spark.createDataFrame([], DISPLAY_SCHEMA)
     for name in store.names:
         table = store.table(name)
-        found = key or table.newest_snapshot(spark)
-        if found is not None:
-            out[name] = table.read_snapshot(spark, found).select("date", "hour", *table.columns)
+        if fs.exists(spark, table.path):
+            out = out.unionByName(table.read(spark).withColumn("indicator", F.lit(name)), allowMissingColumns=True)
     return out
 
 
@@ -206,6 +239,54 @@ SELECT indicator, date, hour, rows::BIGINT AS rows FROM counts JOIN newest USING
 
 INDICATOR_READBACK_SQL = MATERIALIZE_INDICATORS_SQL
 
+# Rows of all five indicators for every snapshot of `rf` (raw rows with sentinels as NULL).
+INDICATOR_ROWS_SQL = """
+, shown AS (
+  SELECT 'airline_with_most_flights' AS indicator, * FROM (
+    SELECT date, hour, airline_icao, airline_name, count(DISTINCT id)::BIGINT AS flights_number
+    FROM rf GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY date, hour ORDER BY flights_number DESC,
+            airline_icao ASC NULLS LAST, airline_name ASC NULLS LAST) = 1)
+  UNION ALL BY NAME
+  SELECT 'airline_with_most_active_regional_flights_by_continent' AS indicator, * FROM (
+    SELECT date, hour, origin_airport_continent AS continent, airline_icao, airline_name,
+           count(DISTINCT id)::BIGINT AS flights_number
+    FROM rf WHERE origin_airport_continent = destination_airport_continent GROUP BY 1, 2, 3, 4, 5
+    QUALIFY row_number() OVER (PARTITION BY date, hour, continent ORDER BY flights_number DESC,
+            airline_icao ASC NULLS LAST, airline_name ASC NULLS LAST) = 1)
+  UNION ALL BY NAME
+  SELECT 'longest_flight' AS indicator, * FROM (
+    SELECT date, hour, id, aircraft_model, airline_name, origin_airport_name, destination_airport_name,
+           TRY_CAST(distance_origine_destination_airports_km AS DOUBLE) AS distance_origine_destination_airports_km
+    FROM rf
+    QUALIFY row_number() OVER (PARTITION BY date, hour ORDER BY
+            TRY_CAST(rf.distance_origine_destination_airports_km AS DOUBLE) DESC NULLS LAST,
+            id ASC NULLS LAST, aircraft_model ASC NULLS LAST, airline_name ASC NULLS LAST,
+            origin_airport_name ASC NULLS LAST, destination_airport_name ASC NULLS LAST) = 1)
+  UNION ALL BY NAME
+  SELECT 'average_flight_length_by_continent' AS indicator, date, hour, continent,
+         CASE WHEN count(h) > 0 THEN floor((2 * sum(h) + count(h)) / (2 * count(h))) / 100.0 END::DOUBLE
+           AS average_flight_length_km
+  FROM (SELECT date, hour, origin_airport_continent AS continent,
+               round(TRY_CAST(distance_origine_destination_airports_km AS DOUBLE) * 100)::BIGINT AS h
+        FROM rf WHERE origin_airport_continent = destination_airport_continent)
+  GROUP BY date, hour, continent
+  UNION ALL BY NAME
+  SELECT 'aircraft_manufacturer_with_most_active_flights' AS indicator, * FROM (
+    SELECT date, hour, split_part(aircraft_model, ' ', 1) AS aircraft_manufacturer,
+           count(DISTINCT id)::BIGINT AS flights_number
+    FROM rf GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY date, hour ORDER BY flights_number DESC,
+            aircraft_manufacturer ASC NULLS LAST) = 1)
+)
+SELECT indicator, date, hour, continent, airline_icao, airline_name, aircraft_manufacturer, flights_number,
+       average_flight_length_km, id, aircraft_model, origin_airport_name, destination_airport_name,
+       distance_origine_destination_airports_km
+FROM shown
+"""
+
+INDICATOR_DISPLAY_SQL = ind.NEWEST_RAW_SQL + ", rf AS (SELECT * FROM snap)" + INDICATOR_ROWS_SQL
+
 RAW_RETENTION_PURGE_SQL = """
 SELECT date, hour, count(*)::BIGINT AS rows,
        date <= (SELECT max(date) FROM raw_flight) - INTERVAL 3 DAY AS expired

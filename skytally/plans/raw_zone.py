@@ -1,9 +1,9 @@
 """The raw zone as the indicator jobs see it.
 
 `prepare` turns sentinel text into NULL; `typed` also reads the distance as a
-number. `newest_key` finds the greatest (date, hour) pair and `newest` keeps
-only that snapshot through a literal filter, which the scan uses to prune
-folders (or Parquet row groups) instead of ranking every row.
+number. `newest_key` finds the greatest (date, hour) pair and `snapshot` keeps
+one snapshot through a literal filter, which the scan uses to prune folders
+(or Parquet row groups) instead of ranking every row.
 """
 
 from __future__ import annotations
@@ -33,16 +33,17 @@ def typed(raw: DataFrame) -> DataFrame:
 def newest_key(raw: DataFrame) -> SnapshotKey | None:
     """The greatest (date, hour) pair, date first, among the rows of `raw`.
 
-    One aggregate over the two key columns decides, with a fixed-width buffer
-    (hours since the epoch) so it stays a hash aggregate. For a whole stored
-    zone, `SnapshotTable.newest_snapshot` answers from the folder names.
+    The greatest date comes first, then the greatest hour among its rows, so
+    the hour's filter prunes all other days. On a table read through
+    `footer_session` file footers give the date without reading any row; on a
+    filtered one both steps read the key columns. For a whole stored zone,
+    `SnapshotTable.newest_snapshot` answers from the folder names.
     """
-    hours = F.unix_date("date").cast("long") * 24 + F.col("hour").cast("long")
-    row = raw.select(F.max(hours).alias("h")).first()
-    if row is None or row["h"] is None:
-        return None
-    h = int(row["h"])
-    return Date.fromordinal(Date(1970, 1, 1).toordinal() + h // 24), h % 24
+    day = raw.select(F.max("date")).first()[0]
+    hour = None if day is None else raw.where(F.col("date") == F.lit(day)).select(F.max("hour")).first()[0]
+    if day is not None and hour is None:  # that day's rows carry no hour
+        return newest_key(raw.where("hour is not null"))
+    return None if day is None else (day, hour)
 
 
 def snapshot(raw: DataFrame, key: SnapshotKey | None) -> DataFrame:

@@ -77,6 +77,12 @@ TYPED_FLIGHT = _struct(
     *SNAPSHOT_FIELDS,
 )
 
+# An accepted feed row with its place in the feed, as the streaming ingest stores it.
+ACCEPTED_FLIGHT = _struct(("feed_seq", _L), *[(f.name, f.dataType) for f in TYPED_FLIGHT_DATA], *SNAPSHOT_FIELDS)
+
+# A rejected feed row in the quarantine.
+REJECTED_FLIGHT = _struct(("feed_seq", _L), ("id", _S), ("reason", _S), *SNAPSHOT_FIELDS)
+
 INPUT_SCHEMAS = {
     "flight_feed": FLIGHT_FEED,
     "flight_details": FLIGHT_DETAILS,
@@ -108,6 +114,26 @@ INDICATOR_SCHEMAS = {
     ),
 }
 
+# Flights that the windowed airline counts have taken.
+WINDOW_FLIGHTS = _struct(("window_start", _TS), ("window_end", _TS), ("airline_icao", _S), ("id", _S))
+
+# Rows of all indicators in one table.
+DISPLAY_SCHEMA = _struct(
+    ("indicator", _S),
+    *SNAPSHOT_FIELDS,
+    ("continent", _S),
+    ("airline_icao", _S),
+    ("airline_name", _S),
+    ("aircraft_manufacturer", _S),
+    ("flights_number", _L),
+    ("average_flight_length_km", _D),
+    ("id", _S),
+    ("aircraft_model", _S),
+    ("origin_airport_name", _S),
+    ("destination_airport_name", _S),
+    ("distance_origine_destination_airports_km", _D),
+)
+
 
 def with_snapshot(schema: T.StructType) -> T.StructType:
     """The schema followed by the snapshot key columns."""

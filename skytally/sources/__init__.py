@@ -1,6 +1,6 @@
 """Readers and writers: input tables, the snapshot-partitioned zones, workspaces."""
 
-from skytally.sources.tables import read_table
+from skytally.sources.tables import footer_session, read_table
 from skytally.sources.workspace import new_workspace, shared_dir
 from skytally.sources.zone import (
     LEGACY_CSV,
@@ -14,6 +14,7 @@ __all__ = [
     "LOSSLESS_CSV",
     "CsvDialect",
     "SnapshotTable",
+    "footer_session",
     "new_workspace",
     "read_table",
     "shared_dir",

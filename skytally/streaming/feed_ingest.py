@@ -6,9 +6,7 @@ the batch extract does (same joins to details and airports, same reasons),
 quarantines rejected rows and rewrites the snapshots its accepted rows belong
 to, however late they arrive.
 
-State lives in three Parquet folders under `root`: `seen` (every feed_seq
-taken, partitioned by feed_seq range and batch id, so a batch reads only the
-ranges it carries, wherever a replay's poll time falls), `quarantine` and the
+State lives under `root`: the ledger of deliveries taken, `quarantine` and the
 zone itself (both partitioned by snapshot).
 """
 
@@ -18,15 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.config import RAW_COLUMNS
-from skytally.functions import snapshot_date, snapshot_hour
 from skytally.plans import extract as ex
-from skytally.plans.feed_reports import first_delivery
-from skytally.schemas import FLIGHT_FEED
+from skytally.schemas import ACCEPTED_FLIGHT, FLIGHT_FEED, REJECTED_FLIGHT
 from skytally.sources import fs
+from skytally.streaming.deliveries import DeliveryLedger
 from skytally.streaming.merge import rewrite_partitions
 
 KEY = ["date", "hour"]
-SEQ_RANGE = 1_000_000
 
 
 class FeedIngest:
@@ -37,34 +33,17 @@ class FeedIngest:
         self.airports = airports
         self.root = root.rstrip("/")
         self.zone = f"{self.root}/raw/flight"
-        self.seen = f"{self.root}/state/seen"
+        self.ledger = DeliveryLedger(spark, f"{self.root}/state/seen")
         self.quarantine = f"{self.root}/quarantine/flight"
         self.checkpoint = f"{self.root}/checkpoints/feed"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> list[tuple]:
+        """Takes one batch; returns the snapshots that accepted rows went to."""
         spark = self.spark
-        fresh = first_delivery(batch).withColumn("date", snapshot_date(F.col("polled_at"))).withColumn(
-            "hour", snapshot_hour(F.col("polled_at"))
-        )
-        fresh = fresh.withColumn("seq_range", F.floor(F.col("feed_seq") / F.lit(SEQ_RANGE))).checkpoint()
-        ranges = [r["seq_range"] for r in fresh.select("seq_range").distinct().collect()]
-        if not ranges:
-            return
-        if fs.exists(spark, self.seen):
-            earlier = (
-                spark.read.parquet(self.seen)
-                .where(F.col("seq_range").isin(ranges) & (F.col("batch_id") < F.lit(batch_id)))
-                .select("feed_seq")
-            )
-            fresh = fresh.join(earlier, "feed_seq", "left_anti").checkpoint()
-        (
-            fresh.select("feed_seq", "seq_range", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("seq_range", "batch_id")
-            .parquet(self.seen)
-        )
-        classified = ex.classify(fresh.drop("date", "hour", "seq_range"), self.details, self.airports).checkpoint()
+        fresh = self.ledger.take(batch, batch_id)
+        # Only the batch's own flights need their newest details looked up.
+        details = self.details.join(fresh.select("id").distinct(), "id", "left_semi")
+        classified = ex.classify(fresh, details, self.airports).checkpoint()
         parts = ex.split(classified)
         (
             parts.rejected.withColumn("batch_id", F.lit(batch_id))
@@ -73,7 +52,7 @@ class FeedIngest:
             .partitionBy(*KEY, "batch_id")
             .parquet(self.quarantine)
         )
-        rewrite_partitions(
+        return rewrite_partitions(
             spark,
             self.zone,
             parts.accepted.select("feed_seq", *RAW_COLUMNS, *KEY),
@@ -93,8 +72,13 @@ class FeedIngest:
         q.awaitTermination()
 
     def result(self) -> DataFrame:
-        """Accepted rows stored so far, one per feed_seq."""
-        return self.spark.read.parquet(self.zone).select("feed_seq", *RAW_COLUMNS, *KEY)
+        """Accepted rows stored so far, one per feed_seq; none before the first file."""
+        if not fs.exists(self.spark, self.zone):
+            return self.spark.createDataFrame([], ACCEPTED_FLIGHT)
+        return self.spark.read.schema(ACCEPTED_FLIGHT).parquet(self.zone)
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine)
+        """Rejected rows so far, with their reason."""
+        if not fs.exists(self.spark, self.quarantine):
+            return self.spark.createDataFrame([], REJECTED_FLIGHT)
+        return self.spark.read.schema(REJECTED_FLIGHT).parquet(self.quarantine)

@@ -1,25 +1,28 @@
 """Keeping every snapshot's indicators current as raw-zone files arrive.
 
-The raw zone is read as a stream of files. A micro-batch is used only to
-learn which snapshots received files; those snapshots are then recomputed in
-full from the stored zone (a pruned batch read), because a file may hold only
-part of a snapshot and distinct counts cannot be added up across files. All
-five indicator tables are rewritten for exactly those snapshots, so a late
-file for an old snapshot recomputes that snapshot and nothing else.
+The raw zone is read as a stream of files. Each micro-batch is reduced to its
+sightings (the distinct rows in the columns that indicators use, with their
+number), which are stored by snapshot. A snapshot's indicators come from all
+its stored sightings, so a late file adds its own to them and the zone's files
+are never read again. A batch that is replayed after a failure replaces the
+sightings it had stored, so nothing counts twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skytally.config import SNAPSHOT_KEY
+from skytally.plans import indicators as ind
 from skytally.plans import raw_zone
-from skytally.plans.indicators import INDICATORS
-from skytally.plans.pipeline import IndicatorStore
-from skytally.schemas import INDICATOR_SCHEMAS
+from skytally.plans.pipeline import IndicatorStore, store_snapshots
+from skytally.schemas import INDICATOR_SCHEMAS, with_snapshot
+from skytally.sources import fs
 from skytally.sources.zone import SnapshotTable
 from skytally.streaming.merge import touched_rows
 
-KEY = ["date", "hour"]
+KEY = list(SNAPSHOT_KEY)
 
 
 class IndicatorRefresh:
@@ -28,25 +31,23 @@ class IndicatorRefresh:
         self.zone = zone
         self.root = root.rstrip("/")
         self.store = IndicatorStore(f"{self.root}/transformed")
+        self.sightings = f"{self.root}/state/sightings"
         self.checkpoint = f"{self.root}/checkpoints/indicators"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        keys = [(r["date"], r["hour"]) for r in batch.select(*KEY).distinct().collect()]
-        if not keys:
-            return
-        touched = raw_zone.prepare(touched_rows(self.zone.read(spark), KEY, keys))
-        for name in self.store.names:
-            table = self.store.table(name)
-            result = INDICATORS[name](touched, by=KEY).persist()
-            have = {(r["date"], r["hour"]) for r in result.select(*KEY).distinct().collect()}
-            if have:
-                table.write(result, one_file_per_snapshot=True)
-            result.unpersist()
-            empty = spark.createDataFrame([], INDICATOR_SCHEMAS[name])
-            for key in keys:
-                if key not in have:
-                    table.replace_snapshot(empty, key)
+        seen = ind.sightings(raw_zone.prepare(batch)).withColumn("batch_id", F.lit(batch_id))
+        # One task a snapshot writes its file; several snapshots can share a task.
+        (
+            seen.repartition(*KEY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*KEY, "batch_id")
+            .parquet(self.sightings)
+        )
+        stored = self.spark.read.schema(seen.schema).parquet(self.sightings)
+        keys = [(r["date"], r["hour"]) for r in stored.where(F.col("batch_id") == batch_id).select(*KEY).distinct().collect()]
+        if keys:
+            store_snapshots(self.spark, ind.merged_sightings(touched_rows(stored, KEY, keys)), self.store)
 
     def run_available(self) -> None:
         """Processes every zone file not yet processed, then stops."""
@@ -60,6 +61,8 @@ class IndicatorRefresh:
         q.awaitTermination()
 
     def result(self, name: str = "airline_with_most_flights") -> DataFrame:
-        """One indicator's rows for every snapshot refreshed so far."""
+        """One indicator's rows for every snapshot refreshed so far; none before the first file."""
         table = self.store.table(name)
+        if not fs.exists(self.spark, table.path):
+            return self.spark.createDataFrame([], with_snapshot(INDICATOR_SCHEMAS[name])).select(*KEY, *table.columns)
         return table.read(self.spark).select(*KEY, *table.columns)

@@ -49,17 +49,17 @@ def rewrite_partitions(
     batch: DataFrame,
     part_cols: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> list[tuple]:
     """Replaces the partitions of `path` that `batch` touches with
     `combine(stored rows of those partitions ∪ batch)`.
 
     The touched partition keys are collected to the driver; there is one per
     partition value in the batch (snapshots, windows or hash buckets), never
-    one per row.
+    one per row. Returns them.
     """
     keys = [tuple(r) for r in batch.select(*part_cols).distinct().collect()]
     if not keys:
-        return
+        return []
     rows = batch
     if fs.exists(spark, path):
         stored = touched_rows(spark.read.schema(batch.schema).parquet(path), part_cols, keys)
@@ -71,3 +71,4 @@ def rewrite_partitions(
         .partitionBy(*part_cols)
         .parquet(path)
     )
+    return keys

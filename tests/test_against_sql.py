@@ -44,6 +44,7 @@ CASES = {
     "materialize_indicators": (jobs.materialize_indicators, pl.MATERIALIZE_INDICATORS_SQL),
     "indicator_backfill": (jobs.indicator_backfill, pl.INDICATOR_BACKFILL_SQL),
     "indicator_readback": (jobs.indicator_readback, pl.INDICATOR_READBACK_SQL),
+    "indicator_display": (jobs.indicator_display, pl.INDICATOR_DISPLAY_SQL),
     "raw_retention_purge": (jobs.raw_retention_purge, pl.RAW_RETENTION_PURGE_SQL),
     "extract_flight_snapshot": (jobs.extract_flight_snapshot, ex.EXTRACT_FLIGHT_SNAPSHOT_SQL),
     "rejected_records": (jobs.rejected_records, ex.REJECTED_RECORDS_SQL),

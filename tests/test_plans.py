@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from skytally import jobs
 from skytally.plans import extract as ex
-from skytally.plans import raw_zone, zone_reports
-from skytally.sources import SnapshotTable, read_table
+from skytally.plans import pipeline, raw_zone, zone_reports
+from skytally.sources import SnapshotTable, footer_session, read_table
 from skytally.schemas import RAW_FLIGHT_DATA
 
 
@@ -55,3 +57,24 @@ def test_distinct_counts_aggregate_partially_before_the_shuffle(spark, small_dir
     plan = _plan(zone_reports.top3_airlines_per_snapshot(raw))
     assert "partial_count" in plan or "partial_count(distinct" in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_backfill_reads_the_raw_zone_once(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "raw_flight")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    pipeline.backfill(spark, raw.mapInArrow(counted, raw.schema), pipeline.IndicatorStore(f"{scratch}/transformed"))
+    assert read.value == raw.count()
+
+
+def test_newest_date_comes_from_file_footers(spark, small_dir):
+    raw = read_table(footer_session(spark), small_dir, "raw_flight")
+    plan = _plan(raw.select(F.max("date")))
+    assert "PushedAggregation: [MAX(date)]" in plan
+    assert raw_zone.newest_key(raw) == raw_zone.newest_key(read_table(spark, small_dir, "raw_flight"))
+    assert raw_zone.newest_key(raw.where("date < '2026-03-10'"))[0].day == 9

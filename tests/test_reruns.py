@@ -48,6 +48,19 @@ def test_a_capped_run_stores_that_many_flights(spark, polls, scratch):
     assert zone.read(spark).count() == 3
 
 
+def test_a_capped_run_leaves_snapshots_beyond_its_cap(spark, polls, scratch):
+    feeds, details, airports, hours = polls
+    zone, quarantine = jobs.raw_zone_table(f"{scratch}/raw"), f"{scratch}/quarantine"
+    both = feeds[0].unionByName(feeds[1])
+    jobs.run_extract(spark, both, details, airports, zone, quarantine)
+    day, (later, earlier) = dt.date(2026, 3, 4), hours
+    before = sorted(map(tuple, zone.read_snapshot(spark, (day, later)).collect()))
+    # The cap is met in the earlier poll, whose rows come first in the feed.
+    assert jobs.run_extract(spark, both, details, airports, zone, quarantine, limit=2) == [(day, earlier)]
+    assert zone.read_snapshot(spark, (day, earlier)).count() == 2
+    assert sorted(map(tuple, zone.read_snapshot(spark, (day, later)).collect())) == before != []
+
+
 def test_ten_thousand_touched_snapshots(spark):
     keys = [(dt.date(2020, 1, 1) + dt.timedelta(days=k // 24), k % 24) for k in range(20_000)]
     stored = spark.createDataFrame(keys, "date date, hour int")

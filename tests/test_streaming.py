@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from skytally.plans import extract as ex
+from skytally.plans import indicators as ind
 from skytally.plans import raw_zone
 from skytally.plans.feed_reports import first_delivery
 from skytally.plans.indicators import airline_with_most_flights
@@ -15,6 +16,7 @@ from skytally.sources import SnapshotTable
 from skytally.streaming.details_upsert import DetailsUpsert
 from skytally.streaming.feed_ingest import FeedIngest
 from skytally.streaming.indicator_refresh import IndicatorRefresh
+from skytally.streaming.scheduled_refresh import ScheduledRefresh
 from skytally.streaming.window_counts import AirlineWindowCounts
 
 UTC = dt.timezone.utc
@@ -122,10 +124,15 @@ def test_indicator_refresh_recomputes_snapshot_of_late_file(spark, scratch):
     assert first == {(d, 0): ("AAA", 1), (d, 2): ("BBB", 1)}
     zone.append(spark.createDataFrame(late, RAW_FLIGHT))
     job.run_available()
+    # The last batch runs again, as after a failure between its writes and its commit.
+    job.process(spark.createDataFrame(late, RAW_FLIGHT), 1)
     got = sorted(tuple(r) for r in job.result().collect())
     all_rows = raw_zone.prepare(spark.createDataFrame(rows + late, RAW_FLIGHT))
     want = sorted(tuple(r) for r in airline_with_most_flights(all_rows, by=("date", "hour")).collect())
     assert got == want
+    for name in job.store.names:
+        expected = ind.INDICATORS[name](all_rows, by=("date", "hour")).collect()
+        assert sorted(map(tuple, job.result(name).collect())) == sorted(map(tuple, expected)), name
     assert dict(((r.date, r.hour), r.flights_number) for r in job.result().collect())[(d, 0)] == 3
 
 
@@ -162,3 +169,30 @@ def test_feed_ingest_takes_a_replay_with_another_poll_time_once(spark, scratch):
     job.run_available()
     got = [(r.feed_seq, r.hour) for r in job.result().collect()]
     assert got == [(1, 0)]
+
+
+def test_window_counts_take_the_earliest_delivery(spark, scratch):
+    # Made-up replays with another id, airline and poll time; the last comes after the window's lateness.
+    first = [(1, t(1, 0, 1), t(1, 0, 2), "f1", "AAA", "P01", "P02"), (2, t(1, 0, 1), t(1, 0, 2), "f2", "AAA", "P01", "P02")]
+    replays = [(1, t(1, 0, 1), t(1, 1, 0), "f9", "BBB", "P01", "P02"), (2, t(1, 2, 1), t(1, 3, 0), "f2", "AAA", "P01", "P02"), (1, t(1, 0, 1), t(1, 23, 0), "f1", "AAA", "P01", "P02")]
+    job = AirlineWindowCounts(spark, f"{scratch}/feed", scratch)
+    assert job.result().collect() == []
+    for rows in (first, replays[:1], replays[1:]):
+        _feed(spark, rows).write.mode("append").parquet(job.landing)
+        job.run_available()
+    assert [(r.window_start.hour, r.airline_icao, r.flights) for r in job.result().collect()] == [(0, "AAA", 2)]
+    assert spark.read.schema(FLIGHT_FEED).parquet(job.too_late).count() == 0
+
+
+def test_scheduled_refresh_updates_the_snapshots_of_late_rows(spark, scratch):
+    job = ScheduledRefresh(spark, f"{scratch}/feed", _details(spark), _airports(spark), scratch)
+    assert job.indicators().collect() == [] and job.result().collect() == []
+    for rows in (WAVE1, WAVE2):
+        _feed(spark, rows).write.mode("append").parquet(job.landing)
+        job.run_available()
+    accepted = ex.extract(first_delivery(_feed(spark, WAVE1 + WAVE2)), _details(spark), _airports(spark)).accepted
+    shown = job.indicators()
+    for name in job.store.names:
+        expected = ind.INDICATORS[name](accepted, by=("date", "hour"))
+        found = shown.where(F.col("indicator") == name).select(expected.columns)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())), name
