@@ -9,6 +9,7 @@ back from storage, so the result shows what was actually written.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from skytally.config import DEFAULT_FIRST_N, DISTANCE, EXTRACT_TABLES, INDICATOR_NAMES, RAW_COLUMNS, RETENTION_DAYS
 from skytally.functions import to_distance
-from skytally.plans import audit, forecast, regions, retention, views
+from skytally.plans import audit, flight_tables, forecast, monitoring, regions, retention, views
 from skytally.plans import extract as ex
 from skytally.plans import feed_reports as fr
 from skytally.plans import network as net
@@ -32,9 +33,10 @@ from skytally.plans.pipeline import (
     newest_stored,
     readback,
 )
-from skytally.schemas import INDICATOR_SCHEMAS, RAW_FLIGHT_DATA, TYPED_FLIGHT_DATA
+from skytally.schemas import FLIGHT_FEED, INDICATOR_SCHEMAS, RAW_FLIGHT_DATA, TYPED_FLIGHT_DATA
 from skytally.sources import fs
 from skytally.sources import LOSSLESS_CSV, CsvDialect, SnapshotTable, footer_session, new_workspace, read_table
+from skytally.sources.landed_json import MALFORMED, read_json_records
 
 log = logging.getLogger(__name__)
 
@@ -249,7 +251,8 @@ def rejection_summary_by_snapshot(spark: SparkSession, tables_dir: str) -> DataF
 
 def first_n_accepted(spark: SparkSession, tables_dir: str, n: int | None = DEFAULT_FIRST_N) -> DataFrame:
     """The first `n` accepted feed rows in feed order, with their raw-zone columns."""
-    return ex.first_n(ex.extract(*_inputs(spark, tables_dir)).accepted, n)
+    span = read_table(footer_session(spark), tables_dir, "flight_feed")
+    return ex.first_accepted(*_inputs(spark, tables_dir), n, span)
 
 
 def etl_end_to_end(spark: SparkSession, tables_dir: str, root: str | None = None, limit: int | None = None) -> DataFrame:
@@ -447,6 +450,18 @@ def csv_lossless_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone.read(spark)
 
 
+def load_landed_records(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Loads feed rows that landed as JSON lines and returns every record as stored under `root`.
+
+    Sound records go to `kind=records`, the text of malformed ones to
+    `kind=quarantine`, in one pass over the files. `root` must be a new folder.
+    """
+    landed = read_json_records(spark, landing, FLIGHT_FEED)
+    kind = F.when(F.col(MALFORMED).isNull(), "records").otherwise("quarantine")
+    landed.withColumn("kind", kind).write.partitionBy("kind").parquet(root)
+    return spark.read.schema(landed.schema).parquet(root).select(*landed.columns)
+
+
 def raw_retention_purge(
     spark: SparkSession, tables_dir: str, days: int = RETENTION_DAYS, delete: bool = False,
     root: str | None = None,
@@ -513,3 +528,57 @@ airline_distance_by_snapshot = _zone_report(zr.airline_distance_by_snapshot)
 def airline_feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airline code: deliveries, late deliveries and their share, longest delay."""
     return fr.airline_feed_latency(_feed(spark, tables_dir))
+
+
+dashboard_traffic_cube = _zone_report(zr.dashboard_traffic_cube)
+
+
+# ---------------------------------------------------------------- tables about flights, monitoring
+
+
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """`rows` as a stored table, registered as an SQL view under its name."""
+    path = f"{new_workspace(spark, name)}/{name}"
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+def flight_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per flight: sightings, newest details and airports; stored, and registered for SQL as `flight_facts`."""
+    return _written(spark, flight_tables.flight_facts(*_inputs(spark, tables_dir)), "flight_facts")
+
+
+def flight_details_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each flight's details with its time span; stored, and registered for SQL as `details_history`."""
+    return _written(spark, flight_tables.details_history(_details(spark, tables_dir)), "details_history")
+
+
+def _stored_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row's first delivery, classified; stored, as several plans read it."""
+    feed, details, airports = _inputs(spark, tables_dir)
+    classified = ex.classify(fr.first_delivery(feed), details, airports)
+    path = f"{new_workspace(spark, 'deliveries')}/feed"
+    classified.write.parquet(path)
+    return spark.read.schema(classified.schema).parquet(path)
+
+
+def snapshot_completeness(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per snapshot: feed rows, accepted rows, and those a raw zone filled at `as_of` (by default the last poll) lacks."""
+    if as_of is None:
+        as_of = _feed(footer_session(spark), tables_dir).select(F.max("polled_at")).first()[0]
+    classified = _stored_deliveries(spark, tables_dir)
+    zone = raw_zone_table(f"{new_workspace(spark, 'completeness')}/raw/flight")
+    zone.write(ex.split(classified.where(F.col("received_at") <= F.lit(as_of))).accepted, cluster_by=("id",))
+    return monitoring.snapshot_completeness(classified, zone.read(spark))
+
+
+def indicator_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and indicator: feed rows that came after its publication, and whether they changed it."""
+    return monitoring.indicator_restatements(_stored_deliveries(spark, tables_dir).where("reason is null"))
+
+
+def airport_disruption_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports with at most half of the flights usual at that hour of the day, per snapshot."""
+    return monitoring.airport_disruption_alerts(_feed(spark, tables_dir))

@@ -163,6 +163,27 @@ def first_n(accepted: DataFrame, n: int | None) -> DataFrame:
     return before.unionByName(at)
 
 
+def first_accepted(feed: DataFrame, details: DataFrame, airports: DataFrame, n: int | None, span: DataFrame | None = None) -> DataFrame:
+    """The first `n` accepted rows of `feed` in feed order; NULL, zero or negative `n` keeps all.
+
+    Only the lowest range of `feed_seq` is read and classified, about twice as
+    wide as `n` rows need, and a wider one while it holds too few accepted
+    rows. `span` is the feed again, read in a way that answers its bounds
+    cheaply (see `footer_session`).
+    """
+    if n is None or n <= 0:
+        return extract(feed, details, airports).accepted
+    low, high, rows = (span or feed).agg(F.min("feed_seq"), F.max("feed_seq"), F.count("feed_seq")).first()
+    width = 1 if not rows else -(-(high - low + 1) * 2 * n // rows)
+    while True:
+        part = feed if not rows or low + width > high else feed.where(F.col("feed_seq") < F.lit(low + width))
+        wanted = details.join(part.select("id").distinct(), "id", "left_semi")
+        accepted = extract(part, wanted, airports).accepted.checkpoint()
+        if part is feed or accepted.count() >= n:
+            return first_n(accepted, n)
+        width *= 4
+
+
 def _cutoff(accepted: DataFrame, n: int):
     """(feed_seq, rows to take at it) for the n-th accepted row, or None if fewer rows.
 

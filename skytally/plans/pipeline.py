@@ -153,7 +153,8 @@ def readback(spark: SparkSession, store: IndicatorStore, key=None) -> DataFrame:
             if found is None:
                 rows.append((name, None, None, 0))
                 continue
-            n = table.read_snapshot(spark, found).count()
+            # The hash makes Spark read every column; a mere count would pass over files it cannot read.
+            n = table.read_snapshot(spark, found).agg(F.count("*"), F.max(F.xxhash64("*"))).first()[0]
             rows.append((name, found[0], int(found[1]), int(n)))
         except Exception as exc:  # one failing table must not stop the rest
             log.error("indicator %s could not be read back: %s", name, exc)

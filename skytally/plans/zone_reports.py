@@ -268,33 +268,33 @@ def rolling_24h_airline_activity(raw: DataFrame, window_hours: int = 24) -> Data
     """Per snapshot and airline present in it: distinct flights and snapshots
     holding the code over the `window_hours` hours ending at that snapshot.
 
-    Each distinct (snapshot, airline, flight) is fanned out to the snapshots
-    whose window contains it, through a small table of snapshot pairs built by
-    an equi-join on hour offsets; the fan-out is the number of snapshots in a
-    window, not the data size.
+    A sighting counts for `window_hours`, or until the flight's next sighting
+    takes over, so a flight's sightings never overlap. Flights in a window are
+    then the sightings begun minus those ended: a running sum over one row per
+    airline and hour.
     """
     p = snapshot_hours(raw_zone.prepare(raw)).where(F.col("airline_icao").isNotNull())
     seen = p.select("snap_h", "airline_icao", "id").distinct()
-    keys = p.select("snap_h").distinct()
-    offsets = keys.select(
-        F.col("snap_h").alias("src_h"),
-        F.explode(F.sequence(F.lit(0), F.lit(window_hours - 1))).alias("k"),
-    ).select("src_h", (F.col("src_h") + F.col("k")).alias("snap_h"))
-    pairs = offsets.join(keys, "snap_h")
-    if fits_broadcast(pairs):
-        pairs = F.broadcast(pairs)
-    spread = seen.withColumnRenamed("snap_h", "src_h").join(pairs, "src_h")
-    present = seen.select("snap_h", "airline_icao").distinct()
-    flights = spread.groupBy("snap_h", "airline_icao").agg(F.count_distinct("id").alias("flights_24h"))
-    # Snapshots holding the code come from the small presence table, so the
-    # fanned-out flight rows carry only one distinct count.
-    snapshots = (
-        present.withColumnRenamed("snap_h", "src_h")
-        .join(pairs, "src_h")
-        .groupBy("snap_h", "airline_icao")
-        .agg(F.count(F.lit(1)).alias("snapshots_24h"))
-    )
-    return present.join(flights, ["snap_h", "airline_icao"]).join(snapshots, ["snap_h", "airline_icao"]).select(
+    following = F.lead("snap_h").over(Window.partitionBy("airline_icao", "id").orderBy("snap_h"))
+    expiry = F.col("snap_h") + window_hours
+    counted = F.col("id").isNotNull().cast("long")
+    changes = seen.withColumn("until", F.least(following, expiry)).select(
+        "airline_icao",
+        F.inline(
+            F.array(
+                F.struct(F.col("snap_h"), counted.alias("change"), F.lit(True).alias("is_present")),
+                F.struct(F.col("until").alias("snap_h"), (-counted).alias("change"), F.lit(False).alias("is_present")),
+            )
+        ),
+    )
+    hours = changes.groupBy("airline_icao", "snap_h").agg(F.sum("change").alias("change"), F.max("is_present").alias("is_present"))
+    by_airline = Window.partitionBy("airline_icao").orderBy("snap_h")
+    totals = hours.select(
+        "airline_icao", "snap_h", "is_present",
+        F.sum("change").over(by_airline).alias("flights_24h"),
+        F.count_if("is_present").over(by_airline.rangeBetween(1 - window_hours, 0)).alias("snapshots_24h"),
+    )
+    return totals.where("is_present").select(
         F.date_from_unix_date(F.floor(F.col("snap_h") / 24).cast("int")).alias("date"),
         F.pmod(F.col("snap_h"), F.lit(24)).cast("int").alias("hour"),
         "airline_icao",
@@ -727,3 +727,23 @@ SELECT date, hour, airline_icao, count(DISTINCT id)::BIGINT AS flights, count(*)
        sum(dist) AS total_km, avg(dist) AS average_km
 FROM rf WHERE airline_icao IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def dashboard_traffic_cube(raw: DataFrame) -> DataFrame:
+    """Distinct flights and rows for every combination of day, departure continent and airline, with all
+    subtotals; `by_*` tells which of them a row is broken down by."""
+    dimensions = {"by_date": "date", "by_continent": "origin_airport_continent", "by_airline": "airline_icao"}
+    p = raw_zone.prepare(raw)
+    return p.cube(*dimensions.values()).agg(
+        *((F.grouping(c) == 0).alias(name) for name, c in dimensions.items()),
+        F.count_distinct("id").alias("flights"),
+        F.count("*").alias("rows"),
+    ).select(*dimensions, *dimensions.values(), "flights", "rows")
+
+
+DASHBOARD_TRAFFIC_CUBE_SQL = RAW_NULLED_SQL + """
+SELECT grouping(date) = 0 AS by_date, grouping(origin_airport_continent) = 0 AS by_continent,
+       grouping(airline_icao) = 0 AS by_airline, date, origin_airport_continent, airline_icao,
+       count(DISTINCT id)::BIGINT AS flights, count(*)::BIGINT AS rows
+FROM rf GROUP BY CUBE (date, origin_airport_continent, airline_icao)
+"""

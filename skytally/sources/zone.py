@@ -9,9 +9,9 @@ schema and recover `date` and `hour` from the folder names.
 Two CSV dialects are offered. `LEGACY_CSV` is the plain pipe-separated
 dialect with Spark's defaults: it trims spaces, reads empty text as NULL and
 splits values holding a line break. `LOSSLESS_CSV` keeps every value: empty text is
-quoted, NULL is written as `\\N` (so that literal text is reserved), spaces are
-kept and multi-line values are read whole, at the price that a file can no
-longer be split between tasks. Parquet is offered for typed tables.
+quoted, spaces are kept and line breaks are written as escapes, so every line
+is one row and a large file is read by several tasks. Parquet is offered for
+typed tables.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import date as Date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,19 @@ class CsvDialect:
 
     write_options: dict = field(default_factory=dict)
     read_options: dict = field(default_factory=dict)
+    # Codes for characters that must not stand in a value, written in this order and read back in reverse.
+    # Each code is a backslash and a letter, and the backslash has a code itself, so no two can be mistaken.
+    escapes: tuple[tuple[str, str], ...] = ()
+
+    def encode(self, text: Column) -> Column:
+        for character, code in self.escapes:
+            text = F.replace(text, F.lit(character), F.lit(code))
+        return text
+
+    def decode(self, text: Column) -> Column:
+        for character, code in reversed(self.escapes):
+            text = F.replace(text, F.lit(code), F.lit(character))
+        return text
 
 
 _COMMON = {"sep": "|", "header": "true", "encoding": "UTF-8"}
@@ -64,9 +77,9 @@ LOSSLESS_CSV = CsvDialect(
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "multiLine": "true",
         "mode": "FAILFAST",
     },
+    escapes=(("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")),
 )
 
 
@@ -88,9 +101,8 @@ class SnapshotTable:
     dialect: CsvDialect = LOSSLESS_CSV
     written: set = field(default_factory=set)
     owned: bool = False
-    # Upper bound on rows per written file. Lossless CSV files cannot be split
-    # between read tasks, so bounded files keep reads parallel at any size.
-    max_records_per_file: int = 2_000_000
+    # Upper bound on rows per written file, so that no task writes one huge file.
+    max_records_per_file: int = 20_000_000
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv",
@@ -117,7 +129,7 @@ class SnapshotTable:
 
     def _stored_columns(self, df: DataFrame) -> list:
         if self.fmt == "csv":
-            return [F.col(c).cast("string").alias(c) for c in self.columns]
+            return [self.dialect.encode(F.col(c).cast("string")).alias(c) for c in self.columns]
         return [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
 
     def _writer(self, df: DataFrame):
@@ -177,12 +189,7 @@ class SnapshotTable:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The table's files as a stream; each new file is read once, with date
         and hour from its folder names."""
-        r = spark.readStream.schema(self.full_schema)
-        if self.fmt == "csv":
-            r = r.format("csv").options(**self.dialect.read_options)
-        else:
-            r = r.format(self.fmt)
-        return r.load(self.path)
+        return self._load(spark.readStream)
 
     def snapshot_path(self, key: tuple[Date, int]) -> str:
         d, h = key
@@ -200,11 +207,11 @@ class SnapshotTable:
         snapshot present but empty rather than stale.
         """
         d, h = key
-        data = df.select(*self._stored_columns(df)).persist()
+        data = df.select(*self.columns).persist()
         try:
             n = data.count()
             if n == 0:
-                self._writer(data.coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
+                self._writer(data.select(*self._stored_columns(data)).coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
             else:
                 keyed = data.select(*self.columns, F.lit(d).alias("date"), F.lit(int(h)).alias("hour"))
                 self.write(keyed, one_file_per_snapshot=True)
@@ -216,9 +223,9 @@ class SnapshotTable:
     def store_snapshot(self, df: DataFrame, key: tuple[Date, int], rows: int) -> None:
         """Like `replace_snapshot` for a result whose row count is already known."""
         d, h = key
-        data = df.select(*self._stored_columns(df))
+        data = df.select(*self.columns)
         if rows == 0:
-            self._writer(data.coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
+            self._writer(data.select(*self._stored_columns(data)).coalesce(1)).mode("overwrite").save(self.snapshot_path(key))
         else:
             # One snapshot only: merging partitions gives its single file without a shuffle.
             keyed = data.select(*self.columns, F.lit(d).alias("date"), F.lit(int(h)).alias("hour"))
@@ -240,12 +247,16 @@ class SnapshotTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored snapshots, with an explicit schema; date and hour from folders."""
-        r = spark.read.schema(self.full_schema)
-        if self.fmt == "csv":
-            r = r.format("csv").options(**self.dialect.read_options)
-        else:
-            r = r.format(self.fmt)
-        return r.option("basePath", self.path).load(self.path)
+        return self._load(spark.read.option("basePath", self.path))
+
+    def _load(self, reader) -> DataFrame:
+        if self.fmt != "csv":
+            return reader.schema(self.full_schema).format(self.fmt).load(self.path)
+        rows = reader.schema(self.full_schema).format("csv").options(**self.dialect.read_options).load(self.path)
+        if not self.dialect.escapes:
+            return rows
+        texts = {f.name for f in self.schema if isinstance(f.dataType, T.StringType)}
+        return rows.select(*(self.dialect.decode(F.col(c)).alias(c) if c in texts else F.col(c) for c in rows.columns))
 
     def read_snapshot(self, spark: SparkSession, key: tuple[Date, int]) -> DataFrame:
         """One snapshot; the literal key filter prunes every other folder."""

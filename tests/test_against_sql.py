@@ -13,7 +13,9 @@ import pytest
 from skytally import jobs
 from skytally.plans import extract as ex
 from skytally.plans import feed_reports as fr
+from skytally.plans import flight_tables as ft
 from skytally.plans import indicators as ind
+from skytally.plans import monitoring as mo
 from skytally.plans import network as net
 from skytally.plans import pipeline as pl
 from skytally.plans import zone_reports as zr
@@ -44,6 +46,12 @@ CASES = {
     "materialize_indicators": (jobs.materialize_indicators, pl.MATERIALIZE_INDICATORS_SQL),
     "indicator_backfill": (jobs.indicator_backfill, pl.INDICATOR_BACKFILL_SQL),
     "indicator_readback": (jobs.indicator_readback, pl.INDICATOR_READBACK_SQL),
+    "dashboard_traffic_cube": (jobs.dashboard_traffic_cube, zr.DASHBOARD_TRAFFIC_CUBE_SQL),
+    "flight_fact_table": (jobs.flight_fact_table, ft.FLIGHT_FACTS_SQL),
+    "flight_details_history": (jobs.flight_details_history, ft.DETAILS_HISTORY_SQL),
+    "snapshot_completeness": (jobs.snapshot_completeness, mo.SNAPSHOT_COMPLETENESS_SQL),
+    "indicator_restatements": (jobs.indicator_restatements, mo.INDICATOR_RESTATEMENTS_SQL),
+    "airport_disruption_alerts": (jobs.airport_disruption_alerts, mo.AIRPORT_DISRUPTION_ALERTS_SQL),
     "indicator_display": (jobs.indicator_display, pl.INDICATOR_DISPLAY_SQL),
     "raw_retention_purge": (jobs.raw_retention_purge, pl.RAW_RETENTION_PURGE_SQL),
     "extract_flight_snapshot": (jobs.extract_flight_snapshot, ex.EXTRACT_FLIGHT_SNAPSHOT_SQL),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from skytally import jobs
+from skytally.plans import extract
 from skytally.plans import indicators as ind
 from skytally.plans import raw_zone
 from skytally.schemas import RAW_FLIGHT
@@ -118,3 +121,20 @@ def test_first_n_without_a_cap_keeps_every_accepted_row(spark, small_dir):
     for n in (None, 0, -5):
         assert jobs.first_n_accepted(spark, small_dir, n).count() == accepted
     assert jobs.first_n_accepted(spark, small_dir, 7).count() == min(7, accepted)
+
+
+def test_capped_extract_reads_only_the_lowest_range(spark, small_dir):
+    feed, details, airports = jobs._inputs(spark, small_dir)
+    low = feed.orderBy("feed_seq").limit(400).agg(F.max("feed_seq")).first()[0]
+    # The first rows have no airports, so the first range holds too few accepted rows.
+    late = feed.withColumn("origin_airport_iata", F.when(F.col("feed_seq") > low, F.col("origin_airport_iata")))
+    expected = extract.first_n(extract.extract(late, details, airports).accepted, 20)
+    assert sorted(map(repr, extract.first_accepted(late, details, airports, 20).collect())) == sorted(map(repr, expected.collect()))
+    classified = []
+    whole = extract.classify
+    try:
+        extract.classify = lambda *tables: classified.append(tables[0].count()) or whole(*tables)
+        assert extract.first_accepted(feed, details, airports, 5).count() == 5
+    finally:
+        extract.classify = whole
+    assert sum(classified) < feed.count() / 10

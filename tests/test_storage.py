@@ -7,10 +7,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally.plans import retention
+from skytally.schemas import FLIGHT_FEED, RAW_FLIGHT_DATA
 from skytally.sources import LEGACY_CSV, SnapshotTable
+from skytally.sources.landed_json import read_json_records
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
 D1, D2 = dt.date(2026, 3, 13), dt.date(2026, 3, 14)
@@ -169,3 +172,31 @@ def test_retention_job_purges_zone_and_indicator_tables_alike(spark, small_dir,
     store = IndicatorStore(f"{root}/transformed")
     for name in store.names:
         assert store.table(name).snapshots(spark) == kept
+
+
+def test_one_lossless_file_is_read_by_several_tasks(spark, scratch):
+    # Made-up names with line breaks, backslashes and texts that look like the format's own codes.
+    names = ["two\nlines", "a\r\nb", "back\\slash", "\\n", "\\s", "\\\\n", "\\N", "", " ", '"quoted"|', None, "\\"]
+    rows = [(f"{i}", names[i % len(names)], *[None] * (len(RAW_FLIGHT_DATA) - 2), D1, 8) for i in range(20_000)]
+    zone = SnapshotTable(f"{scratch}/split", RAW_FLIGHT_DATA)
+    zone.write(spark.createDataFrame(rows, zone.full_schema).coalesce(1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        stored = zone.read(spark)
+        assert len(stored.inputFiles()) == 1 and stored.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(map(repr, stored.collect())) == sorted(repr(r) for r in spark.createDataFrame(rows, zone.full_schema).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_json_records_that_are_malformed_keep_their_text(spark, scratch):
+    # Made-up lines: sound records first, then ones cut off, followed by others, of another kind or with misfitting values.
+    sound = ['{"feed_seq": 1, "id": "a\\nb", "altitude": 5, "extra": 1}', '{"feed_seq": 2, "polled_at": "2026-03-01T00:00:01.123456Z"}', "{}", ' {"id": ""} ']
+    broken = ['{"feed_seq": 3', '{"feed_seq": 4} {"feed_seq": 5}', '[{"feed_seq": 6}]', '{"feed_seq": 7}]', "8", "null", "text", '{"altitude": "high"}', '{"feed_seq": 9.5}']
+    spark.createDataFrame([(line,) for line in [*sound, *broken, "", "  "]], "value string").write.text(f"{scratch}/json")
+    found = read_json_records(spark, f"{scratch}/json", FLIGHT_FEED).collect()
+    assert sorted(r["malformed_text"] for r in found if r["malformed_text"] is not None) == sorted(broken)
+    assert all(r[name] is None for r in found if r["malformed_text"] is not None for name in FLIGHT_FEED.names)
+    kept = {(r["feed_seq"], r["id"], r["altitude"], r["polled_at"] and r["polled_at"].microsecond) for r in found if r["malformed_text"] is None}
+    assert kept == {(1, "a\nb", 5, None), (2, None, None, 123456), (None, None, None, None), (None, "", None, None)}
