@@ -9,7 +9,8 @@ wider angles, too. Whatever shares a bucket is compared exactly, in double
 precision.
 
 A bucket is split into blocks of bounded size, so no task holds a whole bucket.
-Of equal vectors only as many as a result can hold are compared.
+Of equal vectors only as many as a result can hold are compared. A query whose
+buckets hold too few vectors for a whole result is compared with all of them.
 """
 
 from __future__ import annotations
@@ -97,6 +98,18 @@ def _closest(queries: pa.Table, stored_vectors: pa.Table, count: int) -> pa.Tabl
     return pa.table({"query": pa.array(query), "vec_id": pa.array(vec), "score": pa.array(score)})
 
 
+def _against_all(queries: DataFrame, vectors: DataFrame, asked: int, total: int, neighbours: int, block_vectors: int) -> DataFrame:
+    """Candidates of `queries` among all vectors; both are cut into blocks, and every two blocks meet in one task."""
+    parts, blocks = (-(-n // block_vectors) for n in (asked, total))
+
+    def dealt(rows: DataFrame, own: str, n: int, other: str, m: int):
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+        return rows.select("vec_id", "vector", place.alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other)).groupBy("part", "block")
+
+    pairs = dealt(queries, "part", parts, "block", blocks).cogroup(dealt(vectors, "block", blocks, "part", parts))
+    return pairs.applyInArrow(lambda q, v: _closest(q, v, neighbours + 1), "query long, vec_id long, score double")
+
+
 def nearest_vectors(
     vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, tables: int = TABLES, probes: int = PROBES, block_vectors: int = BLOCK_VECTORS
 ) -> DataFrame:
@@ -118,7 +131,8 @@ def nearest_vectors(
     kept = stored(rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= neighbours + 1).select("vec_id", "vector"), "nearest-stored")
     asked = stored(rows.where("asks").groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector"), "nearest-asked")
     axes = 2 * (1 << max(0, ((length["length"] if length else 1) - 1).bit_length()))
-    blocks = max(1, -(-kept.count() // (axes * block_vectors)))
+    total = kept.count()
+    blocks = max(1, -(-total // (axes * block_vectors)))
     schema = "table int, axis int, block long, vec_id long, vector array<double>"
     place = ["table", "axis", "block"]
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
@@ -128,7 +142,16 @@ def nearest_vectors(
     found = probed.cogroup(index).applyInArrow(lambda q, v: _closest(q, v, neighbours + 1), "query long, vec_id long, score double")
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    best = found.distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= neighbours + 1)
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        return pairs.distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= neighbours + 1)
+
+    best = stored(ranked(found), "nearest-found")
+    full = best.where(F.col("nth") == min(neighbours + 1, total)).select(F.col("query").alias("vec_id"))
+    short = stored(asked.join(full, "vec_id", "left_anti"), "nearest-short")
+    if waiting := short.count():
+        everything = _against_all(short, kept, waiting, total, neighbours, block_vectors)
+        best = best.join(short.select(F.col("vec_id").alias("query")), "query", "left_anti").unionByName(ranked(everything))
     lists = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("nth", "vec_id", "score"))).alias("found"))
     askers = rows.where("asks").join(asked.select(F.col("vec_id").alias("query"), "vector"), "vector").select(F.col("vec_id").alias("query_id"), "query")
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, neighbours)
