@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.config import DEFAULT_FIRST_N, DISTANCE, EXTRACT_TABLES, INDICATOR_NAMES, RAW_COLUMNS, RETENTION_DAYS
-from skytally.functions import to_distance
-from skytally.plans import audit, flight_tables, forecast, monitoring, regions, retention, views
+from skytally.functions import sentinel_to_null, to_distance
+from skytally.plans import audit, connections, flight_tables, forecast, monitoring, quarantine, regions, repairs, retention, views
 from skytally.plans import extract as ex
 from skytally.plans import feed_reports as fr
 from skytally.plans import network as net
@@ -582,3 +582,52 @@ def indicator_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_disruption_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airports with at most half of the flights usual at that hour of the day, per snapshot."""
     return monitoring.airport_disruption_alerts(_feed(spark, tables_dir))
+
+
+def one_stop_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport pairs without a nonstop flight that flights connect with one stop: connections, stops and the best stop."""
+    return connections.one_stop_connections(_feed(spark, tables_dir))
+
+
+def expected_airport_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, airport and coming hour: airborne flights due then, by position and speed."""
+    return connections.expected_arrivals(_feed(spark, tables_dir), _airports(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- repairs of the raw zone
+
+
+def airline_identity_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows with missing airline codes filled in from their names, and one spelling per code."""
+    return repairs.airline_identity(_raw(spark, tables_dir)).select("id", "date", "hour", "airline_icao", "airline_name", "code_filled")
+
+
+def route_data_repair(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stores the raw zone under `root` (by default a fresh folder) with missing continents and distances filled in; returns them for every row."""
+    rows = repairs.route_data(_raw(spark, tables_dir), _airports(spark, tables_dir))
+    zone = SnapshotTable(f"{root or new_workspace(spark, 'route-repair')}/raw/flight", StructType([*RAW_FLIGHT_DATA]).add("repaired", "boolean"), "parquet")
+    zone.write(rows, cluster_by=("id",))
+    ends = ("origin_airport_continent", "destination_airport_continent")
+    return _stored_zone(spark, zone).select(sentinel_to_null(F.col("id")).alias("id"), "date", "hour", *ends, DISTANCE, "repaired")
+
+
+def quarantine_retry(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every feed row that fails when it lands, with the reason and the time at which newer details let it pass.
+
+    Under `root` (by default a fresh folder), the raw zone gets the rows that
+    pass at once or later, in the snapshot of their poll; the quarantine keeps
+    those that never pass.
+    """
+    feed, details, airports = _inputs(spark, tables_dir)
+    root = root or new_workspace(spark, "quarantine-retry")
+    work = f"{new_workspace(spark, 'arrivals')}/feed"
+    landed = quarantine.on_arrival(feed, details, airports)
+    landed.write.parquet(work)
+    landed = spark.read.schema(landed.schema).parquet(work)
+    failed = quarantine.retried(landed.where("reason is not null"), airports)
+    columns = ["feed_seq", *RAW_COLUMNS, "date", "hour"]
+    passed = landed.where("reason is null").select(columns).unionByName(failed.where("reason is null").select(columns))
+    raw_zone_table(f"{root}/raw/flight").write(passed, cluster_by=("id",))
+    waiting = failed.where("reason is not null").select("feed_seq", "id", F.col("first_reason").alias("reason"), "date", "hour")
+    SnapshotTable(f"{root}/quarantine/flight", waiting.drop("date", "hour").schema, "parquet").write(waiting, cluster_by=("feed_seq",))
+    return failed.select("feed_seq", "id", "date", "hour", F.col("first_reason").alias("reason"), "recovered_at")

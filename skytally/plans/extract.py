@@ -14,7 +14,9 @@ skewed join key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from skytally.functions import (
 )
 from skytally.operators import asc, desc, fits_broadcast, latest_per_key, top_rows
 
-_DETAIL_COLUMNS = (
+DETAIL_COLUMNS = (
     "aircraft_model",
     "airline_name",
     "origin_airport_name",
@@ -56,17 +58,30 @@ def _is_sentinel(c: Column) -> Column:
     return F.coalesce(c == F.lit(SENTINEL), F.lit(False))
 
 
+def details_pass() -> Column:
+    """Whether a fetch of details has all that the extract asks of it."""
+    checked = [~_is_sentinel(F.col(c)) for c in SENTINEL_CHECKED_COLUMNS if c in DETAIL_COLUMNS]
+    zones = F.col("origin_airport_timezone_name").isNotNull() & F.col("destination_airport_timezone_name").isNotNull()
+    return reduce(Column.__and__, checked, zones)
+
+
 def classify(feed: DataFrame, details: DataFrame, airports: DataFrame) -> DataFrame:
     """Every feed row with its details, airports, `reason` (NULL when accepted)
     and derived raw-zone columns. Repeated feed rows stay repeated."""
     latest = latest_details(details).select(
-        "id", F.lit(True).alias("_has_details"), *_DETAIL_COLUMNS
+        "id", F.lit(True).alias("_has_details"), *DETAIL_COLUMNS
     )
+    return classify_joined(feed.join(latest, "id", "left"), airports)
+
+
+def classify_joined(rows: DataFrame, airports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Like `classify` for feed rows that already carry their details; also keeps the columns `keep`.
+
+    `_has_details` is NULL on rows without details."""
     dims = airports.select("iata", "latitude", "longitude")
     hint = F.broadcast if fits_broadcast(dims) else (lambda d: d)
     joined = (
-        feed.join(latest, "id", "left")
-        .join(
+        rows.join(
             hint(_airport_side(dims, "o")),
             F.col("origin_airport_iata") == F.col("o_iata_ref"),
             "left",
@@ -110,6 +125,7 @@ def classify(feed: DataFrame, details: DataFrame, airports: DataFrame) -> DataFr
         snapshot_date(F.col("polled_at")).alias("date"),
         snapshot_hour(F.col("polled_at")).alias("hour"),
         reason.alias("reason"),
+        *keep,
     )
 
 

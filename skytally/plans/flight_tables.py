@@ -27,6 +27,19 @@ def _latest_known(name: str) -> Column:
     return F.max(F.when(value.isNotNull(), F.struct("polled_at", "feed_seq", value.alias("value"))))["value"].alias(name)
 
 
+def flights(feed: DataFrame) -> DataFrame:
+    """One row per flight: its latest known codes, its sightings, and when it was first and last polled.
+
+    Replays count once.
+    """
+    return first_delivery(feed).groupBy("id").agg(
+        *(_latest_known(name) for name in _LATEST),
+        F.count("*").alias("sightings"),
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("last_polled_at"),
+    )
+
+
 def flight_facts(feed: DataFrame, details: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per flight: its sightings with the newest details and both airports.
 
@@ -35,12 +48,6 @@ def flight_facts(feed: DataFrame, details: DataFrame, airports: DataFrame) -> Da
     join, so the details join moves flights, not sightings, and the airport
     lookup is broadcast once it has passed a size check.
     """
-    flights = first_delivery(feed).groupBy("id").agg(
-        *(_latest_known(name) for name in _LATEST),
-        F.count("*").alias("sightings"),
-        F.min("polled_at").alias("first_polled_at"),
-        F.max("polled_at").alias("last_polled_at"),
-    )
     newest = latest_per_key(details, ["id"], "fetched_at").select(
         "id", *(sentinel_to_null(F.col(c)).alias(c) for c in ("aircraft_model", "airline_name"))
     )
@@ -52,7 +59,7 @@ def flight_facts(feed: DataFrame, details: DataFrame, airports: DataFrame) -> Da
             F.col("latitude").alias(f"{end}_lat"), F.col("longitude").alias(f"{end}_lon"),
         )
 
-    joined = flights.join(newest, "id", "left")
+    joined = flights(feed).join(newest, "id", "left")
     for end in ("origin", "destination"):
         joined = joined.join(side(end), f"{end}_airport_iata", "left")
     distance = haversine_km(*(F.col(c) for c in ("origin_lat", "origin_lon", "destination_lat", "destination_lon")))

@@ -11,6 +11,7 @@ import os
 import pytest
 
 from skytally import jobs
+from skytally.plans import connections as co
 from skytally.plans import extract as ex
 from skytally.plans import feed_reports as fr
 from skytally.plans import flight_tables as ft
@@ -18,6 +19,8 @@ from skytally.plans import indicators as ind
 from skytally.plans import monitoring as mo
 from skytally.plans import network as net
 from skytally.plans import pipeline as pl
+from skytally.plans import quarantine as qu
+from skytally.plans import repairs as re
 from skytally.plans import zone_reports as zr
 from tests.helpers import duckdb_rows, multiset, rows_of
 
@@ -52,6 +55,11 @@ CASES = {
     "snapshot_completeness": (jobs.snapshot_completeness, mo.SNAPSHOT_COMPLETENESS_SQL),
     "indicator_restatements": (jobs.indicator_restatements, mo.INDICATOR_RESTATEMENTS_SQL),
     "airport_disruption_alerts": (jobs.airport_disruption_alerts, mo.AIRPORT_DISRUPTION_ALERTS_SQL),
+    "one_stop_connections": (jobs.one_stop_connections, co.ONE_STOP_CONNECTIONS_SQL),
+    "expected_airport_arrivals": (jobs.expected_airport_arrivals, co.EXPECTED_ARRIVALS_SQL),
+    "airline_identity_repair": (jobs.airline_identity_repair, re.AIRLINE_IDENTITY_SQL),
+    "route_data_repair": (jobs.route_data_repair, re.ROUTE_DATA_SQL),
+    "quarantine_retry": (jobs.quarantine_retry, qu.QUARANTINE_RETRY_SQL),
     "indicator_display": (jobs.indicator_display, pl.INDICATOR_DISPLAY_SQL),
     "raw_retention_purge": (jobs.raw_retention_purge, pl.RAW_RETENTION_PURGE_SQL),
     "extract_flight_snapshot": (jobs.extract_flight_snapshot, ex.EXTRACT_FLIGHT_SNAPSHOT_SQL),
