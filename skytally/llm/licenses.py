@@ -4,24 +4,30 @@ A text is read as one run of words, so line breaks, comment marks and
 neighbouring sentences do not matter. Wherever a telling word of a template
 occurs, the stretch of the template's size that puts the word in its place is
 compared with the template, both as sets of adjacent word pairs in lower case.
-Of overlapping finds the most similar stays. Everything is a DataFrame
-expression.
+Stretches too short to reach the similarity are pruned by their size first.
+Of overlapping finds the one that explains most of the text stays: word pairs
+in common, less those on one side only. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.license_texts import LICENSE_TEXTS
+
 SIMILARITY = 0.7
 
 _GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 
-# Notices by SPDX identifier, as their licences recommend or as they are commonly written, and passages that open full licence texts.
+# By SPDX identifier: short licences as a whole, notices as licences recommend them or as they are commonly written,
+# and the opening passages of long licences.
 TEMPLATES = (
+    *LICENSE_TEXTS,
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
@@ -72,8 +78,8 @@ def _tokens(text: Column) -> Column:
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, license, similarity, line): every notice in the texts, with its best template.
 
-    `line` is the line where the notice begins, from 0. Of equally similar
-    templates the longest, then the first by identifier is given. Null and empty
+    `line` is the line where the notice begins, from 0. Of equally good
+    templates the most similar, the longest, then the first by identifier is given. Null and empty
     texts have no matches. Repeated rows give repeated results; other columns
     are not read.
     """
@@ -83,30 +89,39 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         pairs = list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
         for word in _telling_words(pairs, similarity):
             anchors.setdefault(word, []).extend((len(known) + 1, at) for at, w in enumerate(words) if w == word)
-        known.append(F.struct(F.lit(name).alias("license"), F.lit(len(words)).alias("size"), F.array(*map(F.lit, pairs)).alias("pairs")))
+        # 2 * least / (least + pairs) reaches the similarity only from this number of pairs on.
+        least = math.ceil(len(pairs) * similarity / (2 - similarity) - 1e-9)
+        known.append(F.struct(F.lit(name).alias("license"), F.lit(len(words)).alias("size"), F.lit(least).alias("least"), F.array(*map(F.lit, pairs)).alias("pairs")))
     known = F.array(*known)
     places = F.create_map(*(
         c for word, uses in anchors.items()
         for c in (F.lit(word), F.array(*(F.struct(F.lit(k).alias("template"), F.lit(at).alias("at")) for k, at in uses)))
     ))
 
-    def compared(pairs: Column, tokens: Column, start: Column, template: Column) -> Column:
-        begin, end = F.greatest(start, F.lit(0)), F.least(start + template["size"], F.size(tokens))
+    def compared(pairs: Column, tokens: Column, begin: Column, end: Column, template: Column) -> Column:
         stretch = F.array_distinct(F.slice(pairs, begin + 1, F.greatest(end - begin - 1, F.lit(0))))
-        dice = _let(stretch, lambda s: 2 * F.size(F.array_intersect(s, template["pairs"])) / (F.size(s) + F.size(template["pairs"])))
-        return F.struct(
-            (-dice).alias("distance"), (-template["size"]).alias("size"), template["license"].alias("license"),
+        return _let(stretch, lambda s: _let(F.size(F.array_intersect(s, template["pairs"])), lambda common: F.struct(
+            (F.size(s) + F.size(template["pairs"]) - 3 * common).alias("misfit"),
+            (-2 * common / (F.size(s) + F.size(template["pairs"]))).alias("distance"),
+            (-template["size"]).alias("size"), template["license"].alias("license"),
             begin.alias("begin"), end.alias("end"), tokens[begin]["line"].alias("line"),
-        )
+        )))
 
     def found(tokens: Column) -> Column:
         following = F.slice(tokens, F.lit(2), F.size(tokens))
         pairs = F.zip_with(tokens, following, lambda a, b: F.concat_ws(" ", a["word"], b["word"]))
         at = F.filter(F.transform(tokens, lambda t, i: F.struct(i.alias("at"), places[t["word"]].alias("uses"))), lambda t: t["uses"].isNotNull())
-        starts = F.array_distinct(F.flatten(F.transform(at, lambda t: F.transform(t["uses"], lambda u: F.struct((t["at"] - u["at"]).alias("start"), u["template"].alias("template"))))))
-        every = _let(pairs, lambda p: F.transform(starts, lambda s: compared(p, tokens, s["start"], F.element_at(known, s["template"]))))
+
+        def stretch(t: Column, u: Column) -> Column:
+            start = t["at"] - u["at"]
+            end = F.least(start + F.element_at(known, u["template"])["size"], F.size(tokens))
+            return F.struct(F.greatest(start, F.lit(0)).alias("begin"), end.alias("end"), u["template"].alias("template"))
+
+        stretches = F.array_distinct(F.flatten(F.transform(at, lambda t: F.transform(t["uses"], lambda u: stretch(t, u)))))
+        fitting = F.filter(stretches, lambda s: s["end"] - s["begin"] > F.element_at(known, s["template"])["least"])
+        every = _let(pairs, lambda p: F.transform(fitting, lambda s: compared(p, tokens, s["begin"], s["end"], F.element_at(known, s["template"]))))
         near = F.array_sort(F.filter(every, lambda h: -h["distance"] >= similarity))
-        none = F.array().cast("array<struct<distance:double,size:int,license:string,begin:int,end:int,line:int>>")
+        none = F.array().cast("array<struct<misfit:int,distance:double,size:int,license:string,begin:int,end:int,line:int>>")
         return F.aggregate(
             near, none, lambda kept, h: F.when(F.exists(kept, lambda k: (k["begin"] < h["end"]) & (h["begin"] < k["end"])), kept).otherwise(F.concat(kept, F.array(h)))
         )
