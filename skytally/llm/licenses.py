@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +126,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
             near, none, lambda kept, h: F.when(F.exists(kept, lambda k: (k["begin"] < h["end"]) & (h["begin"] < k["end"])), kept).otherwise(F.concat(kept, F.array(h)))
         )
 
-    telling = r"(?<![\p{L}\p{N}])(?:" + "|".join(sorted(anchors)) + r")(?![\p{L}\p{N}])"
+    telling = r"(?<![\p{L}\p{N}])" + _any_of(anchors) + r"(?![\p{L}\p{N}])"
     return (
         docs.select("doc_id", "text").where(F.lower("text").rlike(telling))
         .select("doc_id", F.explode(_let(_tokens(F.col("text")), found)).alias("hit"))
@@ -134,6 +134,14 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     )
 
 
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of `words` that tries each common beginning once."""
+    rest: dict[str, list[str]] = {}
+    for word in sorted(words, reverse=True):
+        rest.setdefault(word[:1], []).append(word[1:])
+    return "(?:" + "|".join(first + _any_of(ends) if first else "" for first, ends in rest.items()) + ")"
+
+
 def _telling_words(pairs: list[str], similarity: float) -> list[str]:
     """Words of which every stretch similar to a template holds at least one.
 
