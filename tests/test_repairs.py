@@ -108,6 +108,22 @@ def test_connections_leave_out_served_pairs_and_ways_back(spark):
     assert [tuple(r) for r in connections.one_stop_connections(feed).collect()] == [("AAA", "BBB", 3, 2, "HUB")]
 
 
+def test_connections_are_the_same_however_airports_are_blocked(spark):
+    # Made-up flights between nine airports, several per route and hour.
+    legs = [(f"f{i}", f"P{i % 9}", f"P{(i * i + i // 40) % 9}", i * 3 % 11) for i in range(150)]
+    feed = spark.createDataFrame([_flight(i, *leg) for i, leg in enumerate(legs)], FLIGHT_FEED)
+    nonstop, changes = {(o, d) for _, o, d, _ in legs}, {}
+    for _, o, stop, ends in legs:
+        for _, start, d, starts in legs:
+            if start == stop and o != stop and d not in (stop, o) and 2 <= starts - ends <= 4 and (o, d) not in nonstop:
+                at = changes.setdefault((o, d), {})
+                at[stop] = at.get(stop, 0) + 1
+    expected = sorted((*pair, sum(at.values()), len(at), min(at, key=lambda s: (-at[s], s))) for pair, at in changes.items())
+    assert len(expected) > 10
+    for size in (2, 400):
+        assert sorted(map(tuple, connections.one_stop_connections(feed, block_airports=size).collect())) == expected
+
+
 def test_arrivals_follow_position_and_speed(spark):
     # One degree of longitude at the equator is 60 nautical miles: an hour at 60 knots.
     airports = spark.createDataFrame([("AAA", None, None, None, 0.0, 2.1, None), ("BBB", None, None, None, None, 2.0, None)], AIRPORTS)
