@@ -40,6 +40,9 @@ DETAIL_COLUMNS = (
     "destination_airport_timezone_name",
 )
 
+# What the extract needs of a feed row; positions and call signs are left out before rows are moved.
+FEED_COLUMNS = ("feed_seq", "received_at", "polled_at", "id", "airline_icao", "origin_airport_iata", "destination_airport_iata")
+
 
 def latest_details(details: DataFrame) -> DataFrame:
     """One details row per flight id: the newest fetch, ties in column order."""

@@ -36,6 +36,8 @@ class DeliveryLedger:
         if ranges:
             (
                 fresh.select("feed_seq", "seq_range", F.lit(batch_id).alias("batch_id"))
+                # One task per range, which bounds its rows: a range gets one file a batch, not one from every task.
+                .repartition("seq_range")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("seq_range", "batch_id")

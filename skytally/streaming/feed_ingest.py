@@ -40,13 +40,14 @@ class FeedIngest:
     def process(self, batch: DataFrame, batch_id: int) -> list[tuple]:
         """Takes one batch; returns the snapshots that accepted rows went to."""
         spark = self.spark
-        fresh = self.ledger.take(batch, batch_id)
+        fresh = self.ledger.take(batch.select(*ex.FEED_COLUMNS), batch_id)
         # Only the batch's own flights need their newest details looked up.
         details = self.details.join(fresh.select("id").distinct(), "id", "left_semi")
         classified = ex.classify(fresh, details, self.airports).checkpoint()
         parts = ex.split(classified)
         (
             parts.rejected.withColumn("batch_id", F.lit(batch_id))
+            .repartitionByRange(*KEY, "feed_seq")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*KEY, "batch_id")
@@ -58,6 +59,7 @@ class FeedIngest:
             parts.accepted.select("feed_seq", *RAW_COLUMNS, *KEY),
             KEY,
             lambda rows: rows.dropDuplicates(["feed_seq"]),
+            cluster_by=("feed_seq",),
         )
 
     def run_available(self) -> None:

@@ -49,6 +49,7 @@ def rewrite_partitions(
     batch: DataFrame,
     part_cols: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
+    cluster_by: Sequence[str] = (),
 ) -> list[tuple]:
     """Replaces the partitions of `path` that `batch` touches with
     `combine(stored rows of those partitions ∪ batch)`.
@@ -56,6 +57,10 @@ def rewrite_partitions(
     The touched partition keys are collected to the driver; there is one per
     partition value in the batch (snapshots, windows or hash buckets), never
     one per row. Returns them.
+
+    With `cluster_by`, rows are range-partitioned on the partition columns and
+    these before they are written. The number of files is then close to that of
+    tasks plus partitions instead of their product.
     """
     keys = [tuple(r) for r in batch.select(*part_cols).distinct().collect()]
     if not keys:
@@ -65,6 +70,8 @@ def rewrite_partitions(
         stored = touched_rows(spark.read.schema(batch.schema).parquet(path), part_cols, keys)
         rows = stored.unionByName(batch)
     merged = combine(rows).checkpoint()
+    if cluster_by:
+        merged = merged.repartitionByRange(*part_cols, *cluster_by)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

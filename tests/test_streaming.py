@@ -184,6 +184,19 @@ def test_window_counts_take_the_earliest_delivery(spark, scratch):
     assert spark.read.schema(FLIGHT_FEED).parquet(job.too_late).count() == 0
 
 
+def test_feed_ingest_writes_few_files_from_many_tasks(spark, scratch):
+    # Made-up deliveries of 40 snapshots, one in ten of them without an airline, that every task holds some of.
+    rows = [(i, t(1 + i % 40 // 20, i % 20), t(3, 0), f"f{i % 6 + 1}", "N/A" if i % 10 == 9 else "AAA", "P01", "P02") for i in range(800)]
+    job = FeedIngest(spark, f"{scratch}/landing", _details(spark), _airports(spark), scratch)
+    spread = _feed(spark, rows).repartition(16)
+    job.process(spread, 0)
+    job.process(_feed(spark, rows[:5] + [(900, *rows[0][1:])]), 1)
+    assert job.result().count() + job.rejected().count() == 801
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for path, partitions in ((job.zone, 40), (job.quarantine, 4), (job.ledger.path, 2)):
+        assert len(spark.read.parquet(path).inputFiles()) <= partitions + tasks
+
+
 def test_scheduled_refresh_updates_the_snapshots_of_late_rows(spark, scratch):
     job = ScheduledRefresh(spark, f"{scratch}/feed", _details(spark), _airports(spark), scratch)
     assert job.indicators().collect() == [] and job.result().collect() == []
