@@ -163,6 +163,11 @@ def sightings(df: DataFrame) -> DataFrame:
     return df.groupBy(*SNAPSHOT_KEY, *_SIGHTING).agg(F.count("*").alias("n"))
 
 
+def single_sightings(df: DataFrame) -> DataFrame:
+    """Every row as a sighting of its own: the indicators are the same, and rows that seldom repeat need not be moved to be counted."""
+    return df.select(*SNAPSHOT_KEY, *_SIGHTING, F.lit(1).cast("long").alias("n"))
+
+
 def merged_sightings(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SNAPSHOT_KEY, *_SIGHTING).agg(F.sum("n").alias("n"))
 
@@ -171,27 +176,29 @@ def group_totals(seen: DataFrame) -> DataFrame:
     """Distinct flights and summed distances of every group of every snapshot, in one pass over the sightings.
 
     `indicator` names the indicator that a row feeds; columns outside its
-    groups are NULL.
+    groups are NULL. Sightings are brought together by flight once. Only then is
+    each put into its groups, so that a flight is counted where it lies and just
+    the totals are moved again.
     """
-    names = (*SNAPSHOT_KEY, "continent", *_AIRLINE, "aircraft_manufacturer")
+    names = ("continent", *_AIRLINE, "aircraft_manufacturer")
     same = F.col("origin_airport_continent") == F.col("destination_airport_continent")
-    hundredths = F.round(to_distance(F.col(DISTANCE)) * 100).cast("long")
     rows = seen.select(
         *SNAPSHOT_KEY, *_AIRLINE, "id", "n",
         F.when(same, F.col("origin_airport_continent")).alias("continent"),
         manufacturer_from_model(F.col("aircraft_model")).alias("aircraft_manufacturer"),
-        hundredths.alias("h"),
+        F.round(to_distance(F.col(DISTANCE)) * 100).cast("long").alias("h"),
+    ).repartition(*SNAPSHOT_KEY, "id")
+    groups = F.array(*(
+        F.struct(F.lit(name).alias("indicator"), *((F.col(c) if c in group else F.lit(None).cast("string")).alias(c) for c in names))
+        for name, group in _GROUPS.items()
+    ))
+    grouped = rows.select(*SNAPSHOT_KEY, "id", "n", "h", F.explode(groups).alias("g")).select(*SNAPSHOT_KEY, "id", "n", "h", "g.*")
+    by_flight = grouped.groupBy(*SNAPSHOT_KEY, "id", "indicator", *names).agg(
+        F.sum(F.col("h") * F.col("n")).alias("h_sum"), F.sum(F.when(F.col("h").isNotNull(), F.col("n")).otherwise(0)).alias("h_count")
     )
-    totals = rows.groupingSets([[*SNAPSHOT_KEY, *g] for g in _GROUPS.values()], *names).agg(
-        F.grouping_id().alias("absent"),
-        F.count_distinct("id").alias("flights_number"),
-        F.sum(F.col("h") * F.col("n")).alias("h_sum"),
-        F.sum(F.when(F.col("h").isNotNull(), F.col("n")).otherwise(0)).alias("h_count"),
+    return by_flight.groupBy(*SNAPSHOT_KEY, *names, "indicator").agg(
+        F.count("id").alias("flights_number"), F.sum("h_sum").alias("h_sum"), F.sum("h_count").alias("h_count")
     )
-    # Spark numbers a grouping by its absent columns, one bit each, the last column lowest.
-    absent = {name: sum(1 << i for i, c in enumerate(reversed(names)) if c not in (*SNAPSHOT_KEY, *g)) for name, g in _GROUPS.items()}
-    indicator = F.coalesce(*(F.when(F.col("absent") == bits, F.lit(name)) for name, bits in absent.items()))
-    return totals.withColumn("indicator", indicator).drop("absent")
 
 
 def indicators_of_totals(seen: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:

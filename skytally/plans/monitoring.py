@@ -37,7 +37,7 @@ def indicator_restatements(accepted: DataFrame, published_after_hours: int = 2)
 
     def computed(rows: DataFrame) -> dict[str, DataFrame]:
         """Each indicator's rows of a snapshot as one sorted list; there are few, at most one a continent."""
-        seen = ind.sightings(rows)
+        seen = ind.single_sightings(rows)
         # Four indicators read the totals, which are few, so they are stored once.
         results = ind.indicators_of_totals(seen, ind.group_totals(seen).checkpoint())
         return {

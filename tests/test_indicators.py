@@ -138,3 +138,10 @@ def test_capped_extract_reads_only_the_lowest_range(spark, small_dir):
     finally:
         extract.classify = whole
     assert sum(classified) < feed.count() / 10
+
+
+def test_totals_move_each_sighting_once(spark):
+    seen = ind.single_sightings(spark.createDataFrame(ROWS, RAW_FLIGHT))
+    plan = ind.group_totals(seen)._jdf.queryExecution().optimizedPlan().toString()
+    # Plans read upwards: sightings are brought together first and put into their groups after that.
+    assert 0 < plan.find("Generate explode") < plan.find("RepartitionByExpression")
