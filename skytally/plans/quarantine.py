@@ -23,12 +23,14 @@ def with_fetches(feed: DataFrame, details: DataFrame, segment_hours: int = 1) ->
     rows of one flight, and no delivery is paired with all fetches.
     """
     rest = [asc(c) for c in ex.DETAIL_COLUMNS]
-    fetches = top_rows(details.select("id", "fetched_at", *ex.DETAIL_COLUMNS), rest, by=["id", "fetched_at"])
-    fetch = F.struct("fetched_at", *ex.DETAIL_COLUMNS)
-    fetches = fetches.select("id", F.col("fetched_at").alias("time"), F.lit(0).alias("kind"), fetch.alias("fetch"), F.when(ex.details_pass(), fetch).alias("passing"))
+    # Joins drop missing keys. Dropping them here keeps all uses of the fetches alike, so Spark moves them once.
+    keyed = details.where("id is not null and fetched_at is not null")
+    fetches = top_rows(keyed.select("id", "fetched_at", *ex.DETAIL_COLUMNS), rest, by=["id", "fetched_at"])
+    times = fetches.select("id", F.col("fetched_at").alias("time"), F.lit(0).alias("kind"), F.col("fetched_at").alias("fetch"), F.when(ex.details_pass(), F.col("fetched_at")).alias("passing"))
+    feed = feed.select(*ex.FEED_COLUMNS)
     deliveries = first_delivery(feed).select("id", F.col("received_at").alias("time"), F.lit(1).alias("kind"), F.struct(*feed.columns).alias("delivery"))
     segment = F.floor(F.unix_micros("time") / (segment_hours * _MICROS_PER_HOUR))
-    stream = deliveries.unionByName(fetches, allowMissingColumns=True).withColumn("segment", segment)
+    stream = deliveries.unionByName(times, allowMissingColumns=True).withColumn("segment", segment).repartition("id", "segment")
 
     # At equal times fetches come first, so a delivery knows them and none of them is later.
     inside = Window.partitionBy("id", "segment")
@@ -39,11 +41,16 @@ def with_fetches(feed: DataFrame, details: DataFrame, segment_hours: int = 1) ->
     near = stream.select("id", "segment", "delivery", F.max("fetch").over(so_far).alias("known"), F.min("passing").over(from_here).alias("later"))
     across = Window.partitionBy("id")
     before, after = (across.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in (F.asc("segment"), F.desc("segment")))
-    segments = stream.groupBy("id", "segment").agg(F.max("fetch").alias("newest"), F.min("passing").alias("first"))
-    carried = segments.select("id", "segment", F.max("newest").over(before).alias("known_before"), F.min("first").over(after).alias("later_after"))
-    return near.where("delivery is not null").join(carried, ["id", "segment"]).select(
-        "delivery.*", F.coalesce("known", "known_before").alias("known"), F.coalesce("later", "later_after").alias("later")
+    segments = stream.groupBy("id", "segment").agg(F.max("fetch").alias("newest"), F.min("passing").alias("first"), F.count("delivery").alias("deliveries"))
+    carried = segments.select("id", "segment", "deliveries", F.max("newest").over(before).alias("known_before"), F.min("first").over(after).alias("later_after"))
+    rows = near.where("delivery is not null").join(carried.where("deliveries > 0"), ["id", "segment"], "left").select(
+        "delivery.*", F.coalesce("known", "known_before").alias("known_at"), F.coalesce("later", "later_after").alias("later_at")
     )
+    # The texts of a fetch join last, so the windows sort and carry times alone. Few deliveries have a later fetch.
+    for name in ("later", "known"):
+        texts = fetches.select("id", F.col("fetched_at").alias(f"{name}_at"), F.struct("fetched_at", *ex.DETAIL_COLUMNS).alias(name))
+        rows = rows.join(texts, ["id", f"{name}_at"], "left").drop(f"{name}_at")
+    return rows
 
 
 def on_arrival(feed: DataFrame, details: DataFrame, airports: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from skytally import jobs
 from skytally.config import DISTANCE, RAW_COLUMNS
 from skytally.plans import connections, quarantine, repairs
+from skytally.plans.extract import FEED_COLUMNS
 from skytally.schemas import AIRPORTS, FLIGHT_DETAILS, FLIGHT_FEED, RAW_FLIGHT
 from skytally.sources import read_table
 
@@ -94,6 +96,15 @@ def test_fetches_around_deliveries_of_a_hot_flight(spark):
     assert got[500] == (None, None, None)
 
 
+def test_fetches_move_once_and_without_unused_columns(spark, small_dir):
+    rows = quarantine.with_fetches(read_table(spark, small_dir, "flight_feed"), read_table(spark, small_dir, "flight_details"))
+    assert set(rows.columns) == {*FEED_COLUMNS, "known", "later"}
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    moved = [line for line in plan.splitlines() if re.search(r"[- ]Exchange hashpartitioning\(id#\d+, fetched_at#", line) and "ReusedExchange" not in line]
+    assert len(moved) == 1
+
+
 def _flight(seq, flight, origin, destination, hour):
     t = T0 + dt.timedelta(hours=hour)
     return (seq, t, t, flight, None, None, "AAA", origin, destination, 0.0, 0.0, 100, 60)
