@@ -26,8 +26,8 @@ class ScheduledRefresh(FeedIngest):
         keys = super().process(batch, batch_id)
         if keys:
             rows = touched_rows(super().result(), KEY, keys)
-            # Accepted rows hold no missing-value text. The sightings feed several plans, so they are stored rather than computed for each.
-            store_snapshots(self.spark, ind.sightings(rows).checkpoint(), self.store)
+            # Accepted rows hold no missing-value text and one row per delivery, so they are sightings as they stand.
+            store_snapshots(self.spark, ind.single_sightings(rows), self.store)
         return keys
 
     def indicators(self) -> DataFrame:

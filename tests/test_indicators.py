@@ -145,3 +145,10 @@ def test_totals_move_each_sighting_once(spark):
     plan = ind.group_totals(seen)._jdf.queryExecution().optimizedPlan().toString()
     # Plans read upwards: sightings are brought together first and put into their groups after that.
     assert 0 < plan.find("Generate explode") < plan.find("RepartitionByExpression")
+
+
+def test_single_sightings_give_the_same_indicators(spark):
+    rows = raw_zone.prepare(spark.createDataFrame(ROWS, RAW_FLIGHT))
+    counted, single = ({n: sorted(map(repr, r.collect())) for n, r in ind.indicators_of_totals(seen, ind.group_totals(seen)).items()} for seen in (ind.sightings(rows), ind.single_sightings(rows)))
+    assert counted == single
+    assert "Exchange" not in ind.single_sightings(rows)._jdf.queryExecution().executedPlan().toString()
