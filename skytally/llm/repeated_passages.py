@@ -134,17 +134,19 @@ def _later() -> Column:
     return F.struct("doc", "start") != F.col("first")
 
 
-def _sorted_out(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """(runs equal to an earlier one, first runs of each kind whose key has several kinds).
+def _sorted_out(runs: DataFrame, name: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """(runs equal to an earlier one, first runs of each kind whose key has several kinds, with `columns`).
 
     Runs with equal `key` may share windows; with equal `content` too, they share all.
+    The answer is stored, so later steps neither move nor join the runs again.
     """
-    keys = runs.groupBy("key").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high")).where("times > 1")
-    keys = stored(keys.select("key", (F.col("low") != F.col("high")).alias("several")), f"passages-{name}-keys")
-    shared = stored(runs.join(keys, "key"), f"passages-{name}")
-    first = stored(shared.groupBy("key", "content").agg(F.min(F.struct("doc", "start")).alias("first")), f"passages-{name}-first")
-    placed = shared.join(first, ["key", "content"])
-    return placed.where(_later()).select("doc", "row", "start", "n"), placed.where(~_later() & F.col("several"))
+    keys = stored(runs.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key"), f"passages-{name}-keys")
+    shared = stored(runs.join(keys, "key"), f"passages-{name}-shared")
+    kinds = shared.groupBy("key").agg((F.min("content") != F.max("content")).alias("several"))
+    first = shared.groupBy("key", "content").agg(F.min(F.struct("doc", "start")).alias("first")).join(kinds, "key")
+    placed = shared.join(first, ["key", "content"]).withColumn("later", _later()).where("later or several")
+    placed = stored(placed.select("doc", "row", "start", "n", *columns, "later"), f"passages-{name}")
+    return placed.where("later").select("doc", "row", "start", "n"), placed.where("not later").drop("later")
 
 
 def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -193,7 +195,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     runs = texts.where(F.octet_length("text") >= length).select("doc", "row", "text").mapInArrow(
         lambda it: _runs(it, length), "doc long, row long, start long, n long, place long, key long, content long"
     )
-    whole, mixed = _sorted_out(runs, "runs")
+    whole, mixed = _sorted_out(runs, "runs", "place")
     mixed = mixed.groupBy("doc", "row").agg(F.collect_set(F.struct("start", "n", "place")).alias("runs"))
     parts = stored(
         texts.select("doc", "row", "text").join(mixed, ["doc", "row"]).select("doc", "row", "text", "runs").mapInArrow(
@@ -201,14 +203,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         ),
         "passages-cut",
     )
-    equal, mixed = _sorted_out(parts.withColumn("content", F.xxhash64("n", "top", "left", "right")), "parts")
+    equal, mixed = _sorted_out(parts.withColumn("content", F.xxhash64("n", "top", "left", "right")), "parts", "top", "key", "left", "right")
     single = stored(
         mixed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"))
         .select("doc", "row", (F.col("start") + F.col("k")).alias("start"), _window_hash(F.col("top") - F.col("k")).alias("window")),
         "passages-windows",
     )
     first = single.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    windows = single.join(first, "window").where(_later()).select("doc", "row", "start", F.lit(1).cast("long").alias("n"))
+    windows = stored(single.join(first, "window").where(_later()).select("doc", "row", "start", F.lit(1).cast("long").alias("n")), "passages-repeated")
     repeated = whole.unionByName(equal).unionByName(windows).groupBy("doc", "row").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     return (
